@@ -505,3 +505,262 @@ def carrier_size_terciles(p1_2: DataFrame) -> DataFrame:
 
 def carrier_size_terciles_job(spark: SparkSession, root: str) -> DataFrame:
     return carrier_size_terciles(_sched(spark, root, "p1_2"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement restates a metric independently of the DataFrame code above,
+# over the raw tables registered under their stored names.
+
+def _dedup(table: str, keys: str = "UNIQUE_CARRIER IS NOT NULL AND YEAR IS NOT NULL AND QUARTER IS NOT NULL") -> str:
+    return f"(SELECT DISTINCT * FROM {table} WHERE {keys})"
+
+
+def _traffic_sql(service_class: str = "Z") -> str:
+    return ("SELECT UNIQUE_CARRIER, YEAR, (MONTH - 1) // 3 + 1 AS QUARTER, sum(AVL_SEAT_MILES_320) AS ASM, "
+            f"sum(REV_PAX_MILES_140) AS RPM FROM (SELECT DISTINCT * FROM sched_t1 WHERE SERVICE_CLASS = '{service_class}' "
+            "AND UNIQUE_CARRIER IS NOT NULL AND YEAR IS NOT NULL AND MONTH IS NOT NULL) GROUP BY ALL")
+
+
+def _sums_sql(table: str, cols, keys: str = "UNIQUE_CARRIER, YEAR, QUARTER") -> str:
+    sums = ", ".join(f"sum({c}) AS {c}" for c in cols)
+    return f"SELECT {keys}, {sums} FROM {_dedup(table)} GROUP BY ALL"
+
+
+REVENUE_TREND_SQL = f"""
+WITH s AS ({_sums_sql('sched_p1_2', ['OP_REVENUES'])})
+SELECT a.UNIQUE_CARRIER, a.YEAR, a.QUARTER, a.OP_REVENUES,
+       a.OP_REVENUES - p.OP_REVENUES AS revenue_change,
+       (a.OP_REVENUES - p.OP_REVENUES) / NULLIF(p.OP_REVENUES, 0) AS revenue_growth
+FROM s a LEFT JOIN s p
+  ON p.UNIQUE_CARRIER = a.UNIQUE_CARRIER AND p.YEAR * 4 + p.QUARTER = a.YEAR * 4 + a.QUARTER - 1
+"""
+
+OPERATING_EXPENSE_TREND_SQL = f"""
+WITH s AS ({_sums_sql('sched_p7', ['TOTAL_OP_EXPENSE'])})
+SELECT a.UNIQUE_CARRIER, a.YEAR, a.QUARTER, a.TOTAL_OP_EXPENSE,
+       a.TOTAL_OP_EXPENSE - p.TOTAL_OP_EXPENSE AS expense_change,
+       (a.TOTAL_OP_EXPENSE - p.TOTAL_OP_EXPENSE) / NULLIF(p.TOTAL_OP_EXPENSE, 0) AS expense_growth
+FROM s a LEFT JOIN s p
+  ON p.UNIQUE_CARRIER = a.UNIQUE_CARRIER AND p.YEAR * 4 + p.QUARTER = a.YEAR * 4 + a.QUARTER - 1
+"""
+
+DEBT_TO_EQUITY_SQL = f"""
+SELECT *, LONG_TERM_DEBT / NULLIF(SH_HLD_EQUITY, 0) AS debt_to_equity
+FROM ({_sums_sql('sched_b1', ['LONG_TERM_DEBT', 'SH_HLD_EQUITY'])})
+"""
+
+PROFIT_MARGIN_SQL = f"""
+SELECT *, NET_INCOME / NULLIF(OP_REVENUES, 0) AS profit_margin
+FROM ({_sums_sql('sched_p1_2', ['NET_INCOME', 'OP_REVENUES'])})
+"""
+
+OPERATING_MARGIN_SQL = f"""
+SELECT *, OP_PROFIT_LOSS / NULLIF(OP_REVENUES, 0) AS operating_margin
+FROM ({_sums_sql('sched_p1_2', ['OP_PROFIT_LOSS', 'OP_REVENUES'])})
+"""
+
+DEBT_VS_CASH_SQL = f"""
+SELECT *, LONG_TERM_DEBT - CASH AS net_debt FROM ({_sums_sql('sched_b1', ['LONG_TERM_DEBT', 'CASH'])})
+"""
+
+REVENUE_EXPENSE_BREAKDOWN_SQL = f"""
+WITH s AS ({_sums_sql('sched_p1_2', list(REVENUE_ITEMS) + ['OP_REVENUES'] + list(EXPENSE_ITEMS) + ['OP_EXPENSES'])}),
+items AS (
+  SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'revenue' AS side, 'TRANS_REV_PAX' AS item, TRANS_REV_PAX AS amount, OP_REVENUES AS total FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'revenue', 'PROP_BAG', PROP_BAG, OP_REVENUES FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'revenue', 'RES_CANCEL_FEES', RES_CANCEL_FEES, OP_REVENUES FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'revenue', 'OTHER',
+                   OP_REVENUES - (TRANS_REV_PAX + PROP_BAG + RES_CANCEL_FEES), OP_REVENUES FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'expense', 'FLYING_OPS', FLYING_OPS, OP_EXPENSES FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'expense', 'MAINTENANCE', MAINTENANCE, OP_EXPENSES FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'expense', 'PAX_SERVICE', PAX_SERVICE, OP_EXPENSES FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'expense', 'OTHER',
+                   OP_EXPENSES - (FLYING_OPS + MAINTENANCE + PAX_SERVICE), OP_EXPENSES FROM s)
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, side, item, amount, amount / NULLIF(total, 0) AS share FROM items
+"""
+
+SLICE_INCOME_SQL = """
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, sum(OP_REVENUES) AS OP_REVENUES, sum(OP_EXPENSES) AS OP_EXPENSES
+FROM (SELECT DISTINCT * FROM sched_p1_2
+      WHERE UNIQUE_CARRIER IN ('WN', 'AA', 'DL') AND YEAR BETWEEN 2015 AND 2019 AND REGION IN ('D')
+        AND QUARTER IS NOT NULL)
+GROUP BY ALL
+"""
+
+DRILL_DOWN_REVENUE_SQL = f"""
+WITH r AS {_dedup('sched_p1_2')}
+SELECT 0 AS level, NULL::VARCHAR AS UNIQUE_CARRIER, NULL::INTEGER AS YEAR, NULL::INTEGER AS QUARTER,
+       NULL::VARCHAR AS REGION, sum(OP_REVENUES) AS OP_REVENUES FROM r
+UNION ALL SELECT 1, UNIQUE_CARRIER, NULL, NULL, NULL, sum(OP_REVENUES) FROM r GROUP BY UNIQUE_CARRIER
+UNION ALL SELECT 2, UNIQUE_CARRIER, YEAR, NULL, NULL, sum(OP_REVENUES) FROM r GROUP BY UNIQUE_CARRIER, YEAR
+UNION ALL SELECT 3, UNIQUE_CARRIER, YEAR, QUARTER, NULL, sum(OP_REVENUES) FROM r GROUP BY UNIQUE_CARRIER, YEAR, QUARTER
+UNION ALL SELECT 4, UNIQUE_CARRIER, YEAR, QUARTER, REGION, sum(OP_REVENUES) FROM r
+          GROUP BY UNIQUE_CARRIER, YEAR, QUARTER, REGION
+"""
+
+CARRIER_TYPE_QUARTERLY_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN UNIQUE_CARRIER IN ('AA', 'UA', 'DL') THEN 'Legacy'
+                 WHEN UNIQUE_CARRIER IN ('WN', 'B6', 'NK', 'F9', 'G4', 'SY') THEN 'Low-Cost'
+                 WHEN UNIQUE_CARRIER IN ('OO', 'YV') THEN 'Regional'
+                 WHEN UNIQUE_CARRIER IN ('AS', 'HA') THEN 'Regional Legacy'
+                 WHEN UNIQUE_CARRIER = '8C' THEN 'Cargo' ELSE 'Other' END AS carrier_type
+  FROM {_dedup('sched_p1_2')})
+SELECT carrier_type, YEAR, QUARTER, count(DISTINCT UNIQUE_CARRIER) AS carriers,
+       sum(OP_REVENUES) AS OP_REVENUES, sum(OP_EXPENSES) AS OP_EXPENSES, sum(OP_PROFIT_LOSS) AS OP_PROFIT_LOSS,
+       sum(OP_PROFIT_LOSS) / NULLIF(sum(OP_REVENUES), 0) AS operating_margin
+FROM r GROUP BY ALL
+"""
+
+_MONTHLY_SQL = """
+SELECT UNIQUE_CARRIER, YEAR, MONTH, (MONTH - 1) // 3 + 1 AS QUARTER,
+       sum(EMPFULL) AS EMPFULL, sum(EMPPART) AS EMPPART, sum(EMPTOTAL) AS EMPTOTAL
+FROM (SELECT DISTINCT * FROM sched_p1a WHERE UNIQUE_CARRIER IS NOT NULL AND YEAR IS NOT NULL AND MONTH IS NOT NULL)
+GROUP BY UNIQUE_CARRIER, YEAR, MONTH
+"""
+
+PER_EMPLOYEE_SQL = f"""
+WITH s AS ({_sums_sql('sched_p1_2', ['OP_REVENUES', 'OP_EXPENSES'])}),
+m AS ({_MONTHLY_SQL}),
+e AS (SELECT UNIQUE_CARRIER, YEAR, QUARTER, avg(EMPTOTAL) AS employees FROM m GROUP BY ALL)
+SELECT s.UNIQUE_CARRIER, s.YEAR, s.QUARTER, OP_REVENUES, OP_EXPENSES, employees,
+       OP_REVENUES / NULLIF(employees, 0) AS revenue_per_employee,
+       OP_EXPENSES / NULLIF(employees, 0) AS expense_per_employee
+FROM s LEFT JOIN e USING (UNIQUE_CARRIER, YEAR, QUARTER)
+"""
+
+HEADCOUNT_TREND_SQL = f"""
+WITH m AS ({_MONTHLY_SQL})
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'EMPFULL' AS measure, round(avg(EMPFULL)) AS headcount FROM m GROUP BY ALL
+UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'EMPPART', round(avg(EMPPART)) FROM m GROUP BY ALL
+UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'EMPTOTAL', round(avg(EMPTOTAL)) FROM m GROUP BY ALL
+"""
+
+TURNOVER_RETENTION_SQL = f"""
+WITH m AS (SELECT * FROM ({_MONTHLY_SQL}) WHERE EMPTOTAL IS NOT NULL),
+f AS (SELECT a.UNIQUE_CARRIER, a.YEAR, a.QUARTER, a.EMPTOTAL,
+             CASE WHEN p.EMPTOTAL IS NULL THEN NULL ELSE greatest(p.EMPTOTAL - a.EMPTOTAL, 0) END AS fall
+      FROM m a LEFT JOIN m p ON p.UNIQUE_CARRIER = a.UNIQUE_CARRIER
+                             AND p.YEAR * 12 + p.MONTH = a.YEAR * 12 + a.MONTH - 1),
+q AS (SELECT UNIQUE_CARRIER, YEAR, QUARTER, coalesce(sum(fall), 0) AS falls, avg(EMPTOTAL) AS avg_headcount
+      FROM f GROUP BY ALL)
+SELECT *, falls / NULLIF(avg_headcount, 0) AS turnover_rate, 1 - falls / NULLIF(avg_headcount, 0) AS retention_rate
+FROM q
+"""
+
+ROLE_DISTRIBUTION_SQL = """
+WITH s AS (
+  SELECT UNIQUE_CARRIER, YEAR, sum(EMP_MANAGEMENT) AS EMP_MANAGEMENT, sum(EMP_PILOTS) AS EMP_PILOTS,
+         sum(EMP_OTHER_FLIGHT) AS EMP_OTHER_FLIGHT, sum(EMP_PAX_SERVICE) AS EMP_PAX_SERVICE,
+         sum(EMP_MAINTENANCE) AS EMP_MAINTENANCE, sum(EMP_HANDLING) AS EMP_HANDLING, sum(EMP_OTHER) AS EMP_OTHER
+  FROM (SELECT DISTINCT * FROM sched_p10 WHERE UNIQUE_CARRIER IS NOT NULL AND YEAR IS NOT NULL) GROUP BY ALL),
+l AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (employees FOR role IN (EMP_MANAGEMENT, EMP_PILOTS, EMP_OTHER_FLIGHT,
+      EMP_PAX_SERVICE, EMP_MAINTENANCE, EMP_HANDLING, EMP_OTHER)))
+SELECT UNIQUE_CARRIER, YEAR, role, employees,
+       employees / NULLIF(sum(employees) OVER (PARTITION BY UNIQUE_CARRIER, YEAR), 0) AS share
+FROM l
+"""
+
+COMPENSATION_BREAKDOWN_SQL = f"""
+WITH s AS ({_sums_sql('sched_p6', list(COMPENSATION_PARTS) + ['SALARIES_BENEFITS'])}),
+l AS (
+  SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'SALARIES_FLIGHT' AS component, SALARIES_FLIGHT AS amount, SALARIES_BENEFITS AS total FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'SALARIES_MAINT', SALARIES_MAINT, SALARIES_BENEFITS FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'SALARIES_TRAFFIC', SALARIES_TRAFFIC, SALARIES_BENEFITS FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'BENEFITS_PERSONNEL', BENEFITS_PERSONNEL, SALARIES_BENEFITS FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'BENEFITS_PENSIONS', BENEFITS_PENSIONS, SALARIES_BENEFITS FROM s
+  UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'OTHER', SALARIES_BENEFITS - (SALARIES_FLIGHT + SALARIES_MAINT
+                   + SALARIES_TRAFFIC + BENEFITS_PERSONNEL + BENEFITS_PENSIONS), SALARIES_BENEFITS FROM s)
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, component, amount, amount / NULLIF(total, 0) AS share FROM l
+"""
+
+ASM_VS_RPM_SQL = f"SELECT *, ASM - RPM AS empty_seat_miles FROM ({_traffic_sql()})"
+LOAD_FACTOR_SQL = f"SELECT *, RPM / NULLIF(ASM, 0) AS load_factor FROM ({_traffic_sql()})"
+
+CASM_SQL = f"""
+SELECT s.UNIQUE_CARRIER, s.YEAR, s.QUARTER, OP_EXPENSES, ASM, OP_EXPENSES / NULLIF(ASM, 0) AS casm
+FROM ({_sums_sql('sched_p1_2', ['OP_EXPENSES'])}) s JOIN ({_traffic_sql()}) t USING (UNIQUE_CARRIER, YEAR, QUARTER)
+"""
+
+PRASM_SQL = f"""
+SELECT s.UNIQUE_CARRIER, s.YEAR, s.QUARTER, TRANS_REV_PAX, ASM, TRANS_REV_PAX / NULLIF(ASM, 0) AS prasm
+FROM ({_sums_sql('sched_p1_2', ['TRANS_REV_PAX'])}) s JOIN ({_traffic_sql()}) t USING (UNIQUE_CARRIER, YEAR, QUARTER)
+"""
+
+CASM_VS_PRASM_SQL = f"""
+SELECT s.UNIQUE_CARRIER, s.YEAR, s.QUARTER, OP_EXPENSES / NULLIF(ASM, 0) AS casm,
+       TRANS_REV_PAX / NULLIF(ASM, 0) AS prasm,
+       TRANS_REV_PAX / NULLIF(ASM, 0) - OP_EXPENSES / NULLIF(ASM, 0) AS spread
+FROM ({_sums_sql('sched_p1_2', ['OP_EXPENSES', 'TRANS_REV_PAX'])}) s
+JOIN ({_traffic_sql()}) t USING (UNIQUE_CARRIER, YEAR, QUARTER)
+"""
+
+EXPENSE_BY_TYPE_SQL = f"""
+WITH s AS ({_sums_sql('sched_p7', list(EXPENSE_TYPES) + ['TOTAL_OP_EXPENSE'])}),
+l AS (SELECT * FROM s UNPIVOT INCLUDE NULLS (amount FOR item IN ({', '.join(EXPENSE_TYPES)})))
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, item, amount, amount / NULLIF(TOTAL_OP_EXPENSE, 0) AS share FROM l
+"""
+
+SERVICE_EXPENSE_BREAKDOWN_SQL = f"""
+WITH s AS ({_sums_sql('sched_p7', ['FL_ATT_EXPENSE', 'FOOD_EXPENSE', 'LINE_SVC_EXPENSE', 'LANDING_FEES', 'AD_EXP_PAX'])})
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'passenger_service' AS expense_group, 'FL_ATT_EXPENSE' AS item, FL_ATT_EXPENSE AS amount FROM s
+UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'passenger_service', 'FOOD_EXPENSE', FOOD_EXPENSE FROM s
+UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'aircraft_service', 'LINE_SVC_EXPENSE', LINE_SVC_EXPENSE FROM s
+UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'aircraft_service', 'LANDING_FEES', LANDING_FEES FROM s
+UNION ALL SELECT UNIQUE_CARRIER, YEAR, QUARTER, 'advertising', 'AD_EXP_PAX', AD_EXP_PAX FROM s
+"""
+
+TOTAL_VS_OTHER_EXPENSE_SQL = f"""
+WITH s AS ({_sums_sql('sched_p7', list(EXPENSE_TYPES) + ['TOTAL_OP_EXPENSE'])})
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, TOTAL_OP_EXPENSE, {' + '.join(EXPENSE_TYPES)} AS covered,
+       TOTAL_OP_EXPENSE - ({' + '.join(EXPENSE_TYPES)}) AS other_expense
+FROM s
+"""
+
+FUEL_SCHEDULED_SPLIT_SQL = f"""
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, TS_GALLONS, TOTAL_GALLONS - TS_GALLONS AS unscheduled_gallons,
+       TS_COST, TOTAL_COST - TS_COST AS unscheduled_cost
+FROM ({_sums_sql('sched_p12a', ['TS_GALLONS', 'TOTAL_GALLONS', 'TS_COST', 'TOTAL_COST'])})
+"""
+
+FUEL_COST_PER_GALLON_SQL = f"""
+SELECT *, TOTAL_COST / NULLIF(TOTAL_GALLONS, 0) AS cost_per_gallon
+FROM ({_sums_sql('sched_p12a', ['TOTAL_GALLONS', 'TOTAL_COST'])})
+"""
+
+FUEL_DOMESTIC_SPLIT_SQL = f"""
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, TDOMT_GALLONS, TINT_GALLONS,
+       TDOMT_GALLONS / NULLIF(TDOMT_GALLONS + TINT_GALLONS, 0) AS domestic_gallon_share,
+       TDOMT_COST, TINT_COST, TDOMT_COST / NULLIF(TDOMT_COST + TINT_COST, 0) AS domestic_cost_share
+FROM ({_sums_sql('sched_p12a', ['TDOMT_GALLONS', 'TINT_GALLONS', 'TDOMT_COST', 'TINT_COST'])})
+"""
+
+FUEL_INTENSITY_SQL = f"""
+SELECT f.UNIQUE_CARRIER, f.YEAR, f.QUARTER, TOTAL_GALLONS, ASM,
+       1000 * TOTAL_GALLONS / NULLIF(ASM, 0) AS gallons_per_1000_asm
+FROM ({_sums_sql('sched_p12a', ['TOTAL_GALLONS'])}) f JOIN ({_traffic_sql()}) t USING (UNIQUE_CARRIER, YEAR, QUARTER)
+"""
+
+_LISTED = "('8C', 'AA', 'AS', 'B6', 'DL', 'F9', 'G4', 'HA', 'NK', 'OO', 'SY', 'UA', 'WN', 'YV')"
+CARRIER_SCORECARD_SQL = f"""
+WITH s AS ({_sums_sql('sched_p1_2', ['OP_PROFIT_LOSS', 'OP_REVENUES', 'OP_EXPENSES', 'TRANS_REV_PAX'])}),
+t AS ({_traffic_sql()}),
+f AS ({_sums_sql('sched_p12a', ['TOTAL_GALLONS', 'TOTAL_COST'])}),
+e AS (SELECT UNIQUE_CARRIER, YEAR, QUARTER, avg(EMPTOTAL) AS employees FROM ({_MONTHLY_SQL}) GROUP BY ALL)
+SELECT s.UNIQUE_CARRIER, s.YEAR, s.QUARTER,
+       OP_PROFIT_LOSS / NULLIF(OP_REVENUES, 0) AS operating_margin, OP_EXPENSES / NULLIF(ASM, 0) AS casm,
+       TRANS_REV_PAX / NULLIF(ASM, 0) AS prasm, RPM / NULLIF(ASM, 0) AS load_factor,
+       TOTAL_COST / NULLIF(TOTAL_GALLONS, 0) AS cost_per_gallon, OP_REVENUES / NULLIF(employees, 0) AS revenue_per_employee
+FROM s LEFT JOIN t USING (UNIQUE_CARRIER, YEAR, QUARTER) LEFT JOIN f USING (UNIQUE_CARRIER, YEAR, QUARTER)
+     LEFT JOIN e USING (UNIQUE_CARRIER, YEAR, QUARTER)
+WHERE s.UNIQUE_CARRIER IN {_LISTED}
+"""
+
+CARRIER_SIZE_TERCILES_SQL = f"""
+WITH q AS ({_sums_sql('sched_p1_2', ['OP_REVENUES'])}),
+c AS (SELECT UNIQUE_CARRIER, avg(OP_REVENUES) AS avg_revenue FROM q GROUP BY 1)
+SELECT UNIQUE_CARRIER, avg_revenue,
+       CASE ntile(3) OVER (ORDER BY avg_revenue ASC NULLS FIRST, UNIQUE_CARRIER ASC NULLS FIRST)
+            WHEN 1 THEN 'Small' WHEN 2 THEN 'Medium' ELSE 'Large' END AS airline_size
+FROM c
+"""
