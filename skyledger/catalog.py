@@ -87,3 +87,46 @@ CODE_COLUMNS = ("REGION", "CARRIER_REGION", "ENTITY", "SERVICE_CLASS", "CARRIER_
 # Labor categories of the employees-by-category schedule (the total is not a role).
 ROLES = ("EMP_MANAGEMENT", "EMP_PILOTS", "EMP_OTHER_FLIGHT", "EMP_PAX_SERVICE",
          "EMP_MAINTENANCE", "EMP_HANDLING", "EMP_OTHER")
+
+# Stored column layout of each schedule table, in file order.
+STORED_COLUMNS = {
+    "sched_b1": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "REGION", "YEAR", "QUARTER",
+                 "CASH", "SHORT_TERM_INV", "ACCTS_RECEIVABLE", "CURR_ASSETS", "FLIGHT_EQUIP", "PROP_EQUIP_NET",
+                 "ASSETS", "ACCTS_PAY_TRADE", "CURR_LIABILITIES", "LONG_TERM_DEBT", "SH_HLD_EQUITY", "NOTES_PAY"),
+    "sched_p1_2": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "REGION", "YEAR",
+                   "QUARTER", "TRANS_REV_PAX", "PROP_BAG", "RES_CANCEL_FEES", "OP_REVENUES", "FLYING_OPS",
+                   "MAINTENANCE", "PAX_SERVICE", "OP_EXPENSES", "OP_PROFIT_LOSS", "NET_INCOME", "MISC_REV"),
+    "sched_p6": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "CARRIER_GROUP_NEW",
+                 "REGION", "YEAR", "QUARTER", "SALARIES_FLIGHT", "SALARIES_MAINT", "SALARIES_TRAFFIC", "SALARIES",
+                 "BENEFITS_PERSONNEL", "BENEFITS_PENSIONS", "BENEFITS", "SALARIES_BENEFITS", "AIRCRAFT_FUEL",
+                 "MAINT_MATERIAL", "LANDING_FEES", "RENTALS", "INSURANCE", "DEPRECIATION", "AMORTIZATION",
+                 "OP_EXPENSE", "TRANS_EXPENSES"),
+    "sched_p7": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "CARRIER_GROUP_NEW",
+                 "REGION", "YEAR", "QUARTER", "AIR_OP_EXPENSE", "FL_ATT_EXPENSE", "FOOD_EXPENSE", "PAX_SVC_EXPENSE",
+                 "LINE_SVC_EXPENSE", "LANDING_FEES", "AIR_SVC_EXPENSE", "TRAFFIC_EXP_PAX", "RES_EXP_PAX",
+                 "AD_EXP_PAX", "ADMIN_EXPENSE", "DEPR_EXP_MAINT", "MAINT_PROP_EQUIP", "TOTAL_OP_EXPENSE",
+                 "TRANSPORT_EXPENSE"),
+    "sched_p12a": ("AIRLINE_ID", "UNIQUE_CARRIER", "CARRIER", "CARRIER_NAME", "CARRIER_GROUP_NEW", "YEAR", "QUARTER",
+                   "MONTH", "TDOMT_GALLONS", "TINT_GALLONS", "TOTAL_GALLONS", "TDOMT_COST", "TINT_COST",
+                   "TOTAL_COST", "SDOMT_GALLONS", "SINT_GALLONS", "TS_GALLONS", "SDOMT_COST", "SINT_COST",
+                   "TS_COST"),
+    "sched_p1a": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "YEAR", "MONTH", "EMPFULL",
+                  "EMPPART", "EMPTOTAL", "EMPFTE"),
+    "sched_p10": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "ENTITY", "YEAR", "EMP_MANAGEMENT",
+                  "EMP_PILOTS", "EMP_OTHER_FLIGHT", "EMP_PAX_SERVICE", "EMP_MAINTENANCE", "EMP_HANDLING",
+                  "EMP_OTHER", "EMP_TOTAL"),
+    "sched_t1": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "REGION", "CARRIER_GROUP",
+                 "CARRIER_GROUP_NEW", "SERVICE_CLASS", "YEAR", "QUARTER", "MONTH", "REV_PAX_ENP_110",
+                 "REV_PAX_MILES_140", "AVL_SEAT_MILES_320", "REV_ACRFT_MILES_FLOWN_410", "REV_ACRFT_DEP_PERF_510",
+                 "REV_ACRFT_HRS_AIRBORNE_610", "ACRFT_HRS_RAMPTORAMP_630"),
+    "sched_t2": ("AIRLINE_ID", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER", "CARRIER_NAME", "CARRIER_REGION",
+                 "UNIQUE_CARRIER_ENTITY", "CARRIER_GROUP", "CARRIER_GROUP_NEW", "AIRCRAFT_GROUP", "AIRCRAFT_TYPE",
+                 "AIRCRAFT_CONFIG", "SERVICE_CLASS", "YEAR", "QUARTER", "AVL_SEAT_MILES_320", "REV_PAX_MILES_140",
+                 "REV_ACRFT_HRS_AIRBORNE_610", "ACRFT_HRS_RAMPTORAMP_630", "AIR_DAYS_EQUIP_810",
+                 "AIRCRAFT_FUELS_921", "REV_PAX_ENP_110", "REV_TON_MILES_240", "AVL_TON_MILES_280",
+                 "REV_ACRFT_MILES_FLOWN_410", "REV_ACRFT_DEP_PERF_510", "ACRFT_DEP_SCHED_520"),
+}
+
+# Text columns of the stored schedules; every other stored column is numeric.
+TEXT_COLUMNS = frozenset({"UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "REGION", "CARRIER", "CARRIER_NAME",
+                          "CARRIER_REGION", "UNIQUE_CARRIER_ENTITY", "ENTITY", "SERVICE_CLASS"})

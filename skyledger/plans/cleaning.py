@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.catalog import SCHEDULES
+from skyledger.catalog import SCHEDULES, STORED_COLUMNS, TEXT_COLUMNS
 from skyledger.functions import codes
 from skyledger.functions.scalar import decode_keep, decode_strict
 from skyledger.operators.joins import decode_by_dimension
@@ -181,3 +181,71 @@ def export_cleaned_tables(spark: SparkSession, root: str, out_root: str,
 
 def export_cleaned_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return export_cleaned_tables(spark, root, fresh_dir(spark, "cleaned"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _case_sql(column: str, mapping, strict: bool) -> str:
+    text = f"CAST({column} AS VARCHAR)"
+    whens = " ".join(f"WHEN {_quote(str(k))} THEN {_quote(v)}" for k, v in mapping.items())
+    fallback = "NULL" if strict else text
+    return f"CASE {text} {whens} ELSE {fallback} END"
+
+
+def clean_sql(name: str) -> str:
+    """Reference SQL for the cleaning recipe of one schedule, written from the same dictionaries."""
+    table = SCHEDULES[name]
+    cols = STORED_COLUMNS[table]
+    numeric = [c for c in cols if c not in TEXT_COLUMNS]
+    stats = ", ".join(f"avg({c}) AS m{i}, stddev_pop({c}) AS s{i}, count(*) - count({c}) AS n{i}"
+                      for i, c in enumerate(numeric))
+    flags = " OR ".join(f"coalesce(s{i} > 0 AND n{i} = 0 AND abs(({c} - m{i}) / s{i}) > 3, false)"
+                        for i, c in enumerate(numeric))
+    name_col = "CARRIER_NAME" if name == "p12a" else "UNIQUE_CARRIER_NAME"
+    decodes = {c: (m, strict) for c, m, strict in DECODES.get(name, [])}
+    decoded = ", ".join(f"{_case_sql(c, *decodes[c])} AS {c}" if c in decodes else c for c in cols)
+    base = f"""
+    WITH d AS (SELECT DISTINCT * FROM {table}),
+    s AS (SELECT {stats} FROM d),
+    kept AS (SELECT d.* FROM d, s WHERE NOT ({flags})),
+    listed AS (SELECT * FROM kept WHERE {name_col} IN (SELECT UNIQUE_CARRIER_NAME FROM tickers)),
+    c AS (SELECT {decoded} FROM listed)"""
+    if name == "p1a":
+        keep = ", ".join(c for c in cols if c != "MONTH")
+        return base + f"\nSELECT {keep}, CAST(MONTH // 3 AS INTEGER) AS QUARTER FROM c WHERE MONTH IN (3, 6, 9, 12)"
+    if name == "p12a":
+        firsts = ("AIRLINE_ID", "UNIQUE_CARRIER", "CARRIER", "CARRIER_GROUP_NEW", "MONTH")
+        keys = ("YEAR", "QUARTER", "CARRIER_NAME")
+        aggs = [f"first({f} ORDER BY MONTH, {f}) FILTER (WHERE {f} IS NOT NULL) AS {f}" for f in firsts]
+        aggs += [f"coalesce(sum({c}), 0) AS {c}" for c in numeric if c not in firsts and c not in keys]
+        return base + (f"\nSELECT YEAR, QUARTER, CARRIER_NAME, {', '.join(aggs)} FROM c "
+                       "WHERE YEAR IS NOT NULL AND QUARTER IS NOT NULL AND CARRIER_NAME IS NOT NULL "
+                       "GROUP BY YEAR, QUARTER, CARRIER_NAME")
+    if name in ("t1", "t2"):
+        keys = T1_KEYS if name == "t1" else T2_KEYS
+        source = "c"
+        if name == "t2":
+            source = ("(SELECT c.* REPLACE (a.label AS AIRCRAFT_TYPE) FROM c "
+                      "LEFT JOIN aircraft_types a ON a.code = c.AIRCRAFT_TYPE)")
+        sums = [c for c in numeric if c not in keys and c != "MONTH" and c not in decodes and c != "AIRCRAFT_TYPE"]
+        not_null = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+        return base + (f"\nSELECT {', '.join(keys)}, {', '.join(f'coalesce(sum({c}), 0) AS {c}' for c in sums)} "
+                       f"FROM {source} WHERE {not_null} GROUP BY {', '.join(keys)}")
+    return base + "\nSELECT * FROM c"
+
+
+CLEAN_B1_SQL = clean_sql("b1")
+CLEAN_P1_2_SQL = clean_sql("p1_2")
+CLEAN_P6_SQL = clean_sql("p6")
+CLEAN_P7_SQL = clean_sql("p7")
+CLEAN_P1A_SQL = clean_sql("p1a")
+CLEAN_P12A_SQL = clean_sql("p12a")
+CLEAN_P10_SQL = clean_sql("p10")
+CLEAN_T1_SQL = clean_sql("t1")
+CLEAN_T2_SQL = clean_sql("t2")

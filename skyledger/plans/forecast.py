@@ -132,3 +132,37 @@ def forecast_from_fundamentals_job(spark: SparkSession, root: str) -> DataFrame:
     from skyledger.plans.panel import load_panel
 
     return forecast_from_fundamentals(load_panel(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the difference autoregression over the stock metrics.
+def _forecast_sql() -> str:
+    from skyledger.plans.market import STOCK_QUARTERLY_SQL
+
+    return f"""
+WITH s AS ({STOCK_QUARTERLY_SQL}),
+y AS (SELECT Ticker, YEAR * 4 + QUARTER - 1 AS qi, End_Price AS y FROM s WHERE End_Price IS NOT NULL),
+d AS (SELECT *, y - lag(y) OVER w AS d FROM y WINDOW w AS (PARTITION BY Ticker ORDER BY qi)),
+dd AS (SELECT *, lag(d) OVER w AS dp FROM d WINDOW w AS (PARTITION BY Ticker ORDER BY qi)),
+f AS (SELECT Ticker, count(*) AS n,
+             count(*) FILTER (WHERE d IS NOT NULL AND dp IS NOT NULL) AS pairs,
+             min(dp) FILTER (WHERE d IS NOT NULL) AS lo, max(dp) FILTER (WHERE d IS NOT NULL) AS hi,
+             regr_slope(d, dp) AS b, regr_intercept(d, dp) AS a, avg(d) AS mean_d,
+             arg_max(y, qi) AS last_y, arg_max(d, qi) FILTER (WHERE d IS NOT NULL) AS last_d
+      FROM dd GROUP BY Ticker HAVING count(*) >= 2),
+last_q AS (SELECT Ticker, max(YEAR * 4 + QUARTER - 1) AS lq FROM s GROUP BY Ticker),
+c AS (SELECT f.*, lq,
+             CASE WHEN pairs >= 2 AND lo <> hi AND b IS NOT NULL THEN b ELSE 0 END AS bb,
+             CASE WHEN pairs >= 2 AND lo <> hi AND b IS NOT NULL THEN a ELSE mean_d END AS aa
+      FROM f JOIN last_q USING (Ticker)),
+h1 AS (SELECT *, aa + bb * last_d AS d1 FROM c),
+h2 AS (SELECT *, aa + bb * d1 AS d2 FROM h1),
+h3 AS (SELECT *, aa + bb * d2 AS d3 FROM h2)
+SELECT Ticker, 1 AS step, CAST((lq + 1) // 4 AS INTEGER) AS YEAR, CAST((lq + 1) % 4 + 1 AS INTEGER) AS QUARTER,
+       last_y + d1 AS forecast_price FROM h3
+UNION ALL SELECT Ticker, 2, CAST((lq + 2) // 4 AS INTEGER), CAST((lq + 2) % 4 + 1 AS INTEGER), last_y + d1 + d2 FROM h3
+UNION ALL SELECT Ticker, 3, CAST((lq + 3) // 4 AS INTEGER), CAST((lq + 3) % 4 + 1 AS INTEGER),
+                 last_y + d1 + d2 + d3 FROM h3
+"""
+
+
+FORECAST_PRICES_SQL = _forecast_sql()

@@ -165,3 +165,87 @@ __all__ = [
     "compare_prices", "compare_prices_job", "industry_trend", "industry_trend_job",
     "quarter_index", "quarter_label",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _indicators_sql(bars: str = "daily_bars") -> str:
+    return f"""
+    SELECT Ticker, Date, High, Low, Close, Volume, DailyReturn,
+           CASE WHEN count(Volume) OVER w5 = 5 THEN avg(Volume) OVER w5 END AS Volume_MA_5,
+           CASE WHEN count(DailyReturn) OVER w20 = 20 THEN stddev_samp(DailyReturn) OVER w20 END AS Volatility
+    FROM (SELECT *, CASE WHEN lag(c) OVER w = 0 THEN NULL ELSE c / lag(c) OVER w - 1 END AS DailyReturn
+          FROM (SELECT *, last_value(Close IGNORE NULLS) OVER (PARTITION BY Ticker ORDER BY Date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM {bars})
+          WINDOW w AS (PARTITION BY Ticker ORDER BY Date))
+    WINDOW w5 AS (PARTITION BY Ticker ORDER BY Date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+           w20 AS (PARTITION BY Ticker ORDER BY Date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
+
+def _quarterly_sql(bars: str = "daily_bars") -> str:
+    return f"""
+    WITH d AS ({_indicators_sql(bars)}),
+    q AS (SELECT Ticker, year(Date) * 4 + quarter(Date) - 1 AS qi, avg(Close) AS Average_Price,
+                 arg_max(Close, Date) FILTER (WHERE Close IS NOT NULL) AS End_Price,
+                 arg_min(Close, Date) FILTER (WHERE Close IS NOT NULL) AS Start_Price,
+                 max(High) AS High_Price, min(Low) AS Low_Price, avg(Volume) AS Volume, avg(Volatility) AS Volatility
+          FROM d GROUP BY ALL),
+    spine AS (SELECT Ticker, unnest(generate_series(min(qi), max(qi))) AS qi FROM q GROUP BY Ticker),
+    j AS (SELECT spine.Ticker, spine.qi, Average_Price, End_Price, Start_Price, High_Price, Low_Price, Volume,
+                 Volatility FROM spine LEFT JOIN q USING (Ticker, qi)),
+    e AS (SELECT *, last_value(End_Price IGNORE NULLS) OVER (PARTITION BY Ticker ORDER BY qi
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS E FROM j)
+    SELECT Average_Price, End_Price, Start_Price, High_Price, Low_Price, Volume, Volatility,
+           CASE WHEN lag(E) OVER w = 0 THEN NULL ELSE E / lag(E) OVER w - 1 END AS Return,
+           CAST(qi // 4 AS INTEGER) AS YEAR, CAST(qi % 4 + 1 AS INTEGER) AS QUARTER, Ticker
+    FROM e WINDOW w AS (PARTITION BY Ticker ORDER BY qi)"""
+
+
+_STOCK_BARS = ("(SELECT * FROM daily_bars WHERE Ticker IN (SELECT Ticker FROM tickers) "
+               "AND Date >= DATE '2025-01-01' - INTERVAL 12410 DAY AND Date < DATE '2025-01-01')")
+_ROUNDED = ", ".join(f"round_even({c}, 2) AS {c}" for c in
+                     ("Average_Price", "End_Price", "Start_Price", "High_Price", "Low_Price", "Volume", "Volatility",
+                      "Return"))
+STOCK_QUARTERLY_SQL = f"""
+SELECT {_ROUNDED}, YEAR, QUARTER, q.Ticker, t.UNIQUE_CARRIER_NAME, t.UNIQUE_CARRIER
+FROM ({_quarterly_sql(_STOCK_BARS)}) q JOIN tickers t USING (Ticker)
+"""
+
+DAILY_INDICATORS_SQL = f"SELECT Ticker, Date, Close, DailyReturn, Volume_MA_5, Volatility FROM ({_indicators_sql()})"
+QUARTERLY_BARS_SQL = _quarterly_sql()
+
+STOCK_COLLECTION_SUMMARY_SQL = f"""
+WITH s AS ({STOCK_QUARTERLY_SQL})
+SELECT (SELECT count(DISTINCT Ticker) FROM s) AS tickers,
+       (SELECT YEAR FROM s ORDER BY YEAR, QUARTER LIMIT 1) AS first_year,
+       (SELECT QUARTER FROM s ORDER BY YEAR, QUARTER LIMIT 1) AS first_quarter,
+       (SELECT YEAR FROM s ORDER BY YEAR DESC, QUARTER DESC LIMIT 1) AS last_year,
+       (SELECT QUARTER FROM s ORDER BY YEAR DESC, QUARTER DESC LIMIT 1) AS last_quarter,
+       (SELECT count(*) FROM s) AS rows
+"""
+
+INDUSTRY_TREND_SQL = f"""
+WITH s AS ({STOCK_QUARTERLY_SQL})
+SELECT Ticker, YEAR, QUARTER, Return, avg(Return) OVER (PARTITION BY YEAR, QUARTER) AS industry_return,
+       Return - avg(Return) OVER (PARTITION BY YEAR, QUARTER) AS excess_return
+FROM s
+"""
+
+PRICE_HISTORY_SQL = """
+SELECT Date, Close, Volume FROM daily_bars
+WHERE Ticker = 'AXWN' AND year(Date) IN (2023, 2024) AND quarter(Date) IN (1, 2)
+"""
+
+COMPARE_PRICES_SQL = """
+WITH b AS (SELECT Date, Close AS bc FROM daily_bars WHERE Ticker = 'AXWN' AND Close IS NOT NULL),
+p AS (SELECT Ticker AS peer, Date, Close AS pc FROM daily_bars
+      WHERE Close IS NOT NULL AND Ticker <> 'AXWN' AND Ticker IN (SELECT Ticker FROM tickers)),
+j AS (SELECT peer, Date, bc, pc FROM p JOIN b USING (Date))
+SELECT peer, Date,
+       100.0 * bc / NULLIF(first_value(bc) OVER (PARTITION BY peer ORDER BY Date), 0) AS base_index,
+       100.0 * pc / NULLIF(first_value(pc) OVER (PARTITION BY peer ORDER BY Date), 0) AS peer_index
+FROM j
+"""
+
+__all__ += ["STOCK_QUARTERLY_SQL", "DAILY_INDICATORS_SQL", "QUARTERLY_BARS_SQL", "STOCK_COLLECTION_SUMMARY_SQL",
+            "INDUSTRY_TREND_SQL", "PRICE_HISTORY_SQL", "COMPARE_PRICES_SQL"]
