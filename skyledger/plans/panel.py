@@ -65,8 +65,11 @@ def build_panel(b1: DataFrame, p1_2: DataFrame, p6: DataFrame, p7: DataFrame, p1
     panel = merge_panel(base, parts, K3)
     order = panel.columns
     panel = carrier_averages(panel).select(*order, "avg_revenue", "avg_employees")
+    # Ties within a carrier are broken by period, then by every other column
+    # in order, so multiplied rows of one carrier-quarter get a fixed label.
+    within = ["YEAR", "QUARTER"] + [c for c in order if c not in K3]
     # The panel holds listed carriers only, so the per-carrier table is bounded by that list.
-    panel = size_tercile(panel, "avg_revenue", per=size_per, bounded_entities=True)
+    panel = size_tercile(panel, "avg_revenue", within=within, per=size_per, bounded_entities=True)
     return panel.withColumn("carrier_type", carrier_type("UNIQUE_CARRIER"))
 
 
@@ -114,3 +117,93 @@ def metric_price_correlation(panel: DataFrame, metrics: Sequence[str] = CORRELAT
 
 def metric_price_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     return metric_price_correlation(load_panel(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+def _panel_sql() -> str:
+    from skyledger.catalog import FUEL_TOTALS, KEEP_LISTS, MEASURES
+
+    listed = "(" + ", ".join(f"'{c}'" for c in LISTED_CARRIERS) + ")"
+
+    def prefixed(alias: str, prefix: str, cols) -> str:
+        return ", ".join(f"{alias}.{c} AS {prefix}_{c}" for c in cols)
+
+    def sums(cols) -> str:
+        return ", ".join(f"sum({c}) AS {c}" for c in cols)
+
+    k5 = "AIRLINE_ID, UNIQUE_CARRIER, UNIQUE_CARRIER_NAME, YEAR, QUARTER"
+    where = f"WHERE UNIQUE_CARRIER IN {listed}"
+    stock_cols = ["Average_Price", "End_Price", "Start_Price", "High_Price", "Low_Price", "Volume", "Volatility",
+                  "Return", "Ticker", "UNIQUE_CARRIER_NAME"]
+    from skyledger.plans.market import STOCK_QUARTERLY_SQL
+
+    block_cols = (["B1_" + c for c in ["AIRLINE_ID", "UNIQUE_CARRIER_NAME"] + MEASURES["b1"]]
+                  + ["P1_2_" + c for c in ["AIRLINE_ID", "UNIQUE_CARRIER_NAME"] + MEASURES["p1_2"]]
+                  + ["P6_" + c for c in ["AIRLINE_ID", "UNIQUE_CARRIER_NAME"] + MEASURES["p6"]]
+                  + ["P7_" + c for c in MEASURES["p7"]] + ["P12A_" + c for c in FUEL_TOTALS]
+                  + ["P1A_" + c for c in ["AIRLINE_ID", "UNIQUE_CARRIER_NAME"] + MEASURES["p1a"]]
+                  + ["T1_" + c for c in ["AIRLINE_ID", "UNIQUE_CARRIER_NAME"] + MEASURES["t1"]]
+                  + ["T2_" + c for c in MEASURES["t2"]] + ["STOCK_" + c for c in stock_cols])
+    ties = ", ".join(f"{c} ASC NULLS FIRST" for c in block_cols)
+    return f"""
+WITH b1 AS (SELECT {', '.join(KEEP_LISTS['b1'])} FROM sched_b1 {where}),
+p12 AS (SELECT {k5}, {sums(MEASURES['p1_2'])} FROM sched_p1_2 {where} GROUP BY ALL),
+p6 AS (SELECT {k5}, {sums(MEASURES['p6'])} FROM sched_p6 {where} GROUP BY ALL),
+p7 AS (SELECT UNIQUE_CARRIER, YEAR, QUARTER, {sums(MEASURES['p7'])} FROM sched_p7 {where} GROUP BY ALL),
+p12a AS (SELECT UNIQUE_CARRIER, YEAR, QUARTER, {sums(FUEL_TOTALS)} FROM sched_p12a {where} GROUP BY ALL),
+p1a AS (SELECT AIRLINE_ID, UNIQUE_CARRIER, UNIQUE_CARRIER_NAME, YEAR, (MONTH - 1) // 3 + 1 AS QUARTER,
+               {', '.join(f'round(avg({c})) AS {c}' for c in MEASURES['p1a'])} FROM sched_p1a {where} GROUP BY ALL),
+t1 AS (SELECT AIRLINE_ID, UNIQUE_CARRIER, UNIQUE_CARRIER_NAME, YEAR, (MONTH - 1) // 3 + 1 AS QUARTER,
+              {sums(MEASURES['t1'])} FROM sched_t1 {where} GROUP BY ALL),
+t2 AS (SELECT UNIQUE_CARRIER, YEAR, QUARTER, {sums(MEASURES['t2'])} FROM sched_t2 {where} GROUP BY ALL),
+st AS (SELECT * FROM ({STOCK_QUARTERLY_SQL}) {where}),
+m AS (
+  SELECT b1.UNIQUE_CARRIER, b1.YEAR, b1.QUARTER,
+         {prefixed('b1', 'B1', ['AIRLINE_ID', 'UNIQUE_CARRIER_NAME'] + MEASURES['b1'])},
+         {prefixed('p12', 'P1_2', ['AIRLINE_ID', 'UNIQUE_CARRIER_NAME'] + MEASURES['p1_2'])},
+         {prefixed('p6', 'P6', ['AIRLINE_ID', 'UNIQUE_CARRIER_NAME'] + MEASURES['p6'])},
+         {prefixed('p7', 'P7', MEASURES['p7'])},
+         {prefixed('p12a', 'P12A', FUEL_TOTALS)},
+         {prefixed('p1a', 'P1A', ['AIRLINE_ID', 'UNIQUE_CARRIER_NAME'] + MEASURES['p1a'])},
+         {prefixed('t1', 'T1', ['AIRLINE_ID', 'UNIQUE_CARRIER_NAME'] + MEASURES['t1'])},
+         {prefixed('t2', 'T2', MEASURES['t2'])},
+         {prefixed('st', 'STOCK', stock_cols)}
+  FROM b1
+  LEFT JOIN p12 ON p12.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND p12.YEAR = b1.YEAR AND p12.QUARTER = b1.QUARTER
+  LEFT JOIN p6 ON p6.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND p6.YEAR = b1.YEAR AND p6.QUARTER = b1.QUARTER
+  LEFT JOIN p7 ON p7.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND p7.YEAR = b1.YEAR AND p7.QUARTER = b1.QUARTER
+  LEFT JOIN p12a ON p12a.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND p12a.YEAR = b1.YEAR AND p12a.QUARTER = b1.QUARTER
+  LEFT JOIN p1a ON p1a.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND p1a.YEAR = b1.YEAR AND p1a.QUARTER = b1.QUARTER
+  LEFT JOIN t1 ON t1.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND t1.YEAR = b1.YEAR AND t1.QUARTER = b1.QUARTER
+  LEFT JOIN t2 ON t2.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND t2.YEAR = b1.YEAR AND t2.QUARTER = b1.QUARTER
+  LEFT JOIN st ON st.UNIQUE_CARRIER = b1.UNIQUE_CARRIER AND st.YEAR = b1.YEAR AND st.QUARTER = b1.QUARTER),
+a AS (SELECT *, avg(P1_2_OP_REVENUES) OVER (PARTITION BY UNIQUE_CARRIER) AS avg_revenue,
+             avg(P1A_EMPTOTAL) OVER (PARTITION BY UNIQUE_CARRIER) AS avg_employees FROM m)
+SELECT *, CASE ntile(3) OVER (ORDER BY avg_revenue ASC NULLS FIRST, UNIQUE_CARRIER, YEAR, QUARTER, {ties})
+               WHEN 1 THEN 'Small' WHEN 2 THEN 'Medium' ELSE 'Large' END AS airline_size,
+          CASE WHEN UNIQUE_CARRIER IN ('AA', 'UA', 'DL') THEN 'Legacy'
+               WHEN UNIQUE_CARRIER IN ('WN', 'B6', 'NK', 'F9', 'G4', 'SY') THEN 'Low-Cost'
+               WHEN UNIQUE_CARRIER IN ('OO', 'YV') THEN 'Regional'
+               WHEN UNIQUE_CARRIER IN ('AS', 'HA') THEN 'Regional Legacy'
+               WHEN UNIQUE_CARRIER = '8C' THEN 'Cargo' ELSE 'Other' END AS carrier_type
+FROM a
+"""
+
+
+BUILD_PANEL_SQL = _panel_sql()
+
+PANEL_KEY_CHECK_SQL = f"""
+SELECT UNIQUE_CARRIER, YEAR, QUARTER, count(*) AS rows FROM ({BUILD_PANEL_SQL}) GROUP BY ALL HAVING count(*) > 1
+"""
+
+METRIC_PRICE_CORRELATION_SQL = f"""
+WITH p AS ({BUILD_PANEL_SQL}),
+l AS (SELECT UNIQUE_CARRIER, STOCK_Average_Price AS y, metric, x FROM p
+      UNPIVOT INCLUDE NULLS (x FOR metric IN ({', '.join(CORRELATION_METRICS)})))
+SELECT UNIQUE_CARRIER, metric, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS pairs,
+       CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) >= 2
+            THEN covar_samp(x, y) / NULLIF(stddev_samp(CASE WHEN y IS NOT NULL THEN x END)
+                                           * stddev_samp(CASE WHEN x IS NOT NULL THEN y END), 0) END AS correlation
+FROM l GROUP BY ALL
+"""
