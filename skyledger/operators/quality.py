@@ -122,17 +122,28 @@ def remove_outliers(df: DataFrame, cols: Sequence[str] | None = None, threshold:
 
 
 def outlier_counts(df: DataFrame, table_name: str, threshold: float = 3.0) -> DataFrame:
-    """Per numeric column, rows flagged under both NULL policies, plus a '*' row for any column."""
+    """Per numeric column, rows flagged under both NULL policies, plus a '*' row for any column.
+
+    The single row of statistics is collected first and the flags are built
+    from literals, so columns that cannot flag (a NULL under the propagate
+    policy, or a constant) fold away before the counting pass.  Two scans of
+    the table, no shuffle.
+    """
     cols = numeric_columns(df)
-    stats = zscore_stats(df, cols)
-    joined = df.crossJoin(F.broadcast(stats))
+    stats = zscore_stats(df, cols).first()
     aggs, any_p, any_o = [], F.lit(False), F.lit(False)
     for i, c in enumerate(cols):
-        fp, fo = _flag(c, i, threshold, "propagate"), _flag(c, i, threshold, "omit")
+        mean, std, nulls = stats[f"__mean{i}"], stats[f"__std{i}"], stats[f"__nulls{i}"]
+        if std is None or std == 0:
+            fo = F.lit(False)
+        else:
+            z = (F.col(c).cast("double") - F.lit(mean)) / F.lit(std)
+            fo = F.coalesce(F.abs(z) > threshold, F.lit(False))
+        fp = fo if nulls == 0 else F.lit(False)
         aggs += [F.count_if(fp).alias(f"__p{i}"), F.count_if(fo).alias(f"__o{i}")]
         any_p, any_o = any_p | fp, any_o | fo
     aggs += [F.count_if(any_p).alias("__pall"), F.count_if(any_o).alias("__oall")]
-    one = joined.agg(*aggs)
+    one = df.agg(*aggs)
     items = [F.struct(F.lit(c).alias("column_name"), F.col(f"__p{i}").alias("flagged_propagate"),
                       F.col(f"__o{i}").alias("flagged_omit")) for i, c in enumerate(cols)]
     items.append(F.struct(F.lit("*").alias("column_name"), F.col("__pall").alias("flagged_propagate"),

@@ -52,6 +52,12 @@ def group_mean(df: DataFrame, by: str, value: str, alias: str) -> DataFrame:
     return df.join(means, on=by, how="left")
 
 
+def group_means(df: DataFrame, by: str, values: dict[str, str]) -> DataFrame:
+    """Attach several per-key means (``{alias: column}``) with one aggregate and one join."""
+    means = df.groupBy(by).agg(*[F.avg(v).alias(a) for a, v in values.items()]).where(F.col(by).isNotNull())
+    return df.join(means, on=by, how="left")
+
+
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: Column | str,
                          out: str, partitions: int | None = None, bounded: bool = False) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows that sort before this row.

@@ -50,6 +50,14 @@ DECODES = {
            ("CARRIER_GROUP_NEW", codes.CARRIER_GROUP_NEW_STRICT, True),
            ("CARRIER_GROUP", codes.CARRIER_GROUP_STRICT, True),
            ("AIRCRAFT_GROUP", codes.AIRCRAFT_GROUP, True), ("AIRCRAFT_CONFIG", codes.AIRCRAFT_CONFIG, True)],
+    # Small-carrier balance sheet and income statement, and aircraft expenses,
+    # cleaned like their large-carrier counterparts.
+    "b1_1": [("REGION", codes.REGION, False), ("CARRIER_GROUP", codes.CARRIER_GROUP, False)],
+    "p1_1": [("REGION", codes.REGION, False), ("CARRIER_GROUP", codes.CARRIER_GROUP, False)],
+    "p5_1": [("REGION", codes.REGION, False), ("CARRIER_GROUP", codes.CARRIER_GROUP, False),
+             ("CARRIER_GROUP_NEW", codes.CARRIER_GROUP_NEW, False)],
+    "p5_2": [("REGION", codes.REGION, False), ("CARRIER_GROUP", codes.CARRIER_GROUP, False),
+             ("CARRIER_GROUP_NEW", codes.CARRIER_GROUP_NEW, False)],
     # Airframe inventory statuses; schedules without these columns skip them.
     "b43": [("AIRCRAFT_STATUS", codes.AIRCRAFT_STATUS, False), ("OPERATING_STATUS", codes.OPERATING_STATUS, False)],
 }

@@ -17,6 +17,7 @@ from skyledger.functions.scalar import quarter_index, ratio, round_numeric
 from skyledger.operators.bars import QUARTERLY_COLUMNS, daily_indicators, quarterly_bars
 from skyledger.operators.joins import attach_carrier
 from skyledger.session import fresh_dir
+from skyledger.sources.sinks import CSV_WRITE_OPTIONS
 from skyledger.sources.tables import load_table
 
 # Last day (exclusive) of the price history used by the published stock metrics.
@@ -55,7 +56,7 @@ def publish_single_csv(df: DataFrame, path: str, order: Iterable[str]) -> None:
     listed ticker and quarter), since one task writes the file.
     """
     (df.repartition(1).sortWithinPartitions(*order)
-       .write.mode("overwrite").option("header", True).option("escape", '"').csv(path))
+       .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def stock_quarterly_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

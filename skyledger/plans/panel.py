@@ -25,15 +25,14 @@ from skyledger.operators.projections import filter_carrier_codes, prefix_columns
 from skyledger.operators.rollups import (aircraft_ops_quarterly, employment_quarterly,
                                          expense_functional_quarterly, expense_objective_quarterly,
                                          fuel_quarterly, income_quarterly, traffic_quarterly)
-from skyledger.operators.windows import group_mean, size_tercile
+from skyledger.operators.windows import group_means, size_tercile
 from skyledger.plans.market import stock_quarterly_frame
 from skyledger.sources.tables import load_table
 
 
 def carrier_averages(panel: DataFrame) -> DataFrame:
     """All-history carrier means on every row: avg_revenue and avg_employees."""
-    out = group_mean(panel, "UNIQUE_CARRIER", "P1_2_OP_REVENUES", "avg_revenue")
-    return group_mean(out, "UNIQUE_CARRIER", "P1A_EMPTOTAL", "avg_employees")
+    return group_means(panel, "UNIQUE_CARRIER", {"avg_revenue": "P1_2_OP_REVENUES", "avg_employees": "P1A_EMPTOTAL"})
 
 
 def build_panel(b1: DataFrame, p1_2: DataFrame, p6: DataFrame, p7: DataFrame, p12a: DataFrame,

@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Schedules are wide (up to 27 columns); profiling and outlier statistics
+    # aggregate every column at once, which needs more buffer fields than the
+    # default limit of 100 for whole-stage code generation.
+    "spark.sql.codegen.maxFields": "400",
 }
 
 

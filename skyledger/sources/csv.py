@@ -25,6 +25,7 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Headered comma-separated file(s) with every field as text; a failure names the path."""
     try:
         return (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .option("mode", "PERMISSIVE").csv(path))
     except AnalysisException as exc:
         raise FileNotFoundError(f"cannot read CSV at {path}: {exc}") from exc

@@ -7,12 +7,19 @@ Every writer is one distributed write per table; row counts come from an
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+# Headered CSV that keeps values exactly: Spark trims leading and trailing
+# spaces on write unless told not to, and carrier names can end in spaces.
+CSV_WRITE_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+                     "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> int:
     """Headered CSV with double-quote quoting and escaping, no index column; returns the rows written.
 
@@ -23,7 +30,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"').csv(path)
+    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 
@@ -44,7 +51,8 @@ def write_csv_unquoted(df: DataFrame, path: str, delimiter: str = ",", mode: str
         cols.append(c)
     obs = Observation()
     out = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-    out.write.mode(mode).option("header", True).option("quote", "").option("sep", delimiter).csv(path)
+    (out.write.mode(mode).options(**{**CSV_WRITE_OPTIONS, "quote": "", "escape": "\\"}).option("sep", delimiter)
+     .csv(path))
     return int(obs.get["rows"])
 
 
@@ -52,18 +60,23 @@ EXPORT_SCHEMA = StructType([StructField("table", StringType()), StructField("sta
                             StructField("rows", LongType()), StructField("error", StringType())])
 
 
-def export_tables(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], root: str) -> DataFrame:
+def export_tables(spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], root: str,
+                  concurrent_writes: int = 4) -> DataFrame:
     """Write each named table to ``root/<name>`` as CSV; a failure is reported and the rest continue.
 
     ``tables`` maps names to functions that build the frame, so a failure while
-    planning a table is caught as well as one while writing it.  Returns one
-    status row per table.
+    planning a table is caught as well as one while writing it.  The writes are
+    independent Spark jobs and are submitted from up to ``concurrent_writes``
+    threads, so small tables do not leave the cluster idle.  Returns one status
+    row per table, in the given order.
     """
-    statuses = []
-    for name, build in tables.items():
+    def export(item):
+        name, build = item
         try:
-            rows = write_csv(build(), f"{root.rstrip('/')}/{name}")
-            statuses.append((name, "ok", rows, None))
+            return name, "ok", write_csv(build(), f"{root.rstrip('/')}/{name}"), None
         except Exception as exc:
-            statuses.append((name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            return name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        statuses = list(pool.map(export, tables.items()))
     return spark.createDataFrame(statuses, EXPORT_SCHEMA)
