@@ -57,11 +57,19 @@ def count_duplicates(df: DataFrame, table_name: str) -> DataFrame:
                       (F.sum("__n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"))
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """The surplus copies: a row present n times appears n - 1 times, columns in input order."""
+def duplicate_rows(df: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """The surplus copies: a row present n times appears n - 1 times, columns in input order.
+
+    Copies are counted with a map-side combined aggregate.  A row with very
+    many copies is not expanded by the one task that holds its count: the
+    surplus is cut into chunks of at most ``chunk_rows``, the chunks are spread
+    over partitions, and each chunk is expanded where it lands.
+    """
     cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-    spread = groups.withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__n").cast("int"))))
+    groups = df.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("__extra")).where(F.col("__extra") > 0)
+    chunks = groups.withColumn("__k", F.explode(F.sequence(F.lit(0), F.floor((F.col("__extra") - 1) / chunk_rows))))
+    chunks = chunks.withColumn("__len", F.least(F.lit(chunk_rows), F.col("__extra") - F.col("__k") * chunk_rows))
+    spread = chunks.repartition("__k", *cols).withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__len").cast("int"))))
     return spread.select(*cols)
 
 

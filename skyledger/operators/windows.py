@@ -59,21 +59,26 @@ def group_means(df: DataFrame, by: str, values: dict[str, str]) -> DataFrame:
 
 
 def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: Column | str,
-                         out: str, partitions: int | None = None, bounded: bool = False) -> DataFrame:
+                         out: str, partitions: int | None = None, bounded: bool = False,
+                         total_out: str | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows that sort before this row.
 
     ``order`` must be a total order (break ties with unique columns).  The work
     is distributed: a range exchange sorts rows into partitions, a tiny table
     with one row per partition carries the running offsets and is broadcast
     (its size is the partition count), and a window inside each partition adds
-    the local running sum.
+    the local running sum.  ``total_out`` also adds the grand total of the
+    weights, taken from the same per-partition table.
     """
     w_col = F.col(weight) if isinstance(weight, str) else weight
     if bounded:
         # The caller guarantees a small table (for example one row per listed
         # carrier): a single ordered window is cheaper than the range exchange.
         before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(w_col).over(before), F.lit(0)))
+        out_df = df.withColumn(out, F.coalesce(F.sum(w_col).over(before), F.lit(0)))
+        if total_out:
+            out_df = out_df.withColumn(total_out, F.sum(w_col).over(Window.partitionBy(F.lit(1))))
+        return out_df
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.withColumn("__w", w_col)
@@ -81,11 +86,17 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: Column
               .withColumn("__part", F.spark_partition_id()))
     totals = ranged.groupBy("__part").agg(F.sum("__w").alias("__ptotal"))
     running = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__part", F.coalesce(F.sum("__ptotal").over(running), F.lit(0)).alias("__poff"))
+    everything = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = totals.select("__part", F.coalesce(F.sum("__ptotal").over(running), F.lit(0)).alias("__poff"),
+                            F.sum("__ptotal").over(everything).alias("__grand"))
     local_w = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.coalesce(F.sum("__w").over(local_w), F.lit(0)))
+    # The offset table has one row per partition, a size fixed by ``partitions``.
     joined = local.join(F.broadcast(offsets), "__part")
-    return joined.withColumn(out, F.col("__poff") + F.col("__local")).drop("__w", "__part", "__ptotal", "__poff", "__local")
+    joined = joined.withColumn(out, F.col("__poff") + F.col("__local"))
+    if total_out:
+        joined = joined.withColumn(total_out, F.col("__grand"))
+    return joined.drop("__w", "__part", "__ptotal", "__poff", "__local", "__grand")
 
 
 def ntile_bucket(position: Column, total: Column, buckets: int) -> Column:
@@ -100,9 +111,7 @@ def ntile_bucket(position: Column, total: Column, buckets: int) -> Column:
 
 def ntile_distributed(df: DataFrame, order: Sequence[Column], buckets: int, out: str) -> DataFrame:
     """``ntile(buckets)`` over the whole frame in ``order`` without a single-partition window."""
-    ranked = exclusive_prefix_sum(df, order, F.lit(1).cast("long"), "__pos")
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    ranked = ranked.crossJoin(F.broadcast(total))
+    ranked = exclusive_prefix_sum(df, order, F.lit(1).cast("long"), "__pos", total_out="__total")
     return ranked.withColumn(out, ntile_bucket(F.col("__pos"), F.col("__total"), buckets)).drop("__pos", "__total")
 
 
@@ -129,9 +138,8 @@ def size_tercile(panel: DataFrame, value: str = "avg_revenue", entity: str = "UN
     entities = panel.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"), F.max(value).alias("__v"))
     order = [F.col("__v").asc_nulls_first(), F.col(entity).asc_nulls_first()]
     weight = "__n" if per == "row" else F.lit(1).cast("long")
-    offsets = exclusive_prefix_sum(entities, order, weight, "__off", bounded=bounded_entities)
-    total = entities.agg((F.sum("__n") if per == "row" else F.count(F.lit(1))).alias("__total"))
-    offsets = offsets.crossJoin(F.broadcast(total)).select(F.col(entity).alias("__entity"), "__off", "__total")
+    offsets = exclusive_prefix_sum(entities, order, weight, "__off", bounded=bounded_entities, total_out="__total")
+    offsets = offsets.select(F.col(entity).alias("__entity"), "__off", "__total")
     rows = panel.join(offsets, F.col(entity).eqNullSafe(F.col("__entity")), "left").drop("__entity")
     if per == "row":
         w = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in within])

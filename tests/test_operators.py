@@ -248,3 +248,11 @@ def test_difference_autoregression_matches_brute_force(spark, prices):
         expected.append(level)
     assert all(math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-9) for g, e in zip(got, expected))
     assert len(got) == 3
+
+
+def test_surplus_copies_of_a_hot_row_are_split_into_chunks(spark):
+    df = spark.range(2500).select(F.lit("AA").alias("c"), F.lit(1).alias("v"))
+    df = df.unionByName(spark.createDataFrame([("DL", 2), ("DL", 2), ("UA", 3)], "c string, v int"))
+    out = quality.duplicate_rows(df, chunk_rows=300)
+    counts = {r["c"]: r["count"] for r in out.groupBy("c").count().collect()}
+    assert counts == {"AA": 2499, "DL": 1}
