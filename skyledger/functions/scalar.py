@@ -79,13 +79,15 @@ def round_numeric(df: DataFrame, scale: int | None = 2) -> DataFrame:
     """Round every floating-point column; ``scale=None`` leaves the frame unchanged."""
     if scale is None:
         return df
-    cols = []
+    factor = f"CAST('{float(10 ** scale)!r}' AS DOUBLE)"
+    texts = []
     for field in df.schema.fields:
+        q = "`" + field.name.replace("`", "``") + "`"
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(round_half_even_binary(field.name, scale).alias(field.name))
+            texts.append(f"rint({q} * {factor}) / {factor} AS {q}")
         else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            texts.append(q)
+    return df.selectExpr(*texts)
 
 
 def ratio(numerator, denominator) -> Column:

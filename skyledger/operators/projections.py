@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from skyledger.catalog import K3, KEEP_LISTS, LISTED_CARRIERS
+from skyledger.functions.sqltext import all_present, ident, in_list
 
 
 def filter_carrier_codes(df: DataFrame, codes: Iterable[str] = LISTED_CARRIERS,
                          column: str = "UNIQUE_CARRIER") -> DataFrame:
     """Keep rows whose carrier code is listed (exact match; NULL never matches)."""
-    return df.where(F.col(column).isin(list(codes)))
+    return df.where(in_list(column, codes))
 
 
 def filter_carrier_names(df: DataFrame, names: DataFrame, column: str = "UNIQUE_CARRIER_NAME",
@@ -25,8 +26,8 @@ def filter_carrier_names(df: DataFrame, names: DataFrame, column: str = "UNIQUE_
     names table is a dimension of listed carriers; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
-    listed = names.select(F.col(names_column).alias("__name")).where(F.col("__name").isNotNull()).distinct()
-    return df.join(listed, F.col(column) == F.col("__name"), "left_semi")
+    listed = names.selectExpr(f"{ident(names_column)} AS __name").where("__name IS NOT NULL").distinct()
+    return df.join(listed, F.expr(f"{ident(column)} = __name"), "left_semi")
 
 
 def require_columns(df: DataFrame, cols: Iterable[str], what: str = "input") -> None:
@@ -40,7 +41,7 @@ def project_schedule(df: DataFrame, name: str, keep: Sequence[str] | None = None
     """Ordered keep-list of a schedule; a missing column is an error that names it."""
     cols = list(keep or KEEP_LISTS[name])
     require_columns(df, cols, f"schedule {name}")
-    return df.select(*cols)
+    return df.selectExpr(*[ident(c) for c in cols])
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -55,13 +56,13 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def select_numeric(df: DataFrame) -> DataFrame:
     """Every numeric column, identifiers and codes included."""
-    return df.select(*numeric_columns(df))
+    return df.selectExpr(*[ident(c) for c in numeric_columns(df)])
 
 
 def prefix_columns(df: DataFrame, prefix: str, exclude: Iterable[str] = K3) -> DataFrame:
     """Rename every non-key column to ``<prefix>_<name>`` in one projection."""
     keep = set(exclude)
-    return df.select(*[F.col(c) if c in keep else F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
+    return df.selectExpr(*[ident(c) if c in keep else f"{ident(c)} AS {ident(prefix + '_' + c)}" for c in df.columns])
 
 
 def quarter_end_snapshot(df: DataFrame, month: str = "MONTH") -> DataFrame:
@@ -73,7 +74,4 @@ def quarter_end_snapshot(df: DataFrame, month: str = "MONTH") -> DataFrame:
 
 def dedup_keyed(df: DataFrame, keys: Iterable[str] = K3) -> DataFrame:
     """Rows with every key present, exact copies once (whole-row comparison, NULLs equal)."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.where(cond).dropDuplicates()
+    return df.where(all_present(keys)).dropDuplicates()

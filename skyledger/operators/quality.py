@@ -13,38 +13,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from skyledger.functions.sqltext import cols, exprs, ident, literal
 from skyledger.operators.projections import numeric_columns, require_columns
 from skyledger.operators.windows import group_mean
 
 
-def _is_missing(df: DataFrame, c: str) -> Column:
-    field = df.schema[c]
-    missing = F.col(c).isNull()
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        missing = missing | F.isnan(F.col(c))
-    return missing
+def _missing_text(df: DataFrame, c: str) -> str:
+    q = ident(c)
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        return f"({q} IS NULL OR isnan({q}))"
+    return f"{q} IS NULL"
+
+
+def _long(pairs) -> str:
+    """``inline`` over an array of structs given as lists of (field, expression text)."""
+    structs = ", ".join("named_struct(" + ", ".join(f"{literal(k)}, {v}" for k, v in fields) + ")"
+                        for fields in pairs)
+    return f"inline(array({structs}))"
 
 
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table, column, simple Spark type, non-NULL count and row count."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(~_is_missing(df, c)).alias(f"__nn{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-                      F.col(f"__nn{i}").alias("non_null")) for i, c in enumerate(df.columns)]
-    long = one.select(F.col("__rows").alias("rows"), F.inline(F.array(*items)))
-    return long.select(F.lit(table_name).alias("table_name"), "column_name", "data_type", "non_null", "rows")
+    aggs = ["count(1) AS __rows"] + [f"count_if(NOT {_missing_text(df, c)}) AS __nn{i}" for i, c in enumerate(df.columns)]
+    one = df.selectExpr(*aggs)
+    items = [[("column_name", literal(c)), ("data_type", literal(df.schema[c].dataType.simpleString())),
+              ("non_null", f"__nn{i}")] for i, c in enumerate(df.columns)]
+    long = one.selectExpr("__rows AS rows", _long(items))
+    return long.selectExpr(f"{literal(table_name)} AS table_name", "column_name", "data_type", "non_null", "rows")
 
 
 def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: NULL (or NaN) count and percent of the table's rows."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(_is_missing(df, c)).alias(f"__m{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("nulls")) for i, c in enumerate(df.columns)]
-    long = one.select("__rows", F.inline(F.array(*items)))
-    pct = F.try_divide(F.col("nulls") * 100.0, F.col("__rows"))
-    return long.select(F.lit(table_name).alias("table_name"), "column_name", "nulls", pct.alias("pct_missing"))
+    aggs = ["count(1) AS __rows"] + [f"count_if({_missing_text(df, c)}) AS __m{i}" for i, c in enumerate(df.columns)]
+    one = df.selectExpr(*aggs)
+    items = [[("column_name", literal(c)), ("nulls", f"__m{i}")] for i, c in enumerate(df.columns)]
+    long = one.selectExpr("__rows", _long(items))
+    return long.selectExpr(f"{literal(table_name)} AS table_name", "column_name", "nulls",
+                           "try_divide(nulls * CAST(100 AS DOUBLE), __rows) AS pct_missing")
 
 
 def count_duplicates(df: DataFrame, table_name: str) -> DataFrame:
@@ -52,9 +57,9 @@ def count_duplicates(df: DataFrame, table_name: str) -> DataFrame:
 
     Grouping by every column combines copies map-side before the shuffle.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return groups.agg(F.lit(table_name).alias("table_name"), F.sum("__n").cast("long").alias("rows"),
-                      (F.sum("__n") - F.count(F.lit(1))).cast("long").alias("duplicate_rows"))
+    groups = df.groupBy(*cols(df.columns)).agg(F.expr("count(1) AS __n"))
+    return groups.selectExpr(f"{literal(table_name)} AS table_name", "CAST(sum(__n) AS BIGINT) AS rows",
+                             "CAST(sum(__n) - count(1) AS BIGINT) AS duplicate_rows")
 
 
 def duplicate_rows(df: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
@@ -65,12 +70,12 @@ def duplicate_rows(df: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
     surplus is cut into chunks of at most ``chunk_rows``, the chunks are spread
     over partitions, and each chunk is expanded where it lands.
     """
-    cols = df.columns
-    groups = df.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("__extra")).where(F.col("__extra") > 0)
-    chunks = groups.withColumn("__k", F.explode(F.sequence(F.lit(0), F.floor((F.col("__extra") - 1) / chunk_rows))))
-    chunks = chunks.withColumn("__len", F.least(F.lit(chunk_rows), F.col("__extra") - F.col("__k") * chunk_rows))
-    spread = chunks.repartition("__k", *cols).withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__len").cast("int"))))
-    return spread.select(*cols)
+    names = [ident(c) for c in df.columns]
+    groups = df.groupBy(*cols(df.columns)).agg(F.expr("count(1) - 1 AS __extra")).where("__extra > 0")
+    chunks = groups.selectExpr(*names, "__extra", f"explode(sequence(0, CAST(floor((__extra - 1) / {chunk_rows}) AS INT))) AS __k")
+    chunks = chunks.selectExpr(*names, "__k", f"least({chunk_rows}, __extra - __k * {chunk_rows}) AS __len")
+    spread = chunks.repartition(F.expr("__k"), *cols(df.columns))
+    return spread.selectExpr(*names, "explode(sequence(1, CAST(__len AS INT))) AS __i").selectExpr(*names)
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -83,27 +88,24 @@ def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 5) -> Data
     return df.orderBy(*order_by).limit(n)
 
 
-def zscore_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def zscore_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row: mean, population standard deviation and NULL count of each column."""
     aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"__mean{i}"), F.stddev_pop(x).alias(f"__std{i}"),
-                 F.count_if(x.isNull()).alias(f"__nulls{i}")]
-    return df.agg(*aggs)
-
-
-def _flag(c: str, i: int, threshold: float, nulls: str) -> Column:
-    x = F.col(c).cast("double")
-    std = F.col(f"__std{i}")
-    z = (x - F.col(f"__mean{i}")) / std
-    cond = (std > 0) & x.isNotNull() & (F.abs(z) > threshold)
+    for i, c in enumerate(names):
+        x = f"CAST({ident(c)} AS DOUBLE)"
+        aggs += [f"avg({x}) AS __mean{i}", f"stddev_pop({x}) AS __std{i}", f"count_if({x} IS NULL) AS __nulls{i}"]
+    return df.selectExpr(*aggs)
+
+
+def _flag(c: str, i: int, threshold: float, nulls: str) -> str:
+    x = f"CAST({ident(c)} AS DOUBLE)"
+    cond = f"__std{i} > 0 AND {x} IS NOT NULL AND abs(({x} - __mean{i}) / __std{i}) > {literal(float(threshold))}"
     if nulls == "propagate":
-        cond = cond & (F.col(f"__nulls{i}") == 0)
-    return F.coalesce(cond, F.lit(False))
+        cond += f" AND __nulls{i} = 0"
+    return f"coalesce({cond}, false)"
 
 
-def flag_outliers(df: DataFrame, cols: Sequence[str] | None = None, threshold: float = 3.0,
+def flag_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold: float = 3.0,
                   nulls: str = "propagate", out: str = "__outlier") -> DataFrame:
     """Add a boolean column: true where any numeric column has |z| > threshold (strictly).
 
@@ -111,22 +113,20 @@ def flag_outliers(df: DataFrame, cols: Sequence[str] | None = None, threshold: f
     a z-score with NaN propagation).  ``nulls='omit'``: statistics over the
     non-NULL values and NULL cells never flag.  A constant column flags nothing.
     """
-    cols = list(cols) if cols is not None else numeric_columns(df)
-    if not cols:
-        return df.withColumn(out, F.lit(False))
-    stats = zscore_stats(df, cols)
+    names = list(names) if names is not None else numeric_columns(df)
+    if not names:
+        return df.selectExpr("*", f"false AS {ident(out)}")
+    stats = zscore_stats(df, names)
     joined = df.crossJoin(F.broadcast(stats))
-    any_flag = F.lit(False)
-    for i, c in enumerate(cols):
-        any_flag = any_flag | _flag(c, i, threshold, nulls)
-    return joined.select(*[F.col(c) for c in df.columns], any_flag.alias(out))
+    any_flag = " OR ".join(_flag(c, i, threshold, nulls) for i, c in enumerate(names))
+    return joined.selectExpr(*[ident(c) for c in df.columns], f"({any_flag}) AS {ident(out)}")
 
 
-def remove_outliers(df: DataFrame, cols: Sequence[str] | None = None, threshold: float = 3.0,
+def remove_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold: float = 3.0,
                     nulls: str = "propagate") -> DataFrame:
     """Drop every flagged row in one pass (statistics are not recomputed afterwards)."""
-    flagged = flag_outliers(df, cols, threshold, nulls, "__outlier")
-    return flagged.where(~F.col("__outlier")).drop("__outlier")
+    flagged = flag_outliers(df, names, threshold, nulls, "__outlier")
+    return flagged.where("NOT __outlier").drop("__outlier")
 
 
 def outlier_counts(df: DataFrame, table_name: str, threshold: float = 3.0) -> DataFrame:
@@ -137,36 +137,36 @@ def outlier_counts(df: DataFrame, table_name: str, threshold: float = 3.0) -> Da
     policy, or a constant) fold away before the counting pass.  Two scans of
     the table, no shuffle.
     """
-    cols = numeric_columns(df)
-    stats = zscore_stats(df, cols).first()
-    aggs, any_p, any_o = [], F.lit(False), F.lit(False)
-    for i, c in enumerate(cols):
+    names = numeric_columns(df)
+    stats = zscore_stats(df, names).first()
+    aggs, any_p, any_o = [], [], []
+    for i, c in enumerate(names):
         mean, std, nulls = stats[f"__mean{i}"], stats[f"__std{i}"], stats[f"__nulls{i}"]
         if std is None or std == 0:
-            fo = F.lit(False)
+            fo = "false"
         else:
-            z = (F.col(c).cast("double") - F.lit(mean)) / F.lit(std)
-            fo = F.coalesce(F.abs(z) > threshold, F.lit(False))
-        fp = fo if nulls == 0 else F.lit(False)
-        aggs += [F.count_if(fp).alias(f"__p{i}"), F.count_if(fo).alias(f"__o{i}")]
-        any_p, any_o = any_p | fp, any_o | fo
-    aggs += [F.count_if(any_p).alias("__pall"), F.count_if(any_o).alias("__oall")]
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"__p{i}").alias("flagged_propagate"),
-                      F.col(f"__o{i}").alias("flagged_omit")) for i, c in enumerate(cols)]
-    items.append(F.struct(F.lit("*").alias("column_name"), F.col("__pall").alias("flagged_propagate"),
-                          F.col("__oall").alias("flagged_omit")))
-    long = one.select(F.inline(F.array(*items)))
-    return long.select(F.lit(table_name).alias("table_name"), "column_name", "flagged_propagate", "flagged_omit")
-
-
-def distinct_values(df: DataFrame, cols: Iterable[str], table_name: str) -> DataFrame:
+            z = f"(CAST({ident(c)} AS DOUBLE) - {literal(float(mean))}) / {literal(float(std))}"
+            fo = f"coalesce(abs({z}) > {literal(float(threshold))}, false)"
+        fp = fo if nulls == 0 else "false"
+        aggs += [f"count_if({fp}) AS __p{i}", f"count_if({fo}) AS __o{i}"]
+        any_p.append(fp)
+        any_o.append(fo)
+    aggs += [f"count_if({' OR '.join(any_p) or 'false'}) AS __pall", f"count_if({' OR '.join(any_o) or 'false'}) AS __oall"]
+    one = df.selectExpr(*aggs)
+    items = [[("column_name", literal(c)), ("flagged_propagate", f"__p{i}"), ("flagged_omit", f"__o{i}")]
+             for i, c in enumerate(names)]
+    items.append([("column_name", "'*'"), ("flagged_propagate", "__pall"), ("flagged_omit", "__oall")])
+    long = one.selectExpr(_long(items))
+    return long.selectExpr(f"{literal(table_name)} AS table_name", "column_name", "flagged_propagate", "flagged_omit")
+
+
+def distinct_values(df: DataFrame, names: Iterable[str], table_name: str) -> DataFrame:
     """Distinct values of code columns as text with row counts; NULL is its own value."""
-    cols = [c for c in cols if c in df.columns]
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]
-    long = df.select(F.inline(F.array(*items)))
-    out = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return out.select(F.lit(table_name).alias("table_name"), "column_name", "value", "rows")
+    present = [c for c in names if c in df.columns]
+    items = [[("column_name", literal(c)), ("value", f"CAST({ident(c)} AS STRING)")] for c in present]
+    long = df.selectExpr(_long(items))
+    out = long.groupBy("column_name", "value").agg(F.expr("count(1) AS rows"))
+    return out.selectExpr(f"{literal(table_name)} AS table_name", "column_name", "value", "rows")
 
 
 def sparse_columns(df: DataFrame, threshold: float = 50.0, protected: Iterable[str] = ()) -> list[str]:
@@ -178,8 +178,8 @@ def sparse_columns(df: DataFrame, threshold: float = 50.0, protected: Iterable[s
     cols = [c for c in df.columns if c not in keep]
     if not cols:
         return []
-    row = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count_if(_is_missing(df, c)).alias(f"__m{i}") for i, c in enumerate(cols)]).first()
+    row = df.selectExpr("count(1) AS __rows",
+                        *[f"count_if({_missing_text(df, c)}) AS __m{i}" for i, c in enumerate(cols)]).first()
     rows = row["__rows"]
     if not rows:
         return []
@@ -202,11 +202,12 @@ def impute_group_mean(df: DataFrame, cols: Sequence[str] | None = None, by: str
     if not cols:
         return df
     require_columns(df, cols + [by])
-    means = df.groupBy(by).agg(*[F.avg(c).alias(f"__mean_{c}") for c in cols]).where(F.col(by).isNotNull())
-    means = means.withColumnRenamed(by, "__by")
-    joined = df.join(means, F.col(by) == F.col("__by"), "left")
-    out = [F.coalesce(F.col(c), F.col(f"__mean_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
-    return joined.select(*out)
+    means = df.groupBy(F.expr(f"{ident(by)} AS __by")).agg(
+        *exprs(f"avg({ident(c)}) AS {ident('__mean_' + c)}" for c in cols)).where("__by IS NOT NULL")
+    joined = df.join(means, F.expr(f"{ident(by)} = __by"), "left")
+    out = [f"coalesce({ident(c)}, {ident('__mean_' + c)}) AS {ident(c)}" if c in cols else ident(c)
+           for c in df.columns]
+    return joined.selectExpr(*out)
 
 
 __all__ = ["profile_table", "missing_profile", "count_duplicates", "duplicate_rows", "drop_duplicates", "preview",

@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog import FUEL_TOTALS, K3, K5, MEASURES
-from skyledger.functions.scalar import all_not_null, quarter_of_month
+from skyledger.functions.scalar import quarter_of_month
+from skyledger.functions.sqltext import all_present, cols, exprs, ident
 from skyledger.operators.projections import numeric_columns
 
 
 def sum_by(df: DataFrame, keys: Sequence[str], measures: Iterable[str]) -> DataFrame:
     """Sum each measure per key (NULLs skipped; NULL when all are NULL)."""
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return df.groupBy(*cols(keys)).agg(*exprs(f"sum({ident(m)}) AS {ident(m)}" for m in measures))
 
 
 def income_quarterly(p1_2: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def fuel_quarterly(p12a: DataFrame) -> DataFrame:
 def employment_quarterly(p1a: DataFrame) -> DataFrame:
     """Mean monthly headcounts per carrier and derived quarter, rounded half away from zero."""
     df = p1a.withColumn("QUARTER", quarter_of_month("MONTH"))
-    return df.groupBy(*K5).agg(*[F.round(F.avg(m), 0).alias(m) for m in MEASURES["p1a"]])
+    return df.groupBy(*cols(K5)).agg(*exprs(f"round(avg({ident(m)}), 0) AS {ident(m)}" for m in MEASURES["p1a"]))
 
 
 def traffic_quarterly(t1: DataFrame, service_classes: Iterable[str] | None = None) -> DataFrame:
@@ -71,10 +72,10 @@ def aircraft_ops_quarterly(t2: DataFrame, service_classes: Iterable[str] | None
     return sum_by(df, K3, MEASURES["t2"])
 
 
-def first_non_null(value: str, order: str) -> F.Column:
-    """The value of the row first in ``order`` (then by the value) among rows where it is not NULL."""
-    v = F.col(value)
-    return F.min(F.when(v.isNotNull(), F.struct(F.col(order).alias("o"), v.alias("v")))).getField("v")
+def first_non_null(value: str, order: str) -> str:
+    """Aggregate text: the value of the row first in ``order`` (then by the value) among rows where it is not NULL."""
+    v = ident(value)
+    return f"min(CASE WHEN {v} IS NOT NULL THEN named_struct('o', {ident(order)}, 'v', {v}) END).v"
 
 
 def fuel_by_carrier_name(p12a: DataFrame, order_by: str = "MONTH",
@@ -89,14 +90,20 @@ def fuel_by_carrier_name(p12a: DataFrame, order_by: str = "MONTH",
     """
     key_set = set(keys) | set(firsts)
     sums = [c for c in numeric_columns(p12a) if c not in key_set]
-    df = p12a.where(all_not_null(keys))
-    aggs = [first_non_null(c, order_by).alias(c) for c in firsts]
-    aggs += [F.coalesce(F.sum(c), F.lit(0).cast(p12a.schema[c].dataType)).alias(c) for c in sums]
-    return df.groupBy(*keys).agg(*aggs)
+    df = p12a.where(all_present(keys))
+    aggs = [f"{first_non_null(c, order_by)} AS {ident(c)}" for c in firsts]
+    aggs += [_zero_sum(p12a, c) for c in sums]
+    return df.groupBy(*cols(keys)).agg(*exprs(aggs))
 
 
 def group_sum_numeric(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows with a NULL key, then sum every other numeric column per key (all-NULL gives 0)."""
     sums = [c for c in numeric_columns(df) if c not in set(keys)]
-    out = df.where(all_not_null(keys)).groupBy(*keys)
-    return out.agg(*[F.coalesce(F.sum(c), F.lit(0).cast(df.schema[c].dataType)).alias(c) for c in sums])
+    out = df.where(all_present(keys)).groupBy(*cols(keys))
+    return out.agg(*exprs(_zero_sum(df, c) for c in sums))
+
+
+def _zero_sum(df: DataFrame, c: str) -> str:
+    """Aggregate text: sum of the non-NULL values, 0 when all are NULL, in the column's type."""
+    q = ident(c)
+    return f"coalesce(sum({q}), CAST(0 AS {df.schema[c].dataType.simpleString()})) AS {q}"

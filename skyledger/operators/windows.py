@@ -142,7 +142,8 @@ def size_tercile(panel: DataFrame, value: str = "avg_revenue", entity: str = "UN
     offsets = offsets.select(F.col(entity).alias("__entity"), "__off", "__total")
     rows = panel.join(offsets, F.col(entity).eqNullSafe(F.col("__entity")), "left").drop("__entity")
     if per == "row":
-        w = Window.partitionBy(entity).orderBy(*[F.col(c).asc_nulls_first() for c in within])
+        # Ascending order puts NULLs first by default.
+        w = Window.partitionBy(entity).orderBy(*[F.expr("`" + c.replace("`", "``") + "`") for c in within])
         pos = F.col("__off") + F.row_number().over(w) - 1
     else:
         pos = F.col("__off")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import SCHEDULES, STORED_COLUMNS, TEXT_COLUMNS
 from skyledger.functions import codes
-from skyledger.functions.scalar import decode_keep, decode_strict
+from skyledger.functions.sqltext import case_label, ident
 from skyledger.operators.joins import decode_by_dimension
 from skyledger.operators.projections import filter_carrier_names, quarter_end_snapshot
 from skyledger.operators.quality import drop_sparse_columns, remove_outliers
@@ -74,14 +74,10 @@ CLEANED = ("b1", "p1_2", "p6", "p7", "p12a", "p1a", "p10", "t1", "t2")
 def decode_columns(df: DataFrame, decodes) -> DataFrame:
     """Replace code columns by labels in place; columns a table lacks are skipped."""
     by_col = {c: (m, strict) for c, m, strict in decodes if c in df.columns}
-    out = []
-    for c in df.columns:
-        if c in by_col:
-            mapping, strict = by_col[c]
-            out.append((decode_strict(c, mapping) if strict else decode_keep(c, mapping)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    if not by_col:
+        return df
+    out = [f"{case_label(c, *by_col[c])} AS {ident(c)}" if c in by_col else ident(c) for c in df.columns]
+    return df.selectExpr(*out)
 
 
 def clean_schedule(df: DataFrame, name: str, names: DataFrame, aircraft_types: DataFrame | None = None,

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.catalog import K3, LISTED_CARRIERS, ROLES
-from skyledger.functions.scalar import carrier_type, quarter_of_month, ratio, sum_or_null
+from skyledger.functions.scalar import carrier_type, quarter_of_month, ratio
+from skyledger.functions.sqltext import ident, literal
 from skyledger.operators.projections import dedup_keyed
 from skyledger.operators.rollups import sum_by
 from skyledger.operators.windows import period_change
@@ -59,14 +60,23 @@ def quarterly_employees(p1a: DataFrame, measure: str = "EMPTOTAL") -> DataFrame:
 
 
 def long_items(df: DataFrame, keys: Sequence[str], items: Sequence[tuple], value_name: str = "amount") -> DataFrame:
-    """Unpivot: one row per key and item.  ``items`` holds (labels dict, amount column, total column or None)."""
-    structs = []
-    for labels, amount, total in items:
-        fields = [F.lit(v).alias(k) for k, v in labels.items()]
-        fields.append(amount.alias(value_name))
-        fields.append((total if total is not None else F.lit(None).cast("double")).alias("__total"))
-        structs.append(F.struct(*fields))
-    return df.select(*keys, F.inline(F.array(*structs)))
+    """Unpivot with ``stack``: one row per key and item.
+
+    ``items`` holds (labels dict, amount expression text, total expression
+    text or None); every item has the same label names.
+    """
+    labels = list(items[0][0])
+    values = []
+    for item_labels, amount, total in items:
+        values += [literal(item_labels[k]) for k in labels]
+        values += [f"CAST({amount} AS DOUBLE)", f"CAST({total or 'NULL'} AS DOUBLE)"]
+    names = ", ".join(labels + [value_name, "__total"])
+    return df.selectExpr(*[ident(k) for k in keys], f"stack({len(items)}, {', '.join(values)}) AS ({names})")
+
+
+def _sum_text(names) -> str:
+    """Plain sum of columns as text: NULL when any term is NULL."""
+    return "(" + " + ".join(ident(n) for n in names) + ")"
 
 
 def _sched(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -135,9 +145,8 @@ def revenue_expense_breakdown(p1_2: DataFrame) -> DataFrame:
     items = []
     for side, parts, total in (("revenue", REVENUE_ITEMS, "OP_REVENUES"), ("expense", EXPENSE_ITEMS, "OP_EXPENSES")):
         for p in parts:
-            items.append(({"side": side, "item": p}, F.col(p), F.col(total)))
-        other = F.col(total) - sum_or_null([F.col(p) for p in parts])
-        items.append(({"side": side, "item": "OTHER"}, other, F.col(total)))
+            items.append(({"side": side, "item": p}, ident(p), ident(total)))
+        items.append(({"side": side, "item": "OTHER"}, f"{ident(total)} - {_sum_text(parts)}", ident(total)))
     long = long_items(sums, K3, items)
     return long.select(*K3, "side", "item", "amount", ratio("amount", "__total").alias("share"))
 
@@ -219,7 +228,7 @@ def headcount_trend(p1a: DataFrame) -> DataFrame:
     """Full-time, part-time and total headcount per quarter in long form (rounded monthly means)."""
     monthly = monthly_headcount(p1a, HEADCOUNTS)
     q = monthly.groupBy(*K3).agg(*[F.round(F.avg(m), 0).alias(m) for m in HEADCOUNTS])
-    items = [({"measure": m}, F.col(m), None) for m in HEADCOUNTS]
+    items = [({"measure": m}, ident(m), None) for m in HEADCOUNTS]
     return long_items(q, K3, items, "headcount").select(*K3, "measure", "headcount")
 
 
@@ -255,12 +264,9 @@ def role_distribution(p10: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame
     """Share of a carrier-year's staff in each labor category (shares of the non-NULL roles sum to 1)."""
     keys = ("UNIQUE_CARRIER", "YEAR")
     sums = quarter_sums(p10, roles, keys)
-    present = [F.col(r).isNotNull() for r in roles]
-    any_present = present[0]
-    for p in present[1:]:
-        any_present = any_present | p
-    total = F.when(any_present, sum(F.coalesce(F.col(r), F.lit(0.0)) for r in roles))
-    items = [({"role": r}, F.col(r), total) for r in roles]
+    any_present = " OR ".join(f"{ident(r)} IS NOT NULL" for r in roles)
+    total = f"CASE WHEN {any_present} THEN {' + '.join(f'coalesce({ident(r)}, 0)' for r in roles)} END"
+    items = [({"role": r}, ident(r), total) for r in roles]
     long = long_items(sums, keys, items, "employees")
     return long.select(*keys, "role", "employees", ratio("employees", "__total").alias("share"))
 
@@ -276,9 +282,9 @@ COMPENSATION_PARTS = ("SALARIES_FLIGHT", "SALARIES_MAINT", "SALARIES_TRAFFIC", "
 def compensation_breakdown(p6: DataFrame) -> DataFrame:
     """Salary and benefit components as shares of total compensation, with an OTHER remainder."""
     sums = quarter_sums(p6, list(COMPENSATION_PARTS) + ["SALARIES_BENEFITS"])
-    total = F.col("SALARIES_BENEFITS")
-    items = [({"component": c}, F.col(c), total) for c in COMPENSATION_PARTS]
-    items.append(({"component": "OTHER"}, total - sum_or_null([F.col(c) for c in COMPENSATION_PARTS]), total))
+    total = ident("SALARIES_BENEFITS")
+    items = [({"component": c}, ident(c), total) for c in COMPENSATION_PARTS]
+    items.append(({"component": "OTHER"}, f"{total} - {_sum_text(COMPENSATION_PARTS)}", total))
     long = long_items(sums, K3, items)
     return long.select(*K3, "component", "amount", ratio("amount", "__total").alias("share"))
 
@@ -367,7 +373,7 @@ EXPENSE_TYPES = ("AIR_OP_EXPENSE", "PAX_SVC_EXPENSE", "AIR_SVC_EXPENSE", "ADMIN_
 def expense_by_type(p7: DataFrame) -> DataFrame:
     """Functional expense items as shares of total operating expense."""
     sums = quarter_sums(p7, list(EXPENSE_TYPES) + ["TOTAL_OP_EXPENSE"])
-    items = [({"item": c}, F.col(c), F.col("TOTAL_OP_EXPENSE")) for c in EXPENSE_TYPES]
+    items = [({"item": c}, ident(c), ident("TOTAL_OP_EXPENSE")) for c in EXPENSE_TYPES]
     long = long_items(sums, K3, items)
     return long.select(*K3, "item", "amount", ratio("amount", "__total").alias("share"))
 
@@ -385,7 +391,7 @@ def service_expense_breakdown(p7: DataFrame) -> DataFrame:
     """Passenger service, aircraft service and advertising expense items, labelled by group."""
     cols = [c for _, group in SERVICE_EXPENSE_GROUPS for c in group]
     sums = quarter_sums(p7, cols)
-    items = [({"expense_group": g, "item": c}, F.col(c), None) for g, group in SERVICE_EXPENSE_GROUPS for c in group]
+    items = [({"expense_group": g, "item": c}, ident(c), None) for g, group in SERVICE_EXPENSE_GROUPS for c in group]
     return long_items(sums, K3, items).select(*K3, "expense_group", "item", "amount")
 
 
@@ -396,8 +402,7 @@ def service_expense_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
 def total_vs_other_expense(p7: DataFrame) -> DataFrame:
     """Total operating expense, the part covered by the named items, and the rest."""
     sums = quarter_sums(p7, list(EXPENSE_TYPES) + ["TOTAL_OP_EXPENSE"])
-    covered = sum_or_null([F.col(c) for c in EXPENSE_TYPES])
-    out = sums.select(*K3, "TOTAL_OP_EXPENSE", covered.alias("covered"))
+    out = sums.selectExpr(*[ident(k) for k in K3], "TOTAL_OP_EXPENSE", f"{_sum_text(EXPENSE_TYPES)} AS covered")
     return out.withColumn("other_expense", F.col("TOTAL_OP_EXPENSE") - F.col("covered"))
 
 

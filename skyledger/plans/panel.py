@@ -103,8 +103,8 @@ def metric_price_correlation(panel: DataFrame, metrics: Sequence[str] = CORRELAT
 
     NULL when fewer than two pairs exist or either side is constant over them.
     """
-    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("x")) for m in metrics])
-    long = panel.select("UNIQUE_CARRIER", F.col(price).alias("__y"), F.inline(pairs))
+    pairs = ", ".join(f"'{m}', CAST(`{m}` AS DOUBLE)" for m in metrics)
+    long = panel.selectExpr("UNIQUE_CARRIER", f"`{price}` AS __y", f"stack({len(metrics)}, {pairs}) AS (metric, x)")
     both = F.col("x").isNotNull() & F.col("__y").isNotNull()
     x, y = F.when(both, F.col("x")), F.when(both, F.col("__y"))
     agg = long.groupBy("UNIQUE_CARRIER", "metric").agg(

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from skyledger.functions.sqltext import ident
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -20,13 +21,15 @@ def table_path(root: str, name: str) -> str:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Floating-point NaN becomes NULL, so that missing values follow one rule."""
-    cols = []
+    texts, floating = [], False
     for field in df.schema.fields:
+        q = ident(field.name)
         if isinstance(field.dataType, (DoubleType, FloatType)):
-            cols.append(F.nanvl(F.col(field.name), F.lit(None).cast(field.dataType)).alias(field.name))
+            floating = True
+            texts.append(f"nanvl({q}, CAST(NULL AS {field.dataType.simpleString()})) AS {q}")
         else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
+            texts.append(q)
+    return df.selectExpr(*texts) if floating else df
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
