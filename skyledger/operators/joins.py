@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.catalog import K3
+from skyledger.functions.sqltext import ident
 
 
 def merge_panel(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str] = K3) -> DataFrame:
@@ -42,7 +43,16 @@ def decode_by_dimension(df: DataFrame, column: str, dim: DataFrame, code: str =
     The column keeps its position.  A left join on a dimension with unique
     codes, so no fact row is lost or repeated.
     """
-    d = dim.select(F.col(code).alias("__code"), F.col(label).alias("__label"))
-    joined = df.join(d, F.col(column) == F.col("__code"), "left")
-    cols = [F.col("__label").alias(column) if c == column else F.col(c) for c in df.columns]
-    return joined.select(*cols)
+    d = dim.selectExpr(f"{ident(code)} AS __code", f"{ident(label)} AS __label")
+    joined = df.join(d, F.expr(f"{ident(column)} = __code"), "left")
+    return joined.selectExpr(*[f"__label AS {ident(c)}" if c == column else ident(c) for c in df.columns])
+
+
+def decode_aircraft_type(df: DataFrame, aircraft_types: DataFrame, column: str = "AIRCRAFT_TYPE") -> DataFrame:
+    """Aircraft type code to model name from the ``aircraft_types`` dimension (``code``, ``label``); unknown codes become NULL.
+
+    One aircraft type can hold a large share of the rows; the dimension has a
+    fixed size (one row per type), so Spark broadcasts it and no fact row is
+    shuffled by type.
+    """
+    return decode_by_dimension(df, column, aircraft_types, "code", "label")

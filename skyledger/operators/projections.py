@@ -18,14 +18,16 @@ def filter_carrier_codes(df: DataFrame, codes: Iterable[str] = LISTED_CARRIERS,
     return df.where(in_list(column, codes))
 
 
-def filter_carrier_names(df: DataFrame, names: DataFrame, column: str = "UNIQUE_CARRIER_NAME",
+def filter_carrier_names(df: DataFrame, names, column: str = "UNIQUE_CARRIER_NAME",
                          names_column: str = "UNIQUE_CARRIER_NAME") -> DataFrame:
-    """Keep rows whose name equals one of the names in a (small) names table.
+    """Keep rows whose name equals one of the listed names (a list, or a names table).
 
     A left-semi join: case and spaces matter and NULL never matches.  The
     names table is a dimension of listed carriers; Spark broadcasts it when its
     measured size is under the broadcast threshold and shuffles otherwise.
     """
+    if not isinstance(names, DataFrame):
+        return df.where(in_list(column, list(names)))
     listed = names.selectExpr(f"{ident(names_column)} AS __name").where("__name IS NOT NULL").distinct()
     return df.join(listed, F.expr(f"{ident(column)} = __name"), "left_semi")
 

@@ -107,3 +107,25 @@ def _zero_sum(df: DataFrame, c: str) -> str:
     """Aggregate text: sum of the non-NULL values, 0 when all are NULL, in the column's type."""
     q = ident(c)
     return f"coalesce(sum({q}), CAST(0 AS {df.schema[c].dataType.simpleString()})) AS {q}"
+
+
+# Group keys of the rolled-up traffic schedules.
+SERVICE_CLASS_KEYS = ("YEAR", "QUARTER", "REGION", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "CARRIER_GROUP_NEW",
+                      "SERVICE_CLASS")
+AIRCRAFT_KEYS = ("YEAR", "QUARTER", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_REGION",
+                 "UNIQUE_CARRIER_ENTITY", "CARRIER", "CARRIER_NAME", "CARRIER_GROUP", "CARRIER_GROUP_NEW",
+                 "AIRCRAFT_GROUP", "AIRCRAFT_TYPE", "SERVICE_CLASS", "AIRCRAFT_CONFIG")
+
+
+def traffic_by_service_class(t1: DataFrame) -> DataFrame:
+    """Monthly traffic without MONTH, summed by year, filed quarter, region, name, both carrier groups and class.
+
+    Rows with a NULL key are dropped and all-NULL sums are 0; the carrier id is summed like a measure.
+    """
+    df = t1.drop("MONTH") if "MONTH" in t1.columns else t1
+    return group_sum_numeric(df, SERVICE_CLASS_KEYS)
+
+
+def traffic_by_aircraft(t2: DataFrame) -> DataFrame:
+    """Traffic by aircraft type summed by its fourteen descriptive keys (NULL keys dropped, all-NULL sums 0)."""
+    return group_sum_numeric(t2, AIRCRAFT_KEYS)

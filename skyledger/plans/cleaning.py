@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from skyledger.catalog import SCHEDULES, STORED_COLUMNS, TEXT_COLUMNS
 from skyledger.functions import codes
 from skyledger.functions.sqltext import case_label, ident
-from skyledger.operators.joins import decode_by_dimension
+from skyledger.operators.joins import decode_aircraft_type
 from skyledger.operators.projections import filter_carrier_names, quarter_end_snapshot
 from skyledger.operators.quality import drop_sparse_columns, remove_outliers
-from skyledger.operators.rollups import fuel_by_carrier_name, group_sum_numeric
+from skyledger.operators.rollups import (AIRCRAFT_KEYS, SERVICE_CLASS_KEYS, fuel_by_carrier_name,
+                                         traffic_by_aircraft, traffic_by_service_class)
 from skyledger.session import fresh_dir
 from skyledger.sources.sinks import export_tables
 from skyledger.sources.tables import load_table
@@ -63,10 +64,8 @@ DECODES = {
 }
 
 # Group keys of the rolled-up traffic schedules.
-T1_KEYS = ("YEAR", "QUARTER", "REGION", "UNIQUE_CARRIER_NAME", "CARRIER_GROUP", "CARRIER_GROUP_NEW", "SERVICE_CLASS")
-T2_KEYS = ("YEAR", "QUARTER", "UNIQUE_CARRIER", "UNIQUE_CARRIER_NAME", "CARRIER_REGION", "UNIQUE_CARRIER_ENTITY",
-           "CARRIER", "CARRIER_NAME", "CARRIER_GROUP", "CARRIER_GROUP_NEW", "AIRCRAFT_GROUP", "AIRCRAFT_TYPE",
-           "SERVICE_CLASS", "AIRCRAFT_CONFIG")
+T1_KEYS = SERVICE_CLASS_KEYS
+T2_KEYS = AIRCRAFT_KEYS
 
 CLEANED = ("b1", "p1_2", "p6", "p7", "p12a", "p1a", "p10", "t1", "t2")
 
@@ -103,12 +102,11 @@ def clean_schedule(df: DataFrame, name: str, names: DataFrame, aircraft_types: D
     if name == "p12a":
         return fuel_by_carrier_name(df)
     if name == "t1":
-        return group_sum_numeric(df.drop("MONTH"), T1_KEYS)
+        return traffic_by_service_class(df)
     if name == "t2":
         if aircraft_types is None:
             raise ValueError("cleaning t2 needs the aircraft_types dimension")
-        df = decode_by_dimension(df, "AIRCRAFT_TYPE", aircraft_types)
-        return group_sum_numeric(df, T2_KEYS)
+        return traffic_by_aircraft(decode_aircraft_type(df, aircraft_types))
     return df
 
 
@@ -123,7 +121,7 @@ def cleaned_frame(spark: SparkSession, root: str, name: str, sparse_threshold: f
 def publish_cleaned(spark: SparkSession, root: str, name: str, out: str | None = None) -> DataFrame:
     """Clean one schedule, write it as Parquet and return the published rows."""
     target = out or fresh_dir(spark, f"clean_{name}")
-    cleaned_frame(spark, root, name).write.mode("overwrite").parquet(target)
+    cleaned_frame(spark, root, name).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -27,6 +27,7 @@ from skyledger.functions.scalar import carrier_type, quarter_of_month, ratio
 from skyledger.functions.sqltext import ident, literal
 from skyledger.operators.projections import dedup_keyed
 from skyledger.operators.rollups import sum_by
+from skyledger.operators.sets import slice_by
 from skyledger.operators.windows import period_change
 from skyledger.sources.tables import load_table
 
@@ -162,14 +163,7 @@ def slice_income(p1_2: DataFrame, carriers: Iterable[str] | None = None, years:
     The filters run before the rollup (which removes REGION) and reach the
     Parquet scan as pushed predicates.
     """
-    df = p1_2
-    if carriers is not None:
-        df = df.where(F.col("UNIQUE_CARRIER").isin(list(carriers)))
-    if years is not None:
-        df = df.where(F.col("YEAR").between(years[0], years[1]))
-    if regions is not None:
-        df = df.where(F.col("REGION").isin(list(regions)))
-    return quarter_sums(df, ["OP_REVENUES", "OP_EXPENSES"])
+    return quarter_sums(slice_by(p1_2, carriers, years, regions), ["OP_REVENUES", "OP_EXPENSES"])
 
 
 def slice_income_job(spark: SparkSession, root: str) -> DataFrame:

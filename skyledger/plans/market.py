@@ -49,14 +49,14 @@ def stock_quarterly(daily: DataFrame, tickers: DataFrame, as_of: dt.date | None
     return round_numeric(out, scale)
 
 
-def publish_single_csv(df: DataFrame, path: str, order: Iterable[str]) -> None:
+def publish_single_csv(df: DataFrame, path: str, order: Iterable[str], mode: str = "errorifexists") -> None:
     """Write one headered CSV file sorted by ``order``.
 
     Only for outputs with a size bound (the stock metrics have one row per
     listed ticker and quarter), since one task writes the file.
     """
     (df.repartition(1).sortWithinPartitions(*order)
-       .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path))
+       .write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def stock_quarterly_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -62,14 +62,38 @@ def bind_types(raw: DataFrame, types: Mapping[str, str] | None = None, na_tokens
     return raw.select(*cols)
 
 
+def infer_types(raw: DataFrame, names, na_tokens=NA_TOKENS) -> dict[str, str]:
+    """Types for text columns from one aggregate pass: bigint if every value is a whole number, else
+    double if every value is a number, else string.  Only one row of counts reaches the driver."""
+    names = list(names)
+    if not names:
+        return {}
+    checks = []
+    for i, c in enumerate(names):
+        v = f"CASE WHEN `{c}` IN ({', '.join(repr(t) for t in na_tokens)}) THEN NULL ELSE `{c}` END"
+        whole = f"try_cast({v} AS DOUBLE) = floor(try_cast({v} AS DOUBLE))"
+        checks += [f"count_if({v} IS NOT NULL AND NOT coalesce({whole}, false)) AS __nw{i}",
+                   f"count_if({v} IS NOT NULL AND try_cast({v} AS DOUBLE) IS NULL) AS __nd{i}"]
+    row = raw.selectExpr(*checks).first()
+    out = {}
+    for i, c in enumerate(names):
+        out[c] = "bigint" if row[f"__nw{i}"] == 0 else "double" if row[f"__nd{i}"] == 0 else "string"
+    return out
+
+
 def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str] | None = None,
-                   na_tokens=NA_TOKENS) -> DataFrame:
+                   na_tokens=NA_TOKENS, infer: bool = False) -> DataFrame:
     """A headered CSV bound by header name and typed; missing-value tokens read as NULL.
 
-    Give each file its own call when headers may differ between files: the
-    header of one file names the fields of that file only.
+    Undeclared columns are carried as text, or typed by ``infer_types`` when
+    ``infer`` is set.  Give each file its own call when headers may differ
+    between files: the header of one file names the fields of that file only.
     """
-    return bind_types(read_csv_raw(spark, path), types, na_tokens, source=path)
+    raw = read_csv_raw(spark, path)
+    declared = dict(types or {})
+    if infer:
+        declared.update(infer_types(raw, [c for c in raw.columns if c not in declared], na_tokens))
+    return bind_types(raw, declared, na_tokens, source=path)
 
 
 def schema_types(df: DataFrame) -> dict[str, str]:

@@ -20,11 +20,12 @@ CSV_WRITE_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeading
                      "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> int:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> int:
     """Headered CSV with double-quote quoting and escaping, no index column; returns the rows written.
 
     ``single_file`` moves all rows to one task and is meant for outputs of a
-    known small size.
+    known small size.  An existing target is an error unless ``mode`` says
+    otherwise, so nothing a caller points at is replaced by accident.
     """
     obs = Observation()
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -34,7 +35,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     return int(obs.get["rows"])
 
 
-def write_csv_unquoted(df: DataFrame, path: str, delimiter: str = ",", mode: str = "overwrite") -> int:
+def write_csv_unquoted(df: DataFrame, path: str, delimiter: str = ",", mode: str = "errorifexists") -> int:
     """Headered CSV with quoting disabled.
 
     A value that holds the delimiter, a quote or a line break cannot be

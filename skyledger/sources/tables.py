@@ -45,3 +45,19 @@ def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
         df.createOrReplaceTempView(name)
         out[name] = df
     return out
+
+
+def load_schedules(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Schedules by logical name (``b1``, ``p1_2``, ...) or stored name, each also a temporary view.
+
+    Names resolve exactly, never by prefix: ``p1`` does not find ``sched_p12a``.
+    """
+    from skyledger.catalog import SCHEDULES
+
+    out = {}
+    for name in names:
+        stored = SCHEDULES.get(name, name)
+        df = load_table(spark, root, stored)
+        df.createOrReplaceTempView(stored)
+        out[name] = df
+    return out

@@ -4,8 +4,10 @@ Bars stream in from a folder of files in any order; late bars for earlier
 dates are allowed.  Each micro-batch appends its listed-ticker bars to a bar
 store partitioned by batch id (a replay overwrites its own partition, so it
 is idempotent), then recomputes the quarterly metrics over the stored bars,
-dropping repeated deliveries of the same ticker and date, and overwrites the
-published result.  A late bar therefore changes its quarter, the rolling
+dropping repeated deliveries of the same ticker and date, and publishes the
+complete result as a new version ``batch_id=<n>`` below the result folder
+(a replayed batch rewrites only its own version); ``current_result`` reads
+the newest version.  A late bar therefore changes its quarter, the rolling
 values that include it and the following quarters' returns.  The store holds
 only listed tickers and their price history, so each recomputation is
 bounded by the tickers dimension times the history span, whatever the
@@ -30,7 +32,9 @@ def stock_quarterly_stream(spark: SparkSession, src: str, store: str, result: st
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(store))
         bars = spark.read.parquet(store).drop("batch_id").dropDuplicates(["Ticker", "Date"])
-        stock_quarterly(bars, tickers, PRICE_HISTORY_END).write.mode("overwrite").parquet(result)
+        current = stock_quarterly(bars, tickers, PRICE_HISTORY_END).withColumn("batch_id", F.lit(batch_id))
+        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(result))
 
     bars = (spark.readStream.schema(bar_schema).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)
             .load(src))
@@ -38,3 +42,10 @@ def stock_quarterly_stream(spark: SparkSession, src: str, store: str, result: st
     query = (listed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def current_result(spark: SparkSession, result: str) -> DataFrame:
+    """The newest published version of the streamed stock metrics."""
+    versions = spark.read.parquet(result)
+    newest = versions.agg(F.max("batch_id").alias("v")).first()["v"]
+    return versions.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")

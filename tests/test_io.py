@@ -1,6 +1,6 @@
 """Readers, writers, input checks and streaming jobs, round-tripped through fresh folders."""
 
-import io
+import datetime as dt
 import os
 import shutil
 import zipfile
@@ -16,7 +16,7 @@ from skyledger.sources.sinks import export_tables, write_csv, write_csv_unquoted
 from skyledger.sources.tables import load_table
 from skyledger.sources.zipped import read_zipped_csv
 from skyledger.streaming.arrivals import clean_on_arrival
-from skyledger.streaming.stock_stream import stock_quarterly_stream
+from skyledger.streaming.stock_stream import current_result, stock_quarterly_stream
 from tests.oracle import data_dir
 
 
@@ -120,6 +120,16 @@ def test_stock_stream_with_late_bars_equals_batch(spark, scratch):
     stock_quarterly_stream(spark, *args)
     bars.where(part == 1).write.parquet(os.path.join(landing, "chunk_1"))
     stock_quarterly_stream(spark, *args)
-    streamed = spark.read.parquet(os.path.join(scratch, "result"))
-    batch = stock_quarterly(bars.select(*BAR_COLUMNS), tickers, __import__("datetime").date(2025, 1, 1))
+    streamed = current_result(spark, os.path.join(scratch, "result"))
+    batch = stock_quarterly(bars.select(*BAR_COLUMNS), tickers, dt.date(2025, 1, 1))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_csv_type_inference_for_undeclared_columns(spark, scratch):
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w") as fh:
+        fh.write("id,amount,label,whole\n1,2.5,x,3.0\n2,NA,y,\n3,4,z,5\n")
+    out = read_csv_typed(spark, path, {"id": "int"}, infer=True)
+    types = dict(out.dtypes)
+    assert types == {"id": "int", "amount": "double", "label": "string", "whole": "bigint"}
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2.5, "x", 3), (2, None, "y", None), (3, 4.0, "z", 5)]

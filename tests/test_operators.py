@@ -256,3 +256,15 @@ def test_surplus_copies_of_a_hot_row_are_split_into_chunks(spark):
     out = quality.duplicate_rows(df, chunk_rows=300)
     counts = {r["c"]: r["count"] for r in out.groupBy("c").count().collect()}
     assert counts == {"AA": 2499, "DL": 1}
+
+
+def test_sets_and_slices(spark):
+    from skyledger.operators.sets import slice_by, sort_by_period, union_all
+
+    a = spark.createDataFrame([("AA", 2016, 1, "D"), ("AA", 2014, 1, "D"), ("DL", 2016, 2, "d")],
+                              "UNIQUE_CARRIER string, YEAR int, QUARTER int, REGION string")
+    b = spark.createDataFrame([("WN", 2016, 1)], "UNIQUE_CARRIER string, YEAR int, QUARTER int")
+    assert [tuple(r)[:2] for r in sort_by_period(union_all([a, b])).collect()] == [
+        ("AA", 2014), ("AA", 2016), ("DL", 2016), ("WN", 2016)]
+    sliced = slice_by(a, ["AA", "DL"], (2015, 2019), ["D"])
+    assert [tuple(r) for r in sliced.collect()] == [("AA", 2016, 1, "D")]
