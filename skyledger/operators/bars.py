@@ -22,6 +22,30 @@ def _ticker_window(ticker: str = "Ticker", date: str = "Date"):
     return Window.partitionBy(ticker).orderBy(date)
 
 
+def _return_expr(close: str = "Close"):
+    """Close over the previous bar's close, minus one, both carried forward over missing closes.
+
+    The previous bar's carried close is the latest non-NULL close strictly
+    before this bar, so both come from one window with two frames.
+    """
+    w = _ticker_window()
+    current = F.last(F.col(close), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    previous = F.last(F.col(close), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return ratio(current, previous) - 1
+
+
+def _volume_mean_expr(n: int, volume: str = "Volume"):
+    w = _ticker_window().rowsBetween(-(n - 1), 0)
+    v = F.col(volume)
+    return F.when(F.count(v).over(w) == n, F.avg(v).over(w))
+
+
+def _volatility_expr(n: int, returns: str = "DailyReturn"):
+    w = _ticker_window().rowsBetween(-(n - 1), 0)
+    r = F.col(returns)
+    return F.when(F.count(r).over(w) == n, F.stddev_samp(r).over(w))
+
+
 def daily_return(daily: DataFrame, close: str = "Close", out: str = "DailyReturn") -> DataFrame:
     """Close over the previous bar's close, minus one.
 
@@ -30,32 +54,25 @@ def daily_return(daily: DataFrame, close: str = "Close", out: str = "DailyReturn
     NULL on the first bar, when either close is missing, or when the previous
     close is 0.
     """
-    w = _ticker_window()
-    filled = F.last(F.col(close), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    df = daily.withColumn("__filled", filled)
-    df = df.withColumn(out, ratio("__filled", F.lag("__filled").over(w)) - 1)
-    return df.drop("__filled")
+    return daily.select("*", _return_expr(close).alias(out))
 
 
 def volume_moving_average(daily: DataFrame, n: int = 5, volume: str = "Volume",
                           out: str | None = None) -> DataFrame:
     """Mean volume of this and the previous n - 1 bars; NULL unless all n exist and are non-NULL."""
-    w = _ticker_window().rowsBetween(-(n - 1), 0)
-    v = F.col(volume)
-    return daily.withColumn(out or f"Volume_MA_{n}", F.when(F.count(v).over(w) == n, F.avg(v).over(w)))
+    return daily.select("*", _volume_mean_expr(n, volume).alias(out or f"Volume_MA_{n}"))
 
 
 def rolling_volatility(daily: DataFrame, n: int = 20, returns: str = "DailyReturn",
                        out: str = "Volatility") -> DataFrame:
     """Sample standard deviation of the last n returns, not annualised; NULL unless all n are non-NULL."""
-    w = _ticker_window().rowsBetween(-(n - 1), 0)
-    r = F.col(returns)
-    return daily.withColumn(out, F.when(F.count(r).over(w) == n, F.stddev_samp(r).over(w)))
+    return daily.select("*", _volatility_expr(n, returns).alias(out))
 
 
 def daily_indicators(daily: DataFrame) -> DataFrame:
-    """Add DailyReturn, Volume_MA_5 and Volatility to every bar."""
-    return rolling_volatility(volume_moving_average(daily_return(daily)))
+    """Add DailyReturn, Volume_MA_5 and Volatility to every bar (two projections over one window spec)."""
+    first = daily.select("*", _return_expr().alias("DailyReturn"), _volume_mean_expr(5).alias("Volume_MA_5"))
+    return first.select("*", _volatility_expr(20).alias("Volatility"))
 
 
 QUARTERLY_COLUMNS = ["Average_Price", "End_Price", "Start_Price", "High_Price", "Low_Price",
@@ -86,17 +103,17 @@ def quarterly_bars(indicators: DataFrame) -> DataFrame:
     w = Window.partitionBy("Ticker").orderBy("__q")
     # Each quarter row also emits the empty quarters up to the next quarter with bars.
     agg = agg.withColumn("__last", F.coalesce(F.lead("__q").over(w) - 1, F.col("__q")))
-    spread = agg.withColumn("__qq", F.explode(F.sequence(F.col("__q"), F.col("__last"))))
     metrics = ["Average_Price", "End_Price", "Start_Price", "High_Price", "Low_Price", "Volume", "Volatility"]
+    spread = agg.select("Ticker", "__q", *metrics, F.explode(F.sequence(F.col("__q"), F.col("__last"))).alias("__qq"))
     same = F.col("__qq") == F.col("__q")
-    filled = spread.select("Ticker", F.col("__qq").alias("__q"),
-                           *[F.when(same, F.col(m)).alias(m) for m in metrics])
-    w2 = Window.partitionBy("Ticker").orderBy("__q")
-    end = F.last("End_Price", ignorenulls=True).over(w2.rowsBetween(Window.unboundedPreceding, 0))
-    out = filled.withColumn("__e", end)
-    out = out.withColumn("Return", ratio("__e", F.lag("__e").over(w2)) - 1)
-    out = out.withColumn("YEAR", (F.floor(F.col("__q") / 4)).cast("int"))
-    out = out.withColumn("QUARTER", (F.col("__q") - F.col("YEAR") * 4 + 1).cast("int"))
+    w2 = Window.partitionBy("Ticker").orderBy("__qq")
+    end = F.when(same, F.col("End_Price"))
+    current = F.last(end, ignorenulls=True).over(w2.rowsBetween(Window.unboundedPreceding, 0))
+    previous = F.last(end, ignorenulls=True).over(w2.rowsBetween(Window.unboundedPreceding, -1))
+    year = F.floor(F.col("__qq") / 4).cast("int")
+    out = spread.select(*[F.when(same, F.col(m)).alias(m) for m in metrics],
+                        (ratio(current, previous) - 1).alias("Return"), year.alias("YEAR"),
+                        (F.col("__qq") - year * 4 + 1).cast("int").alias("QUARTER"), "Ticker")
     return out.select(*QUARTERLY_COLUMNS)
 
 

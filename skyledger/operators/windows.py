@@ -75,10 +75,10 @@ def exclusive_prefix_sum(df: DataFrame, order: Sequence[Column], weight: Column
         # The caller guarantees a small table (for example one row per listed
         # carrier): a single ordered window is cheaper than the range exchange.
         before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        out_df = df.withColumn(out, F.coalesce(F.sum(w_col).over(before), F.lit(0)))
+        added = {out: F.coalesce(F.sum(w_col).over(before), F.lit(0))}
         if total_out:
-            out_df = out_df.withColumn(total_out, F.sum(w_col).over(Window.partitionBy(F.lit(1))))
-        return out_df
+            added[total_out] = F.sum(w_col).over(Window.partitionBy(F.lit(1)))
+        return df.withColumns(added)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.withColumn("__w", w_col)
@@ -140,12 +140,12 @@ def size_tercile(panel: DataFrame, value: str = "avg_revenue", entity: str = "UN
     weight = "__n" if per == "row" else F.lit(1).cast("long")
     offsets = exclusive_prefix_sum(entities, order, weight, "__off", bounded=bounded_entities, total_out="__total")
     offsets = offsets.select(F.col(entity).alias("__entity"), "__off", "__total")
-    rows = panel.join(offsets, F.col(entity).eqNullSafe(F.col("__entity")), "left").drop("__entity")
+    rows = panel.join(offsets, F.col(entity).eqNullSafe(F.col("__entity")), "left")
     if per == "row":
         # Ascending order puts NULLs first by default.
         w = Window.partitionBy(entity).orderBy(*[F.expr("`" + c.replace("`", "``") + "`") for c in within])
         pos = F.col("__off") + F.row_number().over(w) - 1
     else:
         pos = F.col("__off")
-    rows = rows.withColumn(out, size_label(ntile_bucket(pos, F.col("__total"), 3)))
-    return rows.drop("__off", "__total")
+    keep = [F.expr("`" + c.replace("`", "``") + "`") for c in panel.columns]
+    return rows.select(*keep, size_label(ntile_bucket(pos, F.col("__total"), 3)).alias(out))
