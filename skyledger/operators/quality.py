@@ -1,8 +1,8 @@
 """Profiling and cleaning operators: profiles, duplicates, z-score outliers, sparse columns, imputation.
 
 Statistics are computed with one aggregate pass that returns a single row;
-that row is broadcast back to the data (a one-row broadcast, never a
-pairing of data rows) so that flagging stays inside generated code.
+that row comes back to the driver and the flags are written with the
+statistics as literals, so flagging is a plain filter inside generated code.
 """
 
 from __future__ import annotations
@@ -97,12 +97,24 @@ def zscore_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.selectExpr(*aggs)
 
 
-def _flag(c: str, i: int, threshold: float, nulls: str) -> str:
-    x = f"CAST({ident(c)} AS DOUBLE)"
-    cond = f"__std{i} > 0 AND {x} IS NOT NULL AND abs(({x} - __mean{i}) / __std{i}) > {literal(float(threshold))}"
-    if nulls == "propagate":
-        cond += f" AND __nulls{i} = 0"
-    return f"coalesce({cond}, false)"
+def flag_texts(df: DataFrame, names: Sequence[str], threshold: float = 3.0) -> list[tuple[str, str]]:
+    """Per column, the (propagate, omit) flag predicates as text, with the statistics as literals.
+
+    Runs one aggregate that returns a single row of statistics.  Columns that
+    cannot flag (constant, or holding a NULL under the propagate policy) get
+    ``false``, which Catalyst folds away.
+    """
+    stats = zscore_stats(df, names).first()
+    out = []
+    for i, c in enumerate(names):
+        mean, std, nulls = stats[f"__mean{i}"], stats[f"__std{i}"], stats[f"__nulls{i}"]
+        if std is None or std == 0:
+            omit = "false"
+        else:
+            z = f"(CAST({ident(c)} AS DOUBLE) - {literal(float(mean))}) / {literal(float(std))}"
+            omit = f"coalesce(abs({z}) > {literal(float(threshold))}, false)"
+        out.append((omit if nulls == 0 else "false", omit))
+    return out
 
 
 def flag_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold: float = 3.0,
@@ -112,14 +124,13 @@ def flag_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold:
     ``nulls='propagate'``: a column holding any NULL flags nothing (the rule of
     a z-score with NaN propagation).  ``nulls='omit'``: statistics over the
     non-NULL values and NULL cells never flag.  A constant column flags nothing.
+    The statistics are computed once, as one row, before the flagging pass.
     """
     names = list(names) if names is not None else numeric_columns(df)
-    if not names:
-        return df.selectExpr("*", f"false AS {ident(out)}")
-    stats = zscore_stats(df, names)
-    joined = df.crossJoin(F.broadcast(stats))
-    any_flag = " OR ".join(_flag(c, i, threshold, nulls) for i, c in enumerate(names))
-    return joined.selectExpr(*[ident(c) for c in df.columns], f"({any_flag}) AS {ident(out)}")
+    flags = flag_texts(df, names, threshold) if names else []
+    pick = 0 if nulls == "propagate" else 1
+    any_flag = " OR ".join(f[pick] for f in flags) or "false"
+    return df.selectExpr(*[ident(c) for c in df.columns], f"({any_flag}) AS {ident(out)}")
 
 
 def remove_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold: float = 3.0,
@@ -132,26 +143,16 @@ def remove_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold
 def outlier_counts(df: DataFrame, table_name: str, threshold: float = 3.0) -> DataFrame:
     """Per numeric column, rows flagged under both NULL policies, plus a '*' row for any column.
 
-    The single row of statistics is collected first and the flags are built
-    from literals, so columns that cannot flag (a NULL under the propagate
-    policy, or a constant) fold away before the counting pass.  Two scans of
-    the table, no shuffle.
+    Two scans of the table (statistics, then counts), no shuffle.
     """
     names = numeric_columns(df)
-    stats = zscore_stats(df, names).first()
-    aggs, any_p, any_o = [], [], []
-    for i, c in enumerate(names):
-        mean, std, nulls = stats[f"__mean{i}"], stats[f"__std{i}"], stats[f"__nulls{i}"]
-        if std is None or std == 0:
-            fo = "false"
-        else:
-            z = f"(CAST({ident(c)} AS DOUBLE) - {literal(float(mean))}) / {literal(float(std))}"
-            fo = f"coalesce(abs({z}) > {literal(float(threshold))}, false)"
-        fp = fo if nulls == 0 else "false"
+    flags = flag_texts(df, names, threshold)
+    aggs = []
+    for i, (fp, fo) in enumerate(flags):
         aggs += [f"count_if({fp}) AS __p{i}", f"count_if({fo}) AS __o{i}"]
-        any_p.append(fp)
-        any_o.append(fo)
-    aggs += [f"count_if({' OR '.join(any_p) or 'false'}) AS __pall", f"count_if({' OR '.join(any_o) or 'false'}) AS __oall"]
+    any_p = " OR ".join(f[0] for f in flags) or "false"
+    any_o = " OR ".join(f[1] for f in flags) or "false"
+    aggs += [f"count_if({any_p}) AS __pall", f"count_if({any_o}) AS __oall"]
     one = df.selectExpr(*aggs)
     items = [[("column_name", literal(c)), ("flagged_propagate", f"__p{i}"), ("flagged_omit", f"__o{i}")]
              for i, c in enumerate(names)]

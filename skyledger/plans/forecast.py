@@ -95,7 +95,9 @@ def forecast_from_fundamentals(panel: DataFrame, features: Sequence[str] = FUNDA
     per_q = per_q.withColumn("__q", quarter_index("YEAR", "QUARTER")).checkpoint()
     targets = per_q.where(F.col("__target").isNotNull()).select(
         "UNIQUE_CARRIER", F.col("__q").alias("__tq"), F.col("__target").alias("label"))
-    bounds = targets.agg(F.min("__tq").alias("lo"), F.max("__tq").alias("hi"))
+    # The first and last target quarter, one row, fix the time split for every horizon.
+    bounds = targets.agg(F.min("__tq").alias("lo"), F.max("__tq").alias("hi")).first()
+    cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share) if bounds["lo"] is not None else 0
     feats = []
     for f in features:
         feats += [F.coalesce(F.col(f), F.lit(0.0)).alias(f"__f_{f}"),
@@ -106,9 +108,7 @@ def forecast_from_fundamentals(panel: DataFrame, features: Sequence[str] = FUNDA
     for h in range(1, horizon + 1):
         rows = base.join(targets, (base["UNIQUE_CARRIER"] == targets["UNIQUE_CARRIER"])
                          & (targets["__tq"] == base["__q"] + h)).drop(targets["UNIQUE_CARRIER"])
-        rows = rows.crossJoin(F.broadcast(bounds))
-        cut = F.col("lo") + F.floor((F.col("hi") - F.col("lo")) * train_share)
-        rows = rows.withColumn("split", F.when(F.col("__tq") <= cut, "train").otherwise("test"))
+        rows = rows.withColumn("split", F.when(F.col("__tq") <= F.lit(cut), "train").otherwise("test"))
         model = Pipeline(stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,
