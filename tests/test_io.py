@@ -133,3 +133,24 @@ def test_csv_type_inference_for_undeclared_columns(spark, scratch):
     types = dict(out.dtypes)
     assert types == {"id": "int", "amount": "double", "label": "string", "whole": "bigint"}
     assert sorted(tuple(r) for r in out.collect()) == [(1, 2.5, "x", 3), (2, None, "y", None), (3, 4.0, "z", 5)]
+
+
+def test_clean_on_arrival_reads_csv_snapshots(spark, scratch):
+    from skyledger.sources.sinks import write_csv
+
+    root = data_dir("0.001")
+    landing, out, ckpt = (os.path.join(scratch, d) for d in ("landing", "out", "ckpt"))
+    table = load_table(spark, root, "sched_p1_2")
+    staged = os.path.join(scratch, "staged")
+    write_csv(table.coalesce(1), staged)
+    os.makedirs(landing)
+    part = [f for f in os.listdir(staged) if f.endswith(".csv")][0]
+    shutil.copyfile(os.path.join(staged, part), os.path.join(landing, "T_F41SCHEDULE_P12.csv"))
+    types = {f.name: f.dataType.simpleString() for f in table.schema.fields}
+    tickers = load_table(spark, root, "tickers")
+    assert clean_on_arrival(spark, landing, out, "p1_2", ckpt, tickers, pattern="*.csv", csv_types=types) == 1
+    from skyledger.plans.cleaning import clean_schedule
+    expected = clean_schedule(table, "p1_2", tickers, sparse_threshold=50.0)
+    got = spark.read.parquet(os.path.join(out, "T_F41SCHEDULE_P12"))
+    assert got.columns == expected.columns
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -268,3 +268,28 @@ def test_sets_and_slices(spark):
         ("AA", 2014), ("AA", 2016), ("DL", 2016), ("WN", 2016)]
     sliced = slice_by(a, ["AA", "DL"], (2015, 2019), ["D"])
     assert [tuple(r) for r in sliced.collect()] == [("AA", 2016, 1, "D")]
+
+
+def test_airframe_statuses_merge_after_decoding(spark):
+    from skyledger.plans.cleaning import clean_schedule
+
+    # Made-up airframe inventory rows: the same aircraft filed with lower- and upper-case status codes.
+    names = spark.createDataFrame([("Amerigo Airlines Inc.",)], "UNIQUE_CARRIER_NAME string")
+    df = spark.createDataFrame([("Amerigo Airlines Inc.", "a", "Y", 2020), ("Amerigo Airlines Inc.", "A", "y", 2020)],
+                               "UNIQUE_CARRIER_NAME string, AIRCRAFT_STATUS string, OPERATING_STATUS string, YEAR int")
+    out = [tuple(r) for r in clean_schedule(df, "b43", names).collect()]
+    assert out == [("Amerigo Airlines Inc.", "capital lease", "Yes", 2020)]
+
+
+def test_unknown_service_class_leaves_the_traffic_rollup(spark):
+    from skyledger.operators.rollups import traffic_by_service_class
+    from skyledger.plans.cleaning import DECODES, decode_columns
+
+    cols = ("YEAR int, QUARTER int, MONTH int, REGION string, UNIQUE_CARRIER_NAME string, CARRIER_GROUP int, "
+            "CARRIER_GROUP_NEW int, SERVICE_CLASS string, AIRLINE_ID long, AVL_SEAT_MILES_320 double")
+    df = spark.createDataFrame([(2020, 1, 1, "D", "A", 3, 3, "F", 1, 10.0), (2020, 1, 2, "D", "A", 3, 3, "F", 1, None),
+                                (2020, 1, 1, "D", "A", 3, 3, "N", 1, 5.0)], cols)
+    out = traffic_by_service_class(decode_columns(df, DECODES["t1"])).collect()
+    assert len(out) == 1
+    assert out[0]["SERVICE_CLASS"] == codes.SERVICE_CLASS["F"] and out[0]["AVL_SEAT_MILES_320"] == 10.0
+    assert out[0]["AIRLINE_ID"] == 2 and out[0]["REGION"] == "Domestic"
