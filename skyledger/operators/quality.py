@@ -15,7 +15,6 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from skyledger.functions.sqltext import cols, exprs, ident, literal
 from skyledger.operators.projections import numeric_columns, require_columns
-from skyledger.operators.windows import group_mean
 
 
 def _missing_text(df: DataFrame, c: str) -> str:
@@ -213,4 +212,4 @@ def impute_group_mean(df: DataFrame, cols: Sequence[str] | None = None, by: str
 
 __all__ = ["profile_table", "missing_profile", "count_duplicates", "duplicate_rows", "drop_duplicates", "preview",
            "flag_outliers", "remove_outliers", "outlier_counts", "distinct_values", "sparse_columns",
-           "drop_sparse_columns", "impute_group_mean", "group_mean"]
+           "drop_sparse_columns", "impute_group_mean"]

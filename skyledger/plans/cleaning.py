@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.catalog import SCHEDULES, STORED_COLUMNS, TEXT_COLUMNS
 from skyledger.functions import codes
@@ -251,3 +250,8 @@ CLEAN_P12A_SQL = clean_sql("p12a")
 CLEAN_P10_SQL = clean_sql("p10")
 CLEAN_T1_SQL = clean_sql("t1")
 CLEAN_T2_SQL = clean_sql("t2")
+
+# Reference SQL for the export: every table written, with the row count of its recipe.
+EXPORT_CLEANED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS \"table\", 'ok' AS status, count(*) AS rows, NULL::VARCHAR AS error FROM ({clean_sql(n)})"
+    for n in CLEANED)

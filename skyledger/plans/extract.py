@@ -39,3 +39,9 @@ def extract_schedules(spark: SparkSession, root: str, out_root: str,
 
 def extract_schedules_job(spark: SparkSession, root: str) -> DataFrame:
     return extract_schedules(spark, root, fresh_dir(spark, "extract"))
+
+
+# Reference SQL (DuckDB dialect): rows written per schedule are the listed carriers' rows as filed.
+EXTRACT_SCHEDULES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS schedule, count(*) AS rows_written FROM sched_{n} "
+    f"WHERE UNIQUE_CARRIER IN ({', '.join(repr(c) for c in LISTED_CARRIERS)})" for n in EXTRACTED)

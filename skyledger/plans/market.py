@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.scalar import quarter_index, ratio, round_numeric
+from skyledger.functions.scalar import ratio, round_numeric
 from skyledger.operators.bars import QUARTERLY_COLUMNS, daily_indicators, quarterly_bars
 from skyledger.operators.joins import attach_carrier
 from skyledger.session import fresh_dir
@@ -164,7 +164,7 @@ __all__ = [
     "stock_quarterly", "stock_quarterly_job", "daily_indicators_job", "quarterly_bars_job",
     "collection_summary", "stock_collection_summary_job", "price_history", "price_history_job",
     "compare_prices", "compare_prices_job", "industry_trend", "industry_trend_job",
-    "quarter_index", "quarter_label",
+    "quarter_label",
 ]
 
 
