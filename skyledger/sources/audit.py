@@ -1,9 +1,12 @@
 """Check that required inputs exist before a job starts.
 
-The folder is listed with Spark's ``binaryFile`` source selecting only path
-and length (file contents are never read).  An input named ``X`` is found
-when an entry directly under the root is called ``X`` or ``X.<extension>``
-(a file or a folder of part files); names never match by prefix.
+Only the entries that can match the manifest are listed: one glob,
+``root/{X,X.*,Y,Y.*,...}``, goes to Spark's ``binaryFile`` source, which lists
+the matching files and the part files of matching folders in parallel and
+reads only path and length (never the contents).  Other files under the
+root are never listed.  An input named ``X`` is found when an entry directly
+under the root is called ``X`` or ``X.<extension>``; names never match by
+prefix, because the stem is compared exactly afterwards.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,8 +34,12 @@ def audit_inputs(spark: SparkSession, root: str, manifest: Iterable[str]) -> Dat
     """One row per required name: ``name``, ``found`` and total ``bytes`` (NULL when missing)."""
     names = sorted(set(manifest))
     wanted = spark.createDataFrame([(n,) for n in names], StructType([StructField("name", StringType())]))
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-               .select("path", "length"))
+    pattern = f"{root.rstrip('/')}/{{{','.join(p for n in names for p in (n, n + '.*'))}}}"
+    try:
+        listing = spark.read.format("binaryFile").load(pattern).select("path", "length")
+    except AnalysisException:
+        # Nothing under the root matches any required name.
+        listing = spark.createDataFrame([], "path string, length bigint")
     entry = F.regexp_extract(F.col("path"), _root_pattern(root), 1)
     stem = F.regexp_replace(entry, r"\.[A-Za-z0-9]+$", "")
     sizes = listing.select(stem.alias("name"), "length").where(F.col("name") != "")

@@ -154,3 +154,14 @@ def test_clean_on_arrival_reads_csv_snapshots(spark, scratch):
     got = spark.read.parquet(os.path.join(out, "T_F41SCHEDULE_P12"))
     assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_audit_lists_folders_and_reports_all_missing(spark, scratch):
+    os.makedirs(os.path.join(scratch, "sched_b1.parquet"))
+    for part in ("part-0.parquet", "part-1.parquet"):
+        with open(os.path.join(scratch, "sched_b1.parquet", part), "w") as fh:
+            fh.write("abc")
+    got = {r["name"]: (r["found"], r["bytes"]) for r in audit_inputs(spark, scratch, ["sched_b1"]).collect()}
+    assert got == {"sched_b1": (True, 6)}
+    none = {r["name"]: r["found"] for r in audit_inputs(spark, scratch, ["tickers", "daily_bars"]).collect()}
+    assert none == {"tickers": False, "daily_bars": False}
