@@ -1,39 +1,68 @@
 """Keep the quarterly stock metrics current as daily bar files arrive.
 
 Bars stream in from a folder of files in any order; late bars for earlier
-dates are allowed.  Each micro-batch appends its listed-ticker bars to a bar
-store partitioned by batch id (a replay overwrites its own partition, so it
-is idempotent), then recomputes the quarterly metrics over the stored bars,
-dropping repeated deliveries of the same ticker and date, and publishes the
-complete result as a new version ``batch_id=<n>`` below the result folder
-(a replayed batch rewrites only its own version); ``current_result`` reads
-the newest version.  A late bar therefore changes its quarter, the rolling
-values that include it and the following quarters' returns.  The store holds
-only listed tickers and their price history, so each recomputation is
-bounded by the tickers dimension times the history span, whatever the
-arrival volume.
+dates are allowed.  Each micro-batch
+
+1. appends its listed-ticker bars to a bar store partitioned by ticker and
+   batch id (a replayed batch overwrites only its own partitions, so a
+   restart never double counts);
+2. recomputes the quarterly metrics for the tickers that received bars, from
+   all of their stored bars (repeated deliveries of a ticker and date are
+   copies and count once), so a late bar changes its quarter, the rolling
+   values that include it and the following quarters' returns;
+3. publishes the complete result as a new version ``batch_id=<n>``: the
+   recomputed tickers plus every other ticker carried over unchanged from the
+   previous version.
+
+Reading the affected tickers' bars is a semi-join on the store's ticker
+partition column, so Spark prunes the other tickers' files.  ``current_result``
+reads the newest version.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans.market import BAR_COLUMNS, PRICE_HISTORY_END, stock_quarterly
 
 
+def _version_before(spark: SparkSession, result: str, batch_id: int) -> DataFrame | None:
+    """The newest published version older than ``batch_id``, or None before the first one."""
+    try:
+        versions = spark.read.parquet(result)
+    except AnalysisException:
+        return None
+    older = versions.where(F.col("batch_id") < F.lit(batch_id))
+    newest = older.agg(F.max("batch_id").alias("v")).first()["v"]
+    if newest is None:
+        return None
+    return older.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
 def stock_quarterly_stream(spark: SparkSession, src: str, store: str, result: str, checkpoint: str,
                            tickers: DataFrame, bar_schema, fmt: str = "parquet",
                            max_files_per_trigger: int = 8) -> None:
     """Run the stream until the files present at start are processed; the result is in ``result``."""
+    # The store is read with its schema given, so ticker folder names are never typed as numbers.
+    fields = {f.name: f.dataType.simpleString() for f in bar_schema.fields}
+    store_schema = ", ".join(f"`{c}` {fields[c]}" for c in BAR_COLUMNS) + ", `batch_id` int"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(store))
-        bars = spark.read.parquet(store).drop("batch_id").dropDuplicates(["Ticker", "Date"])
-        current = stock_quarterly(bars, tickers, PRICE_HISTORY_END).withColumn("batch_id", F.lit(batch_id))
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("Ticker", "batch_id").parquet(store))
+        affected = batch.select("Ticker").distinct()
+        bars = (spark.read.schema(store_schema).parquet(store).join(affected, "Ticker", "left_semi")
+                .select(*BAR_COLUMNS).dropDuplicates(["Ticker", "Date"]))
+        fresh = stock_quarterly(bars, tickers, PRICE_HISTORY_END)
+        previous = _version_before(spark, result, batch_id)
+        current = fresh
+        if previous is not None:
+            current = fresh.unionByName(previous.join(affected, "Ticker", "left_anti"))
+        (current.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(result))
 
     bars = (spark.readStream.schema(bar_schema).format(fmt).option("maxFilesPerTrigger", max_files_per_trigger)

@@ -165,3 +165,23 @@ def test_audit_lists_folders_and_reports_all_missing(spark, scratch):
     assert got == {"sched_b1": (True, 6)}
     none = {r["name"]: r["found"] for r in audit_inputs(spark, scratch, ["tickers", "daily_bars"]).collect()}
     assert none == {"tickers": False, "daily_bars": False}
+
+
+def test_stock_stream_recomputes_only_tickers_with_new_bars(spark, scratch):
+    root = data_dir("0.01")
+    bars = load_table(spark, root, "daily_bars")
+    tickers = load_table(spark, root, "tickers")
+    listed = bars.join(tickers.select("Ticker"), "Ticker", "left_semi")
+    late_ticker = listed.groupBy("Ticker").count().orderBy(F.desc("count"), "Ticker").first()["Ticker"]
+    late = (F.col("Ticker") == late_ticker) & (F.col("Date") >= F.lit(dt.date(2018, 1, 1)))
+    landing = os.path.join(scratch, "landing")
+    bars.where(~late).write.parquet(os.path.join(landing, "chunk_0"))
+    args = (f"{landing}/chunk_*/*.parquet", os.path.join(scratch, "store"), os.path.join(scratch, "result"),
+            os.path.join(scratch, "ckpt"), tickers, bars.schema)
+    stock_quarterly_stream(spark, *args)
+    bars.where(late).write.parquet(os.path.join(landing, "chunk_1"))
+    stock_quarterly_stream(spark, *args)
+    streamed = current_result(spark, os.path.join(scratch, "result"))
+    batch = stock_quarterly(bars.select(*BAR_COLUMNS), tickers, dt.date(2025, 1, 1))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
