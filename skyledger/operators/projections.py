@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -74,6 +75,22 @@ def quarter_end_snapshot(df: DataFrame, month: str = "MONTH") -> DataFrame:
     return out.drop(month)
 
 
+# Frames declared free of exact copies (for example a de-duplicated table read
+# back from storage); held weakly, so a frame that is no longer used drops out.
+_COPY_FREE: "weakref.WeakSet[DataFrame]" = weakref.WeakSet()
+
+
+def copy_free(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` holds no exact copies, so ``remove_copies`` can skip its shuffle."""
+    _COPY_FREE.add(df)
+    return df
+
+
+def remove_copies(df: DataFrame) -> DataFrame:
+    """Whole-row de-duplication (NULLs equal), skipped for frames declared copy-free."""
+    return df if df in _COPY_FREE else df.dropDuplicates()
+
+
 def dedup_keyed(df: DataFrame, keys: Iterable[str] = K3) -> DataFrame:
     """Rows with every key present, exact copies once (whole-row comparison, NULLs equal)."""
-    return df.where(all_present(keys)).dropDuplicates()
+    return remove_copies(df).where(all_present(keys))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from skyledger.catalog import K3, LISTED_CARRIERS, ROLES
 from skyledger.functions.scalar import carrier_type, quarter_of_month, ratio
 from skyledger.functions.sqltext import ident, literal
-from skyledger.operators.projections import dedup_keyed
+from skyledger.operators.projections import dedup_keyed, remove_copies
 from skyledger.operators.rollups import sum_by
 from skyledger.operators.sets import slice_by
 from skyledger.operators.windows import period_change
@@ -41,7 +41,8 @@ def quarter_sums(df: DataFrame, measures: Iterable[str], keys: Sequence[str] = K
 
 def class_traffic(t1: DataFrame, service_class: str = "Z") -> DataFrame:
     """ASM and RPM per carrier and month-derived quarter for one service class."""
-    rows = t1.where(F.col("SERVICE_CLASS") == service_class).dropDuplicates()
+    # The class filter is pushed below the de-duplication by the optimizer.
+    rows = remove_copies(t1).where(F.col("SERVICE_CLASS") == service_class)
     rows = rows.withColumn("QUARTER", quarter_of_month("MONTH"))
     rows = rows.where(F.col("UNIQUE_CARRIER").isNotNull() & F.col("YEAR").isNotNull() & F.col("QUARTER").isNotNull())
     return rows.groupBy(*K3).agg(F.sum("AVL_SEAT_MILES_320").alias("ASM"), F.sum("REV_PAX_MILES_140").alias("RPM"))
