@@ -11,14 +11,14 @@ from those copies, so each schedule is shuffled once in all.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skyledger.operators.projections import copy_free
 from skyledger.plans import kpis
 from skyledger.session import fresh_dir
-from skyledger.sources.sinks import write_csv
+from skyledger.sources.sinks import export_tables
 from skyledger.sources.tables import load_table
 
 SCHEDULES_USED = ("b1", "p1_2", "p6", "p7", "p12a", "p1a", "p10", "t1")
@@ -55,26 +55,31 @@ METRICS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "carrier_scorecard": (kpis.carrier_scorecard, ("p1_2", "t1", "p12a", "p1a")),
 }
 
-STATUS_SCHEMA = StructType([StructField("metric", StringType()), StructField("rows", LongType())])
 
+def deduplicated_schedules(spark: SparkSession, root: str, out_root: str,
+                           concurrent_writes: int = 4) -> dict[str, DataFrame]:
+    """Each schedule without exact copies, written once below ``out_root`` and read back copy-free.
 
-def deduplicated_schedules(spark: SparkSession, root: str, out_root: str) -> dict[str, DataFrame]:
-    """Each schedule without exact copies, written once below ``out_root`` and read back copy-free."""
-    out = {}
-    for name in SCHEDULES_USED:
+    The schedules are independent jobs, submitted from up to ``concurrent_writes`` threads.
+    """
+    def write(name: str) -> tuple[str, DataFrame]:
         path = f"{out_root.rstrip('/')}/{name}"
         load_table(spark, root, f"sched_{name}").dropDuplicates().write.mode("errorifexists").parquet(path)
-        out[name] = copy_free(spark.read.parquet(path))
-    return out
+        return name, copy_free(spark.read.parquet(path))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        return dict(pool.map(write, SCHEDULES_USED))
 
 
 def refresh_dashboard(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Write every metric as CSV under ``out_root/<metric>``; returns one row per metric with its row count."""
+    """Write every metric as CSV under ``out_root/<metric>``; returns one row per metric with its row count.
+
+    A metric that fails is reported with a NULL count and does not stop the others.
+    """
     tables = deduplicated_schedules(spark, root, f"{out_root.rstrip('/')}/_deduplicated")
-    counts = []
-    for metric, (fn, inputs) in METRICS.items():
-        counts.append((metric, write_csv(fn(*[tables[i] for i in inputs]), f"{out_root.rstrip('/')}/{metric}")))
-    return spark.createDataFrame(counts, STATUS_SCHEMA)
+    builders = {m: (lambda fn=fn, inputs=inputs: fn(*[tables[i] for i in inputs])) for m, (fn, inputs) in METRICS.items()}
+    status = export_tables(spark, builders, out_root)
+    return status.selectExpr("`table` AS metric", "rows")
 
 
 def refresh_dashboard_job(spark: SparkSession, root: str) -> DataFrame:
