@@ -102,6 +102,8 @@ def stock_collection_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def price_history(daily: DataFrame, ticker: str, years: Iterable[int], quarters: Iterable[int]) -> DataFrame:
     """Date, close and volume of one ticker's bars in the chosen years and quarters."""
     years, quarters = sorted(set(years)), sorted(set(quarters))
+    if not years or not quarters:
+        return daily.where(F.lit(False)).select("Date", "Close", "Volume")
     d = F.col("Date")
     # The date bounds let the Parquet reader skip row groups; the exact test follows.
     bounds = (d >= F.lit(dt.date(years[0], 1, 1))) & (d < F.lit(dt.date(years[-1] + 1, 1, 1)))

@@ -34,6 +34,8 @@ def audit_inputs(spark: SparkSession, root: str, manifest: Iterable[str]) -> Dat
     """One row per required name: ``name``, ``found`` and total ``bytes`` (NULL when missing)."""
     names = sorted(set(manifest))
     wanted = spark.createDataFrame([(n,) for n in names], StructType([StructField("name", StringType())]))
+    if not names:
+        return wanted.selectExpr("name", "CAST(NULL AS BOOLEAN) AS found", "CAST(NULL AS BIGINT) AS bytes")
     pattern = f"{root.rstrip('/')}/{{{','.join(p for n in names for p in (n, n + '.*'))}}}"
     try:
         listing = spark.read.format("binaryFile").load(pattern).select("path", "length")

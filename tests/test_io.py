@@ -185,3 +185,11 @@ def test_stock_stream_recomputes_only_tickers_with_new_bars(spark, scratch):
     batch = stock_quarterly(bars.select(*BAR_COLUMNS), tickers, dt.date(2025, 1, 1))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_empty_requests_return_empty_results(spark, scratch):
+    from skyledger.plans.market import price_history
+
+    assert audit_inputs(spark, scratch, []).count() == 0
+    bars = load_table(spark, data_dir("0.001"), "daily_bars")
+    assert price_history(bars, "AXWN", [], [1]).count() == 0
