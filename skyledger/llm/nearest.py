@@ -122,7 +122,7 @@ def search_nearest(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, v
         points, out = _matrix(embedding), []
         for one, other in zip(points[:, :half] @ centres[0].T, points[:, half:] @ centres[1].T):
             to: dict[int, list[int]] = {}
-            for cell in visit_cells(one, other, sizes, visited_share * total):
+            for cell in visit_cells(one, other, sizes, max(visited_share * total, neighbours + 1)):
                 for shard in range(int(shard_from[cell]), int(shard_from[cell] + shards[cell])):
                     to.setdefault(shard, []).append(cell)
             out.append([{"shard": shard, "cells": cells} for shard, cells in to.items()])
