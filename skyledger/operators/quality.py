@@ -87,11 +87,16 @@ def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 5) -> Data
     return df.orderBy(*order_by).limit(n)
 
 
+def _number_text(c: str) -> str:
+    """The column as a double, with NaN as NULL: a NaN would otherwise be larger than any threshold."""
+    return f"nanvl(CAST({ident(c)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
 def zscore_stats(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row: mean, population standard deviation and NULL count of each column."""
+    """One row: mean, population standard deviation and count of missing values (NULL or NaN) of each column."""
     aggs = []
     for i, c in enumerate(names):
-        x = f"CAST({ident(c)} AS DOUBLE)"
+        x = _number_text(c)
         aggs += [f"avg({x}) AS __mean{i}", f"stddev_pop({x}) AS __std{i}", f"count_if({x} IS NULL) AS __nulls{i}"]
     return df.selectExpr(*aggs)
 
@@ -110,7 +115,7 @@ def flag_texts(df: DataFrame, names: Sequence[str], threshold: float = 3.0) -> l
         if std is None or std == 0:
             omit = "false"
         else:
-            z = f"(CAST({ident(c)} AS DOUBLE) - {literal(float(mean))}) / {literal(float(std))}"
+            z = f"({_number_text(c)} - {literal(float(mean))}) / {literal(float(std))}"
             omit = f"coalesce(abs({z}) > {literal(float(threshold))}, false)"
         out.append((omit if nulls == 0 else "false", omit))
     return out
@@ -142,17 +147,19 @@ def remove_outliers(df: DataFrame, names: Sequence[str] | None = None, threshold
 def outlier_counts(df: DataFrame, table_name: str, threshold: float = 3.0) -> DataFrame:
     """Per numeric column, rows flagged under both NULL policies, plus a '*' row for any column.
 
-    Two scans of the table (statistics, then counts), no shuffle.
+    Two scans of the table (statistics, then counts), no shuffle.  Each row's flags are computed once, as an array;
+    a column flags the same rows under both policies or, if it holds a NULL, none under the first.
     """
     names = numeric_columns(df)
     flags = flag_texts(df, names, threshold)
+    strict = [str(propagate != "false").lower() for propagate, _ in flags]
+    flagged = df.selectExpr(f"array({', '.join(omit for _, omit in flags)}) AS __f" if flags else "array(false) AS __f")
     aggs = []
-    for i, (fp, fo) in enumerate(flags):
-        aggs += [f"count_if({fp}) AS __p{i}", f"count_if({fo}) AS __o{i}"]
-    any_p = " OR ".join(f[0] for f in flags) or "false"
-    any_o = " OR ".join(f[1] for f in flags) or "false"
-    aggs += [f"count_if({any_p}) AS __pall", f"count_if({any_o}) AS __oall"]
-    one = df.selectExpr(*aggs)
+    for i, active in enumerate(strict):
+        aggs += [f"count_if({active} AND __f[{i}]) AS __p{i}", f"count_if(__f[{i}]) AS __o{i}"]
+    any_p = " OR ".join(f"__f[{i}]" for i, active in enumerate(strict) if active == "true") or "false"
+    aggs += [f"count_if({any_p}) AS __pall", "count_if(array_contains(__f, true)) AS __oall"]
+    one = flagged.selectExpr(*aggs)
     items = [[("column_name", literal(c)), ("flagged_propagate", f"__p{i}"), ("flagged_omit", f"__o{i}")]
              for i, c in enumerate(names)]
     items.append([("column_name", "'*'"), ("flagged_propagate", "__pall"), ("flagged_omit", "__oall")])

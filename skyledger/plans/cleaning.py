@@ -85,17 +85,22 @@ def clean_schedule(df: DataFrame, name: str, names: DataFrame, aircraft_types: D
     ``names`` is a frame with the listed carriers' ``UNIQUE_CARRIER_NAME``;
     ``aircraft_types`` (``code``, ``label``) is required for ``t2``.
     """
+    if name not in DECODES:
+        raise ValueError(f"no cleaning recipe for schedule {name!r}; known: {', '.join(sorted(DECODES))}")
     if sparse_threshold is not None:
         df = drop_sparse_columns(df, sparse_threshold)
     if name == "b43":
         # Status codes are decoded first so that rows differing only in letter case merge.
         df = decode_columns(df, DECODES["b43"])
-    df = df.dropDuplicates()
+    # The statistics and the result both read the de-duplicated rows, so these are written once.
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, f"deduplicated_{name}")
+    df.dropDuplicates().write.parquet(path)
+    df = spark.read.schema(df.schema).parquet(path)
     df = remove_outliers(df, threshold=outlier_threshold)
     name_col = "CARRIER_NAME" if name == "p12a" else "UNIQUE_CARRIER_NAME"
     df = filter_carrier_names(df, names, column=name_col)
     if name != "b43":
-        df = decode_columns(df, DECODES.get(name, DECODES["b1"]))
+        df = decode_columns(df, DECODES[name])
     if name == "p1a":
         return quarter_end_snapshot(df)
     if name == "p12a":
@@ -111,7 +116,7 @@ def clean_schedule(df: DataFrame, name: str, names: DataFrame, aircraft_types: D
 
 def cleaned_frame(spark: SparkSession, root: str, name: str, sparse_threshold: float | None = None) -> DataFrame:
     """The cleaned schedule ``name`` read from the stored tables under ``root``."""
-    raw = load_table(spark, root, SCHEDULES[name])
+    raw = load_table(spark, root, f"sched_{name}")
     names = load_table(spark, root, "tickers")
     dims = load_table(spark, root, "aircraft_types") if name == "t2" else None
     return clean_schedule(raw, name, names, dims, sparse_threshold)
@@ -129,6 +134,21 @@ def clean_b1_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_cleaned(spark, root, "b1")
 
 
+def clean_b43_job(spark: SparkSession, root: str) -> DataFrame:
+    """Airframe inventory: status codes decoded first, then cleaned like the balance sheet."""
+    return publish_cleaned(spark, root, "b43")
+
+
+def clean_p5_2_job(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft operating expenses of large carriers, cleaned like the balance sheet, with the new carrier group decoded."""
+    return publish_cleaned(spark, root, "p5_2")
+
+
+def fuel_by_carrier_name_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly fuel gallons and cost of every carrier name, after de-duplication and outlier removal."""
+    return fuel_by_carrier_name(remove_outliers(load_table(spark, root, "sched_p12a").dropDuplicates()))
+
+
 def clean_p1_2_job(spark: SparkSession, root: str) -> DataFrame:
     """Income statement, cleaned like the balance sheet."""
     return publish_cleaned(spark, root, "p1_2")

@@ -80,8 +80,11 @@ def forecast_from_fundamentals(panel: DataFrame, features: Sequence[str] = FUNDA
     The panel is first reduced to one row per carrier and quarter (means of
     multiplied rows).  For each horizon a row pairs the features at quarter t
     with the target at t + h (a self-join on the shifted quarter).  Periods
-    are split by time: models train on rows whose target quarter falls before
-    the cut-off and score the rest, so no later information leaks into a fit.
+    are split by time at a cut-off: models train on rows whose target quarter is
+    not after it and score rows whose own quarter is not before it, so no label
+    is later than the quarter of any scored row; rows that span the cut-off are
+    left out.  Quarters whose price is not known yet are scored as well, with no
+    actual price.
     Missing features are imputed with 0 plus a missing-indicator.
     """
     from pyspark.ml import Pipeline
@@ -107,8 +110,9 @@ def forecast_from_fundamentals(panel: DataFrame, features: Sequence[str] = FUNDA
     results = []
     for h in range(1, horizon + 1):
         rows = base.join(targets, (base["UNIQUE_CARRIER"] == targets["UNIQUE_CARRIER"])
-                         & (targets["__tq"] == base["__q"] + h)).drop(targets["UNIQUE_CARRIER"])
-        rows = rows.withColumn("split", F.when(F.col("__tq") <= F.lit(cut), "train").otherwise("test"))
+                         & (targets["__tq"] == base["__q"] + h), "left").drop(targets["UNIQUE_CARRIER"])
+        rows = rows.withColumn("__tq", F.col("__q") + h).withColumn("split", F.when(F.col("__q") >= F.lit(cut), "test").when(
+            (F.col("__tq") <= F.lit(cut)) & F.col("label").isNotNull(), "train")).where("split IS NOT NULL")
         model = Pipeline(stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="label", regParam=0.01,

@@ -184,6 +184,16 @@ def drill_down_revenue(p1_2: DataFrame) -> DataFrame:
     return out.select("level", "UNIQUE_CARRIER", "YEAR", "QUARTER", "REGION", "OP_REVENUES")
 
 
+def drill_down_expenses(p7: DataFrame) -> DataFrame:
+    """Total operating expense at the levels of `drill_down_revenue`."""
+    out = drill_down(dedup_keyed(p7, K3), ["UNIQUE_CARRIER", "YEAR", "QUARTER", "REGION"], ["TOTAL_OP_EXPENSE"])
+    return out.select("level", "UNIQUE_CARRIER", "YEAR", "QUARTER", "REGION", "TOTAL_OP_EXPENSE")
+
+
+def drill_down_expenses_job(spark: SparkSession, root: str) -> DataFrame:
+    return drill_down_expenses(_sched(spark, root, "p7"))
+
+
 def drill_down_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return drill_down_revenue(_sched(spark, root, "p1_2"))
 

@@ -21,7 +21,6 @@ from skyledger.sources.sinks import CSV_WRITE_OPTIONS
 from skyledger.sources.tables import load_table
 
 # Last day (exclusive) of the price history used by the published stock metrics.
-PRICE_HISTORY_END = dt.date(2025, 1, 1)
 # Days of history kept before that day (34 years of 365 days).
 PRICE_HISTORY_DAYS = 365 * 34
 
@@ -59,19 +58,25 @@ def publish_single_csv(df: DataFrame, path: str, order: Iterable[str], mode: str
        .write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path))
 
 
-def stock_quarterly_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def day_after_last_bar(daily: DataFrame) -> dt.date:
+    """The end date that takes in every bar; today if there are none."""
+    last = daily.agg(F.max("Date")).first()[0]
+    return last + dt.timedelta(days=1) if last else dt.date.today()
+
+
+def stock_quarterly_job(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """Compute the stock metrics, publish them as one sorted CSV and return the published rows."""
     daily = load_table(spark, root, "daily_bars")
     tickers = load_table(spark, root, "tickers")
     target = out or fresh_dir(spark, "stock_quarterly")
-    publish_single_csv(stock_quarterly(daily, tickers, PRICE_HISTORY_END), target, ["Ticker", "YEAR", "QUARTER"])
+    publish_single_csv(stock_quarterly(daily, tickers, as_of), target, ["Ticker", "YEAR", "QUARTER"])
     return spark.read.schema(STOCK_SCHEMA).option("header", True).option("escape", '"').csv(target)
 
 
-def stock_quarterly_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The stock metrics as a lazy frame (no publishing), for jobs that build on them."""
-    return stock_quarterly(load_table(spark, root, "daily_bars"), load_table(spark, root, "tickers"),
-                           PRICE_HISTORY_END)
+def stock_quarterly_frame(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """The stock metrics as a lazy frame (no publishing) up to `as_of`, by default over all bars."""
+    daily = load_table(spark, root, "daily_bars")
+    return stock_quarterly(daily, load_table(spark, root, "tickers"), as_of or day_after_last_bar(daily))
 
 
 def daily_indicators_job(spark: SparkSession, root: str) -> DataFrame:

@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 
 from skyledger.catalog import K3, LISTED_CARRIERS
 from skyledger.functions.scalar import carrier_type
+from skyledger.functions.sqltext import ident, literal
 from skyledger.operators.joins import merge_panel
-from skyledger.operators.projections import filter_carrier_codes, prefix_columns, project_schedule
+from skyledger.operators.projections import (filter_carrier_codes, numeric_columns, prefix_columns,
+                                             project_schedule)
 from skyledger.operators.rollups import (aircraft_ops_quarterly, employment_quarterly,
                                          expense_functional_quarterly, expense_objective_quarterly,
                                          fuel_quarterly, income_quarterly, traffic_quarterly)
 from skyledger.operators.windows import group_means, size_tercile
 from skyledger.plans.market import stock_quarterly_frame
+from skyledger.session import fresh_dir
+from skyledger.sources.sinks import write_csv_unquoted
 from skyledger.sources.tables import load_table
 
 
@@ -84,6 +88,28 @@ def build_panel_job(spark: SparkSession, root: str) -> DataFrame:
     return load_panel(spark, root)
 
 
+def publish_panel(panel: DataFrame, path: str) -> DataFrame:
+    """Write the panel as plain CSV without quotes and total its columns as read back from the files.
+
+    Returns position, column_name, filled (rows with a value; empty text is missing) and total (the sum of a
+    numeric column, NULL for text and for columns without values).  A text value that holds a comma or a line
+    break stops the job, which names the column.
+    """
+    write_csv_unquoted(panel, path)
+    rows = panel.sparkSession.read.schema(panel.schema).option("header", True).option("quote", "").csv(path)
+    numeric = set(numeric_columns(panel))
+    totals = rows.selectExpr(*[f"count({ident(c)}) AS n{i}" for i, c in enumerate(panel.columns)],
+                             *[f"sum(CAST({ident(c)} AS DOUBLE)) AS t{i}" for i, c in enumerate(panel.columns) if c in numeric])
+    items = [f"named_struct('position', {i + 1}, 'column_name', {literal(c)}, 'filled', n{i}, 'total', "
+             f"{f't{i}' if c in numeric else 'CAST(NULL AS DOUBLE)'})" for i, c in enumerate(panel.columns)]
+    return totals.selectExpr(f"inline(array({', '.join(items)}))")
+
+
+def publish_panel_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the panel below the shared folder and return its control totals."""
+    return publish_panel(load_panel(spark, root), fresh_dir(spark, "panel"))
+
+
 def panel_key_check(panel: DataFrame, keys: Sequence[str] = K3) -> DataFrame:
     """Keys that hold more than one panel row, with the row count (NULL keys group together)."""
     return panel.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,13 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must publish or cut lineage write below this folder, which every
-    executor can reach.  The setting is read from the session; it is an error
+    executor can reach.  The setting is read from the session; on a cluster it is an error
     when it is missing, because a machine-local folder would not survive the
     loss of an executor.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.partition("[")[0] == "local":
+        # One machine runs everything, so a folder of its own is shared by all.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     return folder.rstrip("/")

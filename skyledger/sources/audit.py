@@ -30,6 +30,15 @@ def _root_pattern(root: str) -> str:
     return re.escape(r) + r"/([^/]+)"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is there, an empty folder included."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def audit_inputs(spark: SparkSession, root: str, manifest: Iterable[str]) -> DataFrame:
     """One row per required name: ``name``, ``found`` and total ``bytes`` (NULL when missing)."""
     names = sorted(set(manifest))
@@ -46,6 +55,9 @@ def audit_inputs(spark: SparkSession, root: str, manifest: Iterable[str]) -> Dat
     stem = F.regexp_replace(entry, r"\.[A-Za-z0-9]+$", "")
     sizes = listing.select(stem.alias("name"), "length").where(F.col("name") != "")
     sizes = sizes.groupBy("name").agg(F.sum("length").alias("bytes"))
+    held = {row["name"] for row in sizes.select("name").collect()}  # no more rows than names were asked for
+    empty = [n for n in names if n not in held and _exists(spark, f"{root.rstrip('/')}/{{{n},{n}.*}}")]
+    sizes = sizes.union(spark.createDataFrame([(n, 0) for n in empty], "name string, bytes long"))
     out = wanted.join(sizes, "name", "left")
     return out.select("name", F.col("bytes").isNotNull().alias("found"), F.col("bytes").cast("long").alias("bytes"))
 

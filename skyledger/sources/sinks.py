@@ -40,7 +40,8 @@ def write_csv_unquoted(df: DataFrame, path: str, delimiter: str = ",", mode: str
 
     A value that holds the delimiter, a quote or a line break cannot be
     written unquoted, so the write fails on the first such value instead of
-    producing a corrupt file.  The check runs inside the write.
+    producing a corrupt file.  The check runs inside the write.  NULL and empty
+    text are both written as nothing and read back alike.
     """
     cols = []
     for field in df.schema.fields:
@@ -52,7 +53,7 @@ def write_csv_unquoted(df: DataFrame, path: str, delimiter: str = ",", mode: str
         cols.append(c)
     obs = Observation()
     out = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-    (out.write.mode(mode).options(**{**CSV_WRITE_OPTIONS, "quote": "", "escape": "\\"}).option("sep", delimiter)
+    (out.write.mode(mode).options(**{**CSV_WRITE_OPTIONS, "quote": "", "emptyValue": "", "escape": "\\"}).option("sep", delimiter)
      .csv(path))
     return int(obs.get["rows"])
 
@@ -76,7 +77,7 @@ def export_tables(spark: SparkSession, tables: Mapping[str, Callable[[], DataFra
         try:
             return name, "ok", write_csv(build(), f"{root.rstrip('/')}/{name}"), None
         except Exception as exc:
-            return name, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]
+            return name, "failed", None, f"{type(exc).__name__}: {exc}"
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
         statuses = list(pool.map(export, tables.items()))

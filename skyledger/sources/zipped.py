@@ -56,4 +56,5 @@ def read_zipped_csv(spark: SparkSession, folder: str, member: str, types: Mappin
     rows = archives.mapInPandas(_member_rows(member, columns), text_schema)
     if partitions:
         rows = rows.repartition(partitions)
-    return bind_types(rows, types, source=folder)
+    # Archives mark a missing value by an empty field only, so a carrier coded "NA" stays.
+    return bind_types(rows, types, na_tokens=("",), source=folder)

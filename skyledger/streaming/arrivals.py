@@ -11,12 +11,13 @@ harmless.
 
 from __future__ import annotations
 
-import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.cleaning import clean_schedule
 from skyledger.sources.csv import read_csv_typed
+from skyledger.sources.tables import nan_to_null
 
 
 # The fixed schema of Spark's binaryFile source; only ``path`` is selected, so contents are never read.
@@ -26,7 +27,13 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 def _read_arrival(spark: SparkSession, path: str, types: dict | None) -> DataFrame:
     if path.lower().endswith(".csv"):
         return read_csv_typed(spark, path, types)
-    return spark.read.parquet(path)
+    return nan_to_null(spark.read.parquet(path))
+
+
+def _below(src: str, path: str) -> str:
+    """The part of a file's path below the landing folder, so that equal names in different folders stay apart."""
+    top, full = (re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", p) for p in (src.rstrip("/"), path))
+    return full.removeprefix(top).lstrip("/")
 
 
 def clean_on_arrival(spark: SparkSession, src: str, dst: str, name: str, checkpoint: str, names: DataFrame,
@@ -35,7 +42,7 @@ def clean_on_arrival(spark: SparkSession, src: str, dst: str, name: str, checkpo
                      max_files_per_trigger: int = 16) -> int:
     """Process every file under ``src`` not yet recorded in ``checkpoint``; returns the files cleaned.
 
-    Output for input file ``<stem>.<ext>`` goes to ``dst/<stem>`` as Parquet.
+    The output of a file goes to a folder of the same relative path, extension included, below ``dst``, as Parquet.
     Runs until the files present at start are processed (``availableNow``).
     """
     done = []
@@ -46,8 +53,7 @@ def clean_on_arrival(spark: SparkSession, src: str, dst: str, name: str, checkpo
             path = row["path"]
             raw = _read_arrival(spark, path, csv_types)
             cleaned = clean_schedule(raw, name, names, aircraft_types, sparse_threshold=sparse_threshold)
-            stem = posixpath.splitext(posixpath.basename(path))[0]
-            cleaned.write.mode("overwrite").parquet(f"{dst.rstrip('/')}/{stem}")
+            cleaned.write.mode("overwrite").parquet(f"{dst.rstrip('/')}/{_below(src, path)}")
             done.append(path)
 
     arrivals = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", pattern)

@@ -21,17 +21,23 @@ reads the newest version.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.market import BAR_COLUMNS, PRICE_HISTORY_END, stock_quarterly
+from skyledger.plans.market import BAR_COLUMNS, STOCK_SCHEMA, day_after_last_bar, stock_quarterly
+from skyledger.sources.tables import nan_to_null
+
+
+RESULT_SCHEMA = f"{STOCK_SCHEMA}, batch_id int"
 
 
 def _version_before(spark: SparkSession, result: str, batch_id: int) -> DataFrame | None:
     """The newest published version older than ``batch_id``, or None before the first one."""
     try:
-        versions = spark.read.parquet(result)
+        versions = spark.read.schema(RESULT_SCHEMA).parquet(result)
     except AnalysisException:
         return None
     older = versions.where(F.col("batch_id") < F.lit(batch_id))
@@ -43,20 +49,26 @@ def _version_before(spark: SparkSession, result: str, batch_id: int) -> DataFram
 
 def stock_quarterly_stream(spark: SparkSession, src: str, store: str, result: str, checkpoint: str,
                            tickers: DataFrame, bar_schema, fmt: str = "parquet",
-                           max_files_per_trigger: int = 8) -> None:
-    """Run the stream until the files present at start are processed; the result is in ``result``."""
+                           max_files_per_trigger: int = 8, as_of: dt.date | None = None) -> None:
+    """Run the stream until the files present at start are processed; the result is in ``result``.
+
+    Bars from ``as_of`` on are stored but not counted; by default all bars count.
+    """
     # The store is read with its schema given, so ticker folder names are never typed as numbers.
     fields = {f.name: f.dataType.simpleString() for f in bar_schema.fields}
     store_schema = ", ".join(f"`{c}` {fields[c]}" for c in BAR_COLUMNS) + ", `batch_id` int"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*BAR_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        (nan_to_null(batch.select(*BAR_COLUMNS)).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("Ticker", "batch_id").parquet(store))
         affected = batch.select("Ticker").distinct()
-        bars = (spark.read.schema(store_schema).parquet(store).join(affected, "Ticker", "left_semi")
-                .select(*BAR_COLUMNS).dropDuplicates(["Ticker", "Date"]))
-        fresh = stock_quarterly(bars, tickers, PRICE_HISTORY_END)
+        stored = spark.read.schema(store_schema).parquet(store)
+        # A bar that was sent again replaces the one from an earlier batch.
+        latest = F.max(F.struct("batch_id", *[c for c in BAR_COLUMNS if c not in ("Ticker", "Date")])).alias("bar")
+        bars = (stored.join(affected, "Ticker", "left_semi").groupBy("Ticker", "Date").agg(latest)
+                .select("Ticker", "Date", "bar.*").select(*BAR_COLUMNS))
+        fresh = stock_quarterly(bars, tickers, as_of or day_after_last_bar(stored))
         previous = _version_before(spark, result, batch_id)
         current = fresh
         if previous is not None:
@@ -75,6 +87,6 @@ def stock_quarterly_stream(spark: SparkSession, src: str, store: str, result: st
 
 def current_result(spark: SparkSession, result: str) -> DataFrame:
     """The newest published version of the streamed stock metrics."""
-    versions = spark.read.parquet(result)
+    versions = spark.read.schema(RESULT_SCHEMA).parquet(result)
     newest = versions.agg(F.max("batch_id").alias("v")).first()["v"]
     return versions.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")

@@ -104,8 +104,8 @@ def test_clean_on_arrival_processes_each_file_once(spark, scratch):
     assert clean_on_arrival(spark, landing, out, "p1_2", ckpt, tickers) == 0
     shutil.copyfile(f"{root}/sched_p1_2.parquet", os.path.join(landing, "second.parquet"))
     assert clean_on_arrival(spark, landing, out, "p1_2", ckpt, tickers) == 1
-    assert sorted(os.listdir(out)) == ["first", "second"]
-    assert "MISC_REV" not in spark.read.parquet(os.path.join(out, "first")).columns
+    assert sorted(os.listdir(out)) == ["first.parquet", "second.parquet"]
+    assert "MISC_REV" not in spark.read.parquet(os.path.join(out, "first.parquet")).columns
 
 
 def test_stock_stream_with_late_bars_equals_batch(spark, scratch):
@@ -151,7 +151,7 @@ def test_clean_on_arrival_reads_csv_snapshots(spark, scratch):
     assert clean_on_arrival(spark, landing, out, "p1_2", ckpt, tickers, pattern="*.csv", csv_types=types) == 1
     from skyledger.plans.cleaning import clean_schedule
     expected = clean_schedule(table, "p1_2", tickers, sparse_threshold=50.0)
-    got = spark.read.parquet(os.path.join(out, "T_F41SCHEDULE_P12"))
+    got = spark.read.parquet(os.path.join(out, "T_F41SCHEDULE_P12.csv"))
     assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
