@@ -59,16 +59,15 @@ class LanguageModel:
         self.languages = sorted(set(labels))
         if not self.languages:
             return
-        flags = [gram_flags(text) for text in texts]
         chosen = [i for language in self.languages for i in [k for k, x in enumerate(labels) if x == language][:LANDMARKS_PER_LANGUAGE]]
-        held = np.stack([flags[i] for i in chosen])
+        held = np.stack([gram_flags(texts[i]) for i in chosen])
         self.grams = np.flatnonzero(held.any(axis=0))
         self.landmarks = held[:, self.grams].T.astype(np.float32)
         self.sizes = np.maximum(held.sum(axis=1), 1).astype(np.float32)
-        values, vectors = np.linalg.eigh(self._kernel([flags[i] for i in chosen]).astype(np.float64))
+        values, vectors = np.linalg.eigh(self._kernel(list(held)).astype(np.float64))
         usable = values > 1e-6 * values.max()
         root = vectors[:, usable] / np.sqrt(values[usable])
-        features = np.concatenate([self._kernel(flags[i:i + _BATCH]) for i in range(0, len(flags), _BATCH)]) @ root
+        features = np.concatenate([self._kernel([gram_flags(x) for x in texts[i:i + _BATCH]]) for i in range(0, len(texts), _BATCH)]) @ root
         target = np.where(np.array(labels)[:, None] == np.array(self.languages), 1.0, -1.0)
         weight = 1 / np.sqrt([labels.count(x) for x in labels])[:, None]  # languages count alike, however many texts each has
         normal = (features * weight).T @ (features * weight) + RIDGE * np.eye(features.shape[1])
