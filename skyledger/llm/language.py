@@ -39,6 +39,13 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
+def flags_of(grams: np.ndarray) -> np.ndarray:
+    """Flags for all n-grams, set for the given numbers."""
+    flags = np.zeros(_GRAMS, bool)
+    flags[grams] = True
+    return flags
+
+
 def gram_flags(text: str) -> np.ndarray:
     """Which n-grams of one to three letters a text holds; whatever stands between words is one more letter."""
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -53,21 +60,24 @@ def gram_flags(text: str) -> np.ndarray:
 
 
 class LanguageModel:
-    """Landmarks and ridge weights; `predict` gives a label and a score from 0 to 1 for each text."""
+    """Landmarks and ridge weights; `predict` gives a label and a score from 0 to 1 for each text.
+
+    It learns from the numbers of the n-grams that each labelled text holds.
+    """
 
-    def __init__(self, texts: list[str], labels: list[str]):
+    def __init__(self, texts: list[np.ndarray], labels: list[str]):
         self.languages = sorted(set(labels))
         if not self.languages:
             return
         chosen = [i for language in self.languages for i in [k for k, x in enumerate(labels) if x == language][:LANDMARKS_PER_LANGUAGE]]
-        held = np.stack([gram_flags(texts[i]) for i in chosen])
+        held = np.stack([flags_of(texts[i]) for i in chosen])
         self.grams = np.flatnonzero(held.any(axis=0))
         self.landmarks = held[:, self.grams].T.astype(np.float32)
         self.sizes = np.maximum(held.sum(axis=1), 1).astype(np.float32)
         values, vectors = np.linalg.eigh(self._kernel(list(held)).astype(np.float64))
         usable = values > 1e-6 * values.max()
         root = vectors[:, usable] / np.sqrt(values[usable])
-        features = np.concatenate([self._kernel([gram_flags(x) for x in texts[i:i + _BATCH]]) for i in range(0, len(texts), _BATCH)]) @ root
+        features = np.concatenate([self._kernel([flags_of(x) for x in texts[i:i + _BATCH]]) for i in range(0, len(texts), _BATCH)]) @ root
         target = np.where(np.array(labels)[:, None] == np.array(self.languages), 1.0, -1.0)
         weight = 1 / np.sqrt([labels.count(x) for x in labels])[:, None]  # languages count alike, however many texts each has
         normal = (features * weight).T @ (features * weight) + RIDGE * np.eye(features.shape[1])
@@ -90,13 +100,23 @@ class LanguageModel:
         return labels, scores
 
 
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _grams_of(texts: pa.Array) -> pa.Array:
+    return pa.array([np.flatnonzero(gram_flags(x.as_py())).astype(np.int32) for x in texts], pa.list_(pa.int32()))
+
+
 def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about `per_language` random texts of each label; rows without text or label are left out."""
+    """Fit on about `per_language` random texts of each label; rows without text or label are left out.
+
+    Only the numbers of their n-grams are gathered, so very long texts are no burden.
+    """
     known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
     shares = {row[0]: min(1.0, per_language / row[1]) for row in known.groupBy(label).count().collect()}
-    rows = known.select(label, text).sampleBy(label, shares, seed=17).collect() if shares else []
-    rows = [row for row in rows if gram_flags(row[1]).any()]
-    return LanguageModel([row[1] for row in rows], [row[0] for row in rows])
+    if not shares:
+        return LanguageModel([], [])
+    sample = known.select(label, text).sampleBy(label, shares, seed=17).select(F.col(label), _grams_of(text).alias("grams")).toArrow()
+    rows = [(name, grams.values.to_numpy()) for name, grams in zip(sample.column(0).to_pylist(), sample.column(1)) if len(grams)]
+    return LanguageModel([grams for _, grams in rows], [name for name, _ in rows])
 
 
 def _predictor(shared: Broadcast):

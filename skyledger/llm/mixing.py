@@ -98,6 +98,10 @@ def mixture_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_mixture(docs: DataFrame, budget_share: float = 2.0) -> DataFrame:
-    """The documents that the mixture uses, with the column `epochs`; it replaces one of that name."""
-    used = mix_documents(docs, default_levels(), TARGET_WEIGHTS, budget_share=budget_share).where("epochs > 0").groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
-    return docs.drop("epochs").join(used, "doc_id")
+    """The documents that the mixture uses, with the column `epochs`; it replaces one of that name.
+
+    Rows that share an id, or have none, are used equally often.
+    """
+    used = mix_documents(docs, default_levels(), TARGET_WEIGHTS, budget_share=budget_share).where("epochs > 0").groupBy(
+        F.col("doc_id").alias("__id")).agg(F.max("epochs").alias("epochs"))
+    return docs.drop("epochs").join(used, F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")

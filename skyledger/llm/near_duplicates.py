@@ -164,16 +164,12 @@ def _compare_blocks(members: DataFrame, elements: DataFrame, similarity: float)
     return sides[0].union(sides[1]).groupBy("band", "i", "j").applyInArrow(links, "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The class of near duplicates of each document: id_column, class_id, class_size.
+def _classes(docs: DataFrame, id_column: str, text: str, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows with text (id, digest), the class of each text (digest, label), and classes (label, id, digest, class_size).
 
-    Links are pairs of texts whose multisets of five-word runs have a weighted Jaccard similarity of `similarity` or
-    more; a class is what links and equal texts connect, and class_id its smallest id.  A text of one to four words
-    is one run.  Texts without words are only alike if equal.  A document whose text is NULL is a class of its own.
-    There is one row for each input row; rows that share an id and a text are equal.
+    The id and digest of a class are those of the document that stands for it.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    known = rows.where(F.col("text").isNotNull()).withColumn("digest", F.unhex(F.md5("text")))
+    known = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where(F.col("text").isNotNull()).withColumn("digest", F.unhex(F.md5("text")))
     # Each text is known by the number of one of its rows, which is fixed once it is stored.
     sketches = stored(known.select(F.monotonically_increasing_id().alias("row"), "id", "digest", _sketch("text").alias("s"))
                       .select("row", "id", "digest", "s.n", "s.bands"), "sketches")
@@ -209,10 +205,24 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
         labels = connected_components(links.union(late))
 
     classes = texts.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    totals = classes.groupBy("label").agg(F.min("id").alias("class_id"), F.sum("copies").alias("class_size"))
-    found = sketches.select("id", "digest").join(classes.select("digest", "label").join(totals, "label"), "digest").select(
+    # The document that stands for a class has its smallest id; of texts that share this id, the smallest digest decides.
+    totals = classes.groupBy("label").agg(F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("first"), F.sum("copies").alias("class_size"))
+    return sketches.select("id", "digest"), classes.select("digest", "label"), totals.select("label", "first.id", "first.digest", "class_size")
+
+
+def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The class of near duplicates of each document: id_column, class_id, class_size.
+
+    Links are pairs of texts whose multisets of five-word runs have a weighted Jaccard similarity of `similarity` or
+    more; a class is what links and equal texts connect, and class_id its smallest id.  A text of one to four words
+    is one run.  Texts without words are only alike if equal.  A document whose text is NULL is a class of its own.
+    There is one row for each input row; rows that share an id and a text are equal.
+    """
+    rows, classes, totals = _classes(docs, id_column, text, similarity)
+    found = rows.join(classes.join(totals.select("label", F.col("id").alias("class_id"), "class_size"), "label"), "digest").select(
         "id", "class_id", "class_size")
-    alone = rows.where(F.col("text").isNull()).select("id", F.col("id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
+    own = F.col(id_column)
+    alone = docs.where(F.col(text).isNull()).select(own.alias("id"), own.alias("class_id"), F.lit(1).cast("long").alias("class_size"))
     return found.union(alone).withColumnRenamed("id", id_column)
 
 
@@ -221,7 +231,18 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_classes(load_table(spark, root, "documents"))
 
 
-def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The document with the smallest id of each class of near duplicates, all columns as they were."""
-    first = near_duplicate_classes(docs, id_column).where(F.col(id_column) == F.col("class_id")).select(id_column)
-    return docs.join(first.distinct(), id_column, "left_semi").select(docs.columns)
+def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The document with the smallest id of each class of near duplicates, all columns as they were.
+
+    Of repeated rows and of different texts with that id, one stays.  A class without any id keeps one row, and all rows
+    whose text is NULL stay.
+    """
+    rows, _, totals = _classes(docs, id_column, text, SIMILARITY)
+    first = totals.select(F.col("id").alias("__id"), F.col("digest").alias("__digest"))
+    same = F.col("digest") == F.col("__digest")
+    first = stored(rows.join(first, same & F.col("id").eqNullSafe(F.col("__id"))).groupBy("__id", "__digest").agg(F.count(F.lit(1)).alias("__rows")), "kept")
+    known = docs.where(F.col(text).isNotNull()).withColumn("digest__", F.unhex(F.md5(text)))
+    same = (F.col("digest__") == F.col("__digest")) & F.col(id_column).eqNullSafe(F.col("__id"))
+    # Only documents that occur in several rows are shuffled to keep one of these.
+    once, repeated = (known.join(first.where(rows), same, "left_semi") for rows in ("__rows = 1", "__rows > 1"))
+    return once.union(repeated.dropDuplicates(["digest__"])).select(docs.columns).union(docs.where(F.col(text).isNull()))

@@ -10,6 +10,7 @@ without either are not tagged.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -176,15 +177,24 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> tuple[list[list[Span]]
     return base, joined
 
 
+def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        windows, tags = training_windows(batch.column(0).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array(windows, pa.string()), pa.array(list(tags), pa.list_(pa.int64()))], names=["window", "tags"])
+
+
 def train_tagger(docs: DataFrame, text: str = "text", documents: int = TRAINING_DOCUMENTS) -> Tagger | None:
     """Train on the pattern spans of about `documents` random texts that hold personal data; None if there are none."""
     holding = docs.select(text).where(F.col(text).rlike(r"@[A-Za-z0-9-]+\.|[0-9]\.[0-9]+\.[0-9]|[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}|\+[0-9]"))
     total = holding.count()
-    texts = [row[0] for row in holding.sample(min(1.0, documents / total), seed=23).collect()] if total else []
-    windows, tags = training_windows(texts)
+    if not total:
+        return None
+    # Windows are cut where the texts are, so very long texts are never gathered.
+    cut = holding.sample(min(1.0, documents / total), seed=23).mapInArrow(_window_batches, "window string, tags array<long>").toArrow()
+    tags = np.array(cut.column("tags").to_pylist(), np.int64).reshape(len(cut), WINDOW)
     if not tags.any():
         return None
-    return Tagger(2 * len(KINDS) + 1).fit(windows, tags)
+    return Tagger(2 * len(KINDS) + 1).fit(cut.column("window").to_pylist(), tags)
 
 
 _SPANS = T.ArrayType(T.StructType().add("kind", T.StringType()).add("start", T.IntegerType()).add("end", T.IntegerType()))

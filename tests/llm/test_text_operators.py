@@ -107,6 +107,14 @@ def test_near_duplicate_classes_equal_all_pairs(rows):
     assert near_duplicates.near_duplicate_classes(frame.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_ids(rows):
+    one, other, near = passage(1, 60), passage(2, 60), passage(1, 60) + " more"
+    made = [(1, one), (1, one), (1, near), (1, other), (2, other), (None, one), (None, passage(3, 60)), (None, passage(3, 60)), (5, None), (None, None)]
+    kept = near_duplicates.keep_one_of_each(rows([(i, t, "en", "s", "") for i, t in made], DOCS)).collect()
+    kept = sorted(((r["doc_id"], r["text"]) for r in kept), key=str)
+    assert kept in [sorted([(1, first), (1, other), (None, passage(3, 60)), (5, None), (None, None)], key=str) for first in (one, near)]
+
+
 def test_signatures_estimate_weighted_similarity():
     one, other = {i: 1 + i % 7 for i in range(80)}, {i: 1 + i % 5 for i in range(30, 120)}
     true = sum(min(one.get(i, 0), other.get(i, 0)) for i in range(120)) / sum(max(one.get(i, 0), other.get(i, 0)) for i in range(120))
@@ -237,6 +245,7 @@ def test_mixture_takes_whole_passes_and_a_prefix(rows):
     assert {r["epochs"] for r in got if r["source"] == "src1" and r["tokens"]} == {1, 2}
     assert mixing.mix_documents(docs.limit(0), mixing.default_levels(), {}).count() == 0
     assert mixing.apply_mixture(docs).columns == docs.columns + ["epochs"]
+    assert mixing.apply_mixture(rows([(None, "a b", "en", "src1", "")], DOCS)).count() == 1
 
 
 # ---------------------------------------------------------------- quality
