@@ -53,12 +53,6 @@ def month_index(year, month) -> Column:
     return _col(year) * 12 + _col(month) - 1
 
 
-def year_quarter(df: DataFrame, date_col: str = "Date") -> DataFrame:
-    """Add calendar YEAR and QUARTER of a date column."""
-    d = F.col(date_col)
-    return df.withColumn("YEAR", F.year(d)).withColumn("QUARTER", F.quarter(d))
-
-
 def carrier_type(c="UNIQUE_CARRIER", types: Mapping = CARRIER_TYPES) -> Column:
     """Business model of a carrier code: Legacy, Low-Cost, Regional, Regional Legacy, Cargo or Other."""
     code = _col(c)
@@ -69,12 +63,6 @@ def carrier_type(c="UNIQUE_CARRIER", types: Mapping = CARRIER_TYPES) -> Column:
     return expr.otherwise("Other")
 
 
-def round_half_even_binary(c, scale: int = 2) -> Column:
-    """Round as rint(x * 10^scale) / 10^scale: ties go to even on the binary value."""
-    factor = float(10 ** scale)
-    return F.rint(_col(c) * factor) / factor
-
-
 def round_numeric(df: DataFrame, scale: int | None = 2) -> DataFrame:
     """Round every floating-point column; ``scale=None`` leaves the frame unchanged."""
     if scale is None:
@@ -93,19 +81,3 @@ def round_numeric(df: DataFrame, scale: int | None = 2) -> DataFrame:
 def ratio(numerator, denominator) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(numerator), _col(denominator))
-
-
-def all_not_null(cols) -> Column:
-    """True when none of the columns is NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & _col(c).isNotNull()
-    return cond
-
-
-def sum_or_null(cols) -> Column:
-    """Plain sum of columns: NULL when any term is NULL."""
-    total = None
-    for c in cols:
-        total = _col(c) if total is None else total + _col(c)
-    return total

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -48,11 +48,6 @@ def exprs(texts: Iterable[str]) -> list[Column]:
     return [F.expr(t) for t in texts]
 
 
-def select_text(df: DataFrame, texts: Iterable[str]) -> DataFrame:
-    """``selectExpr`` over a list of expression texts."""
-    return df.selectExpr(*list(texts))
-
-
 def all_present(names: Iterable[str]) -> str:
     """True when none of the columns is NULL."""
     parts = [f"{ident(n)} IS NOT NULL" for n in names]

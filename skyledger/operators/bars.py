@@ -46,29 +46,6 @@ def _volatility_expr(n: int, returns: str = "DailyReturn"):
     return F.when(F.count(r).over(w) == n, F.stddev_samp(r).over(w))
 
 
-def daily_return(daily: DataFrame, close: str = "Close", out: str = "DailyReturn") -> DataFrame:
-    """Close over the previous bar's close, minus one.
-
-    A missing close is carried forward from the ticker's latest earlier close
-    first, so a gap gives a return of 0 and the bar after it the full move.
-    NULL on the first bar, when either close is missing, or when the previous
-    close is 0.
-    """
-    return daily.select("*", _return_expr(close).alias(out))
-
-
-def volume_moving_average(daily: DataFrame, n: int = 5, volume: str = "Volume",
-                          out: str | None = None) -> DataFrame:
-    """Mean volume of this and the previous n - 1 bars; NULL unless all n exist and are non-NULL."""
-    return daily.select("*", _volume_mean_expr(n, volume).alias(out or f"Volume_MA_{n}"))
-
-
-def rolling_volatility(daily: DataFrame, n: int = 20, returns: str = "DailyReturn",
-                       out: str = "Volatility") -> DataFrame:
-    """Sample standard deviation of the last n returns, not annualised; NULL unless all n are non-NULL."""
-    return daily.select("*", _volatility_expr(n, returns).alias(out))
-
-
 def daily_indicators(daily: DataFrame) -> DataFrame:
     """Add DailyReturn, Volume_MA_5 and Volatility to every bar (two projections over one window spec)."""
     first = daily.select("*", _return_expr().alias("DailyReturn"), _volume_mean_expr(5).alias("Volume_MA_5"))
@@ -115,11 +92,3 @@ def quarterly_bars(indicators: DataFrame) -> DataFrame:
                         (ratio(current, previous) - 1).alias("Return"), year.alias("YEAR"),
                         (F.col("__qq") - year * 4 + 1).cast("int").alias("QUARTER"), "Ticker")
     return out.select(*QUARTERLY_COLUMNS)
-
-
-def quarterly_return(bars: DataFrame, price: str = "End_Price", out: str = "Return") -> DataFrame:
-    """Quarter-over-quarter return of a price, carrying a missing price forward (one row per ticker and quarter)."""
-    idx = quarter_index("YEAR", "QUARTER")
-    w = Window.partitionBy("Ticker").orderBy(idx)
-    df = bars.withColumn("__e", F.last(price, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return df.withColumn(out, ratio("__e", F.lag("__e").over(w)) - 1).drop("__e")

@@ -47,21 +47,10 @@ def project_schedule(df: DataFrame, name: str, keep: Sequence[str] | None = None
     return df.selectExpr(*[ident(c) for c in cols])
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    cols = list(cols)
-    require_columns(df, cols)
-    return df.drop(*cols)
-
-
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def select_numeric(df: DataFrame) -> DataFrame:
-    """Every numeric column, identifiers and codes included."""
-    return df.selectExpr(*[ident(c) for c in numeric_columns(df)])
-
-
 def prefix_columns(df: DataFrame, prefix: str, exclude: Iterable[str] = K3) -> DataFrame:
     """Rename every non-key column to ``<prefix>_<name>`` in one projection."""
     keep = set(exclude)

@@ -40,20 +40,14 @@ def period_change(df: DataFrame, value: str, change: str, growth: str,
     return out.drop("__prev")
 
 
-def group_mean(df: DataFrame, by: str, value: str, alias: str) -> DataFrame:
-    """Attach the mean of ``value`` over all rows sharing ``by`` to every row.
+def group_means(df: DataFrame, by: str, values: dict[str, str]) -> DataFrame:
+    """Attach several per-key means (``{alias: column}``) with one aggregate and one join.
 
     Written as an aggregate joined back rather than a window over ``by``: the
     aggregate is combined map-side, so one key holding a large share of the
     rows does not land in one task; AQE broadcasts the small per-key table or
     splits skewed join partitions.  Rows with a NULL key get NULL.
     """
-    means = df.groupBy(by).agg(F.avg(value).alias(alias)).where(F.col(by).isNotNull())
-    return df.join(means, on=by, how="left")
-
-
-def group_means(df: DataFrame, by: str, values: dict[str, str]) -> DataFrame:
-    """Attach several per-key means (``{alias: column}``) with one aggregate and one join."""
     means = df.groupBy(by).agg(*[F.avg(v).alias(a) for a, v in values.items()]).where(F.col(by).isNotNull())
     return df.join(means, on=by, how="left")
 
@@ -129,22 +123,24 @@ def size_tercile(panel: DataFrame, value: str = "avg_revenue", entity: str = "UN
 
     ``per='row'`` cuts panel rows (every row of an entity shares its value, so
     ties are broken by entity, then by ``within``); ``per='carrier'`` cuts
-    entities, each counted once.  Positions come from a prefix sum over a
-    table with one row per entity, so no step sees all rows in one task.
-    ``bounded_entities`` declares that the entity set is small and fixed (the
-    panel holds only listed carriers), which allows a single ordered window
-    over the entity table instead of the distributed prefix sum.
+    entities, each counted once.  The first two columns of ``within`` are the
+    period.  Positions come from a prefix sum over a table with one row per
+    entity and period, so only rows of one period of one entity are numbered
+    in one task.  ``bounded_entities`` declares that the entity set is small
+    (the panel holds only listed carriers), which allows a single ordered
+    window over that table instead of the distributed prefix sum.
     """
-    entities = panel.groupBy(entity).agg(F.count(F.lit(1)).alias("__n"), F.max(value).alias("__v"))
-    order = [F.col("__v").asc_nulls_first(), F.col(entity).asc_nulls_first()]
+    by = [entity, *within[:2]] if per == "row" else [entity]
+    groups = panel.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.max(value).alias("__v"))
+    order = [F.col("__v").asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in by]]
     weight = "__n" if per == "row" else F.lit(1).cast("long")
-    offsets = exclusive_prefix_sum(entities, order, weight, "__off", bounded=bounded_entities, total_out="__total")
-    offsets = offsets.select(F.col(entity).alias("__entity"), "__off", "__total")
-    rows = panel.join(offsets, F.col(entity).eqNullSafe(F.col("__entity")), "left")
+    offsets = exclusive_prefix_sum(groups, order, weight, "__off", bounded=bounded_entities, total_out="__total")
+    offsets = offsets.select(*[F.col(c).alias(f"__by{i}") for i, c in enumerate(by)], "__off", "__total")
+    rows = panel.join(offsets, [F.col(c).eqNullSafe(F.col(f"__by{i}")) for i, c in enumerate(by)], "left")
     if per == "row":
         # Ascending order puts NULLs first by default.
-        w = Window.partitionBy(entity).orderBy(*[F.expr("`" + c.replace("`", "``") + "`") for c in within])
-        pos = F.col("__off") + F.row_number().over(w) - 1
+        ties = [F.expr("`" + c.replace("`", "``") + "`") for c in within[2:]] or [F.lit(1)]
+        pos = F.col("__off") + F.row_number().over(Window.partitionBy(*by).orderBy(*ties)) - 1
     else:
         pos = F.col("__off")
     keep = [F.expr("`" + c.replace("`", "``") + "`") for c in panel.columns]

@@ -133,9 +133,9 @@ def forecast_from_fundamentals(panel: DataFrame, features: Sequence[str] = FUNDA
 
 def forecast_from_fundamentals_job(spark: SparkSession, root: str) -> DataFrame:
     """Fundamentals-based price predictions from the panel, one model per horizon."""
-    from skyledger.plans.panel import load_panel
+    from skyledger.plans.panel import load_merged
 
-    return forecast_from_fundamentals(load_panel(spark, root))
+    return forecast_from_fundamentals(load_merged(spark, root))
 
 
 # Reference SQL (DuckDB dialect) for the difference autoregression over the stock metrics.

@@ -31,7 +31,7 @@ from skyledger.operators.windows import group_means, size_tercile
 from skyledger.plans.market import stock_quarterly_frame
 from skyledger.session import fresh_dir
 from skyledger.sources.sinks import write_csv_unquoted
-from skyledger.sources.tables import load_table
+from skyledger.sources.tables import load_schedules
 
 
 def carrier_averages(panel: DataFrame) -> DataFrame:
@@ -39,15 +39,13 @@ def carrier_averages(panel: DataFrame) -> DataFrame:
     return group_means(panel, "UNIQUE_CARRIER", {"avg_revenue": "P1_2_OP_REVENUES", "avg_employees": "P1A_EMPTOTAL"})
 
 
-def build_panel(b1: DataFrame, p1_2: DataFrame, p6: DataFrame, p7: DataFrame, p12a: DataFrame,
-                p1a: DataFrame, t1: DataFrame, t2: DataFrame, stock: DataFrame,
-                carriers: Iterable[str] = LISTED_CARRIERS, size_per: str = "row") -> DataFrame:
-    """One wide row per balance-sheet row of a listed carrier, 101 columns.
+def merge_schedules(b1: DataFrame, p1_2: DataFrame, p6: DataFrame, p7: DataFrame, p12a: DataFrame,
+                    p1a: DataFrame, t1: DataFrame, t2: DataFrame, stock: DataFrame,
+                    carriers: Iterable[str] = LISTED_CARRIERS) -> DataFrame:
+    """One wide row per balance-sheet row of a listed carrier.
 
     Keys, then the prefixed blocks ``B1_``, ``P1_2_``, ``P6_``, ``P7_``,
-    ``P12A_``, ``P1A_``, ``T1_``, ``T2_``, ``STOCK_``, then ``avg_revenue``,
-    ``avg_employees``, ``airline_size`` (tercile of rows by mean revenue) and
-    ``carrier_type``.
+    ``P12A_``, ``P1A_``, ``T1_``, ``T2_`` and ``STOCK_``.
     """
     codes = list(carriers)
 
@@ -65,22 +63,39 @@ def build_panel(b1: DataFrame, p1_2: DataFrame, p6: DataFrame, p7: DataFrame, p1
         prefix_columns(filter_carrier_codes(stock, codes), "STOCK"),
     ]
     base = prefix_columns(listed(b1, "b1"), "B1")
-    panel = merge_panel(base, parts, K3)
-    order = panel.columns
-    panel = carrier_averages(panel).select(*order, "avg_revenue", "avg_employees")
+    return merge_panel(base, parts, K3)
+
+
+def describe_carriers(merged: DataFrame, size_per: str = "row", few_carriers: bool = True) -> DataFrame:
+    """Complete the merged schedules to the panel of 101 columns.
+
+    Adds ``avg_revenue``, ``avg_employees``, ``airline_size`` (tercile of rows by mean revenue) and ``carrier_type``.
+    ``merged`` is read several times, so it should be stored.  ``few_carriers`` says that it holds a short list of
+    carriers; without it, no step orders all carriers in one task.
+    """
+    order = merged.columns
+    panel = carrier_averages(merged).select(*order, "avg_revenue", "avg_employees")
     # Ties within a carrier are broken by period, then by every other column
     # in order, so multiplied rows of one carrier-quarter get a fixed label.
     within = ["YEAR", "QUARTER"] + [c for c in order if c not in K3]
-    # The panel holds listed carriers only, so the per-carrier table is bounded by that list.
-    panel = size_tercile(panel, "avg_revenue", within=within, per=size_per, bounded_entities=True)
+    panel = size_tercile(panel, "avg_revenue", within=within, per=size_per, bounded_entities=few_carriers)
     return panel.withColumn("carrier_type", carrier_type("UNIQUE_CARRIER"))
 
 
+def load_merged(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the stored schedules and the daily bars under ``root``."""
+    schedules = load_schedules(spark, root, ("b1", "p1_2", "p6", "p7", "p12a", "p1a", "t1", "t2"))
+    return merge_schedules(**schedules, stock=stock_quarterly_frame(spark, root))
+
+
 def load_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Build the panel from the stored schedules and the daily bars under ``root``."""
-    t = {n: load_table(spark, root, f"sched_{n}") for n in ("b1", "p1_2", "p6", "p7", "p12a", "p1a", "t1", "t2")}
-    stock = stock_quarterly_frame(spark, root)
-    return build_panel(t["b1"], t["p1_2"], t["p6"], t["p7"], t["p12a"], t["p1a"], t["t1"], t["t2"], stock)
+    """The full panel under ``root``.
+
+    The merged schedules are written to the shared folder first, so each schedule is read and rolled up once.
+    """
+    merged, path = load_merged(spark, root), fresh_dir(spark, "merged-schedules")
+    merged.write.parquet(path)
+    return describe_carriers(spark.read.schema(merged.schema).parquet(path))
 
 
 def build_panel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +131,7 @@ def panel_key_check(panel: DataFrame, keys: Sequence[str] = K3) -> DataFrame:
 
 
 def panel_key_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return panel_key_check(load_panel(spark, root))
+    return panel_key_check(load_merged(spark, root))
 
 
 CORRELATION_METRICS = ("P1_2_OP_REVENUES", "P1_2_NET_INCOME", "B1_LONG_TERM_DEBT", "P1A_EMPTOTAL",
@@ -141,7 +156,7 @@ def metric_price_correlation(panel: DataFrame, metrics: Sequence[str] = CORRELAT
 
 
 def metric_price_correlation_job(spark: SparkSession, root: str) -> DataFrame:
-    return metric_price_correlation(load_panel(spark, root))
+    return metric_price_correlation(load_merged(spark, root))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB dialect)

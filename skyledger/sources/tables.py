@@ -37,16 +37,6 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return nan_to_null(spark.read.parquet(table_path(root, name)))
 
 
-def load_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tables by name; each is registered as a temporary view of the same name."""
-    out = {}
-    for name in names:
-        df = load_table(spark, root, name)
-        df.createOrReplaceTempView(name)
-        out[name] = df
-    return out
-
-
 def load_schedules(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Schedules by logical name (``b1``, ``p1_2``, ...) or stored name, each also a temporary view.
 

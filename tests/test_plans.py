@@ -18,6 +18,13 @@ def test_no_python_evaluation(spark, job):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_panel_reads_only_the_merged_schedules(spark):
+    plan = _plan(panel.build_panel_job(spark, data_dir("0.001")))
+    assert "FileScan" in plan and "sched_" not in plan
+    merged = _plan(panel.load_merged(spark, data_dir("0.001")))
+    assert all(merged.count(f"sched_{name}.parquet") == 1 for name in ("b1", "p1_2", "p6", "p7", "p12a", "p1a", "t1", "t2"))
+
+
 def test_terciles_over_all_carriers_avoid_a_single_partition_window(spark):
     df = kpis.carrier_size_terciles_job(spark, data_dir("0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
