@@ -62,15 +62,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), starts
 
 
-def fingerprint_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words of the texts, in order, and where each text's words begin.
-
-    `starts` has one more entry than there are texts; `data` begins at `starts[0]`.
-    """
-    starts = starts - starts[0]
+def word_bounds(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends; `starts` has one more entry than there are texts and begins at 0."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
     inside = _IS_WORD[data]
     edges = starts[:-1][starts[:-1] < n]
     begins = inside.copy()
@@ -80,7 +74,19 @@ def fingerprint_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray,
     ends[:-1] &= ~inside[1:]
     last = starts[1:][starts[1:] > 0] - 1
     ends[last] = inside[last]
-    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def fingerprint_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words of the texts, in order, and where each text's words begin.
+
+    `starts` has one more entry than there are texts; `data` begins at `starts[0]`.
+    """
+    starts = starts - starts[0]
+    n = len(data)
+    if not n:
+        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
+    begin, end = word_bounds(data, starts)
     powers, inverse = _powers_up_to(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * powers, out=sums[1:])

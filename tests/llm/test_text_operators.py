@@ -265,6 +265,59 @@ def test_noise_is_harder_to_predict_than_trusted_text(rows):
     assert all(r["keep"] for r in perplexity.rate_quality(docs.limit(5), rows([], "doc_id long")).collect())
 
 
+def test_common_words_in_meaningless_order_are_dropped(rows):
+    draw = random.Random(12)
+    follows = {i: draw.sample(range(60), 2) for i in range(60)}
+
+    def sentence(ordered):
+        chain = [draw.randrange(60)]
+        while len(chain) < 80:
+            chain.append(draw.choice(follows[chain[-1]]))
+        if not ordered:
+            draw.shuffle(chain)
+        return " ".join(f"ban{chr(97 + i // 10)}{chr(97 + i % 10)}ner" for i in chain)  # runs of four characters don't show the order
+
+    docs = rows([(i, sentence(i < 120), "en", "", "") for i in range(140)], DOCS)
+    kept = {r["doc_id"]: r["keep"] for r in perplexity.rate_quality(docs, rows([(i,) for i in range(100)], "doc_id long")).collect()}
+    assert np.mean([kept[i] for i in range(120)]) > 0.9 and not any(kept[i] for i in range(120, 140))
+
+
+def word_logarithm(texts, text):
+    """Sum of the logarithms of the probabilities of a text's words and its end, with all counts in dictionaries."""
+    marked = [["<", "<", *t.split(), ">"] for t in texts]
+    counts = {3: collections.Counter(tuple(t[i:i + 3]) for t in marked for i in range(len(t) - 2))}
+    for size in (2, 1):
+        counts[size] = collections.Counter(run[1:] for run in counts[size + 1])
+    taken = {}
+    for size, table in counts.items():
+        of = [max(sum(n == k for n in table.values()), 1) for k in range(1, 5)]
+        rate = of[0] / (of[0] + 2 * of[1])
+        taken[size] = [min(max(k - (k + 1) * rate * of[k] / of[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+    def probability(run):
+        own = {k: n for k, n in counts[len(run)].items() if k[:-1] == run[:-1]}
+        off = {k: taken[len(run)][min(n, 3) - 1] for k, n in own.items()}
+        lower = probability(run[1:]) if len(run) > 1 else 0.0
+        return (own.get(run, 0) - off.get(run, 0) + sum(off.values()) * lower) / sum(own.values()) if own else lower
+
+    marks = ["<", "<", *text.split(), ">"]
+    return sum(np.log(probability(tuple(marks[i:i + 3]))) for i in range(len(marks) - 2))
+
+
+def test_joined_word_runs_equal_brute_force(rows):
+    texts = [passage(i, 30, 12) for i in range(12)]
+    learned = rows([(t,) for t in texts], "text string")
+    characters = perplexity.fit_character_model(learned)
+    asked = [texts[0], passage(50, 40, 12), "w1", "w1 w1 w1 w1"]
+    got = perplexity.score_texts(rows([*enumerate(asked), (8, ""), (9, None)], "id long, text string"), characters, *perplexity.fit_word_model(learned))
+    got = {r["id"]: r["perplexity"] for r in got.collect()}
+    assert got[8] is None and got[9] is None
+    for i, text in enumerate(asked):
+        grams = next(perplexity.gram_chunks(pa.array([text])))[0]
+        spaces = sum(characters.log_probability[g] for g, c in zip(grams, text) if c == " ")
+        assert -np.log(got[i]) * len(text) == pytest.approx(word_logarithm(texts, text) + spaces, rel=1e-4)
+
+
 def test_perplexity_by_hand():
     grams = [g for g, _ in perplexity.gram_chunks(pa.array(["ab", "", "c"]))][0]
     assert grams.tolist() == [1, 1 * 64 + 2, 3]
