@@ -23,6 +23,9 @@ UNDETERMINED = "und"
 #: The classifier is fitted on about so many texts for each language, drawn at random; of these, some are landmarks.
 TEXTS_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 300, 24
 RIDGE = 1e-3
+#: Texts that score below this quantile of labelled texts in their language are in no known language; it is taken over about so
+#: many texts for each language, which the classifier was not fitted on.
+LOW_SCORES, SCORED_TEXTS = 0.005, 2_000
 _GRAMS = 64 + 64 ** 2 + 64 ** 3
 _BATCH = 128
 
@@ -150,11 +153,27 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.25) -> DataFrame:
+def lowest_scores(labelled: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", quantile: float = LOW_SCORES) -> dict[str, float]:
+    """For each language, a low quantile of the scores of labelled texts that the model did not learn from."""
+    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(text, label)
+    shares = {row[0]: min(1.0, SCORED_TEXTS / row[1]) for row in known.groupBy(label).count().collect()}
+    if not shares:
+        return {}
+    found = identify_language(known.sampleBy(label, shares, seed=19), model, text, "found").where(F.col("found.lang") == F.col(label))
+    return dict(found.groupBy(label).agg(F.percentile_approx("found.score", quantile, 10_000)).collect())
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents in a known language, all columns as they were; the labels in `lang` train the model.
 
-    Rejected are texts without letters and those that every language's regression clearly puts among the rest.
+    Rejected are texts without letters and those that score lower than nearly all labelled texts of the language they are most
+    like.  A fifth of the texts is kept out of training to find these scores; a language without any there rejects nothing.
     """
     column = "__language"
-    found = identify_language(docs, fit_language_model(docs), into=column)
-    return found.where((F.col(f"{column}.lang") != UNDETERMINED) & (F.col(f"{column}.score") >= min_score)).drop(column)
+    held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    model = fit_language_model(docs.where(~held_out))
+    least = [F.lit(x) for pair in lowest_scores(docs.where(held_out), model).items() for x in pair]
+    found = identify_language(docs, model, into=column).where(F.col(f"{column}.lang") != UNDETERMINED)
+    if least:
+        found = found.where(F.col(f"{column}.score") >= F.coalesce(F.element_at(F.create_map(*least), F.col(f"{column}.lang")), F.lit(0.0)))
+    return found.drop(column)

@@ -151,6 +151,16 @@ def test_language_on_held_out_texts(rows):
     assert [got[i]["language"]["lang"] for i in (200, 201, 202)] == ["und"] * 3
 
 
+def test_texts_in_an_unlearned_language_are_dropped(rows):
+    draw = random.Random(9)
+    made = [(i, " ".join(draw.choices(SAMPLES[lang].split(), k=25)), lang, "s", "") for i, lang in enumerate(["en", "de", "fr"] * 100)]
+    other = ["tänään sää on täällä usein parempi kuin mitä ihmiset siitä sanovat kun he tulevat meidän kaupunkiimme kesällä",
+             "погода в этом городе часто лучше чем то что люди говорят о ней когда приезжают сюда летом", "xq zvk wjx qpz kkv zxj vvq wqk jjx pzq"]
+    docs = rows(made + [(900 + i, text, None, "", "") for i, text in enumerate(other)] + [(990, None, "en", "", "")], DOCS)
+    kept = {r["doc_id"] for r in language.keep_identified(docs).collect()}
+    assert not kept & {900, 901, 902, 990} and len(kept) >= 0.95 * len(made)
+
+
 def test_language_without_labels(rows):
     docs = rows([(1, "some text", None, "", "")], DOCS)
     assert language.identify_language(docs, language.fit_language_model(docs)).first()["language"]["lang"] == "und"
