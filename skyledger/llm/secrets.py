@@ -1,6 +1,6 @@
 """Find credentials in text and remove false findings with a random forest.
 
-Every long run of letters, digits and key characters is a finding.  The forest judges it by its length, how often it changes
+Every long run of letters, digits and key characters is a finding, and so is every value assigned to a credential's name.  The forest judges it by its length, how often it changes
 between kinds of characters, how much of it is made of common word parts, where the text comes from, and the words beside it.
 """
 
@@ -17,6 +17,9 @@ from skyledger.sources.tables import load_table
 
 VALUE = r"[A-Za-z0-9+/_-]{16,}"
 CREDENTIAL = r"(?i)token|secret|passw|api.?key|access.?key|auth|credential"
+#: A credential's name, what assigns to it, and the value: all between quotes, or else up to the next space.
+ASSIGNED = rf"((?:{CREDENTIAL})[\w.-]*+[\"'\]]*+\s*+(?::=|=>|[:=])\s*+)(\"[^\"\n]++\"|'[^'\n]++'|[^\s\"']\S*+)"
+_MARK = "\x01"
 HARMLESS = r"(?i)sha[0-9]*|md5|commit|checksum|digest|uuid|example|placeholder"
 #: Common parts of English, German, French and Spanish words.
 WORD_PARTS = ("tion", "ment", "ing", "the", "and", "ent", "ther", "ble", "ly", "sch", "ung", "keit", "lich", "der", "die", "und", "ein", "ver", "que",
@@ -29,19 +32,46 @@ FINDINGS_PER_LABEL = 2_000
 def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Every finding: id_column, word (its number in the text), value, before, beside, path.
 
-    `before` is what stands before the value in its own word, `beside` the two words before it and the one after.
+    `before` is what stands before the value in its own word, `beside` the two words before it and the one after.  An assigned
+    value that is one long run is found once.
     """
+    return _long_runs(docs, id_column, text, path).union(_assigned_values(docs, id_column, text, path))
+
+
+def _beside(words: Column, first: Column, last: Column) -> Column:
+    return F.concat_ws(" ", F.get(words, first - 2), F.get(words, first - 1), F.get(words, last + 1))
+
+
+def _long_runs(docs: DataFrame, id_column: str, text: str, path: str) -> DataFrame:
     words = F.split(F.col(text), r"\s+")
     rows = docs.where(F.col(text).rlike(VALUE)).select(F.col(id_column).alias("id"), F.col(path).cast("string").alias("path"), words.alias("words"))
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get("words", i).rlike(VALUE))
     found = rows.select("id", "path", "words", F.explode(places).alias("word")).select(
-        "id", "path", "word", F.get("words", F.col("word")).alias("own"),
-        F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1), F.get("words", F.col("word") + 1)).alias("beside"))
+        "id", "path", "word", F.get("words", F.col("word")).alias("own"), _beside(F.col("words"), F.col("word"), F.col("word")).alias("beside"))
     values = found.select("id", "path", "word", "beside", "own", F.explode(F.regexp_extract_all("own", F.lit(VALUE), F.lit(0))).alias("value"))
     return values.select(F.col("id").alias(id_column), "word", "value", F.split_part("own", F.col("value"), F.lit(1)).alias("before"),
                          "beside", "path")
 
 
+def _assigned_values(docs: DataFrame, id_column: str, text: str, path: str) -> DataFrame:
+    """Values are marked in the text, so that the words with marks, in order, are those where the values begin."""
+    plain = F.translate(F.col(text), _MARK, "\x02")
+    rows = docs.where(F.col(text).rlike(ASSIGNED)).select(
+        F.col(id_column).alias("id"), F.col(path).cast("string").alias("path"), F.regexp_extract_all(plain, F.lit(ASSIGNED), F.lit(2)).alias("values"),
+        F.split(F.regexp_replace(plain, ASSIGNED, f"$1{_MARK}$2"), r"\s+").alias("words"))
+    marked = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.contains(F.get("words", i), F.lit(_MARK)))
+    places = F.flatten(F.transform(marked, lambda i: F.transform(
+        F.sequence(F.lit(1), F.regexp_count(F.get("words", i), F.lit(_MARK))), lambda k: F.struct(i.alias("word"), k.alias("number")))))
+    found = rows.select("id", "path", "words", F.explode(F.arrays_zip(places.alias("place"), F.col("values").alias("value"))).alias("found")).select(
+        "id", "path", "words", F.col("found.place.word").alias("word"), F.col("found.place.number").alias("number"), F.col("found.value").alias("quoted"))
+    quote = F.when(F.col("quoted").rlike("^[\"']"), F.substring("quoted", 1, 1)).otherwise(F.lit(""))
+    last = F.col("word") + F.regexp_count("quoted", F.lit(r"\s+"))
+    return found.select(
+        F.col("id").alias(id_column), "word", F.regexp_replace("quoted", "^([\"'])(.*)\\1$", "$2").alias("value"),
+        F.concat(F.translate(F.call_function("substring_index", F.get("words", F.col("word")), F.lit(_MARK), F.col("number")), _MARK, ""), quote).alias("before"),
+        F.translate(_beside(F.col("words"), F.col("word"), last), _MARK, "").alias("beside"), "path").where(~F.col("value").rlike(f"^{VALUE}$"))
+
+
 def add_features(findings: DataFrame) -> DataFrame:
     """The numbers that the forest sees."""
     size = F.length("value")

@@ -346,3 +346,16 @@ def test_forest_tells_secrets_from_long_words(rows):
     bare = secrets.find_candidates(rows([(1, f"w1 w2 {key()} w3", "", "", "")], DOCS))
     assert secrets.judge_findings(bare, findings.withColumn("label", secrets.label_by_rule())).first()["is_secret"]
     assert secrets.judge_findings(findings, findings.withColumn("label", F.lit(None).cast("double"))).where("probability is null").count() == 80
+
+
+def test_assigned_values_of_any_length_are_judged(rows):
+    draw = random.Random(7)
+    short = lambda: "".join(draw.choices("abcdefgh", k=5)).title() + f"{draw.randrange(1000, 9999)}!"
+    texts = [f'w1 password = "{short()}" w2' for _ in range(40)] + [f"w1 {'schkeitung' * 2}{'e' * (i % 4)} w2" for i in range(40)]
+    texts += ['w1 password = "Winter2024!" w2', 'see {"db_password":"a#1","token":"b c2"} now', "auth_token: x$9", "PASSWORD='' w1", "the password is long"]
+    findings = secrets.find_candidates(rows([(i, t, "", None, "") for i, t in enumerate(texts)], DOCS))
+    got = sorted((r["doc_id"], r["word"], r["value"], r["before"], r["beside"]) for r in findings.where("doc_id >= 80").collect())
+    assert got == [(80, 3, "Winter2024!", '"', "password = w2"), (81, 1, "a#1", '{"db_password":"', "see c2\"}"),
+                   (81, 1, "b c2", '{"db_password":"a#1","token":"', "see now"), (82, 1, "x$9", "", "auth_token:")]
+    judged = secrets.judge_findings(findings, findings.where("doc_id < 80").withColumn("label", secrets.label_by_rule()))
+    assert {r["doc_id"] for r in judged.where("is_secret").collect()} >= {*range(40), 80}
