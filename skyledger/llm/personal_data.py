@@ -4,7 +4,7 @@ Exact patterns find data in its usual form.  A character tagger (a bidirectional
 conditional random field) learns from such spans, and from the same data written differently, and adds what the
 patterns miss.  Text is tagged in windows that overlap by half; each character takes its tag from the window in which
 it stands nearest the middle, and spans are read from the joined tags.  All four kinds need a digit or an at sign, so windows
-without either are not tagged.
+without either are not tagged; an address whose at sign is tagged is followed to both ends, however far they are from it.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ Span = tuple[int, int, int]
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_AFTER_AT = re.compile(r"(?: *[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*)?")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?: ?[0-9]|-[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -138,6 +139,18 @@ def _plausible(kind: int, found: str) -> bool:
     return 10 <= digits <= 15 and re.fullmatch(r"[0-9(+][0-9 ().+-]*[0-9]", found) is not None
 
 
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """The address of a tagged at sign: all of the name before it and of the host after it, also where spaces stand between."""
+    first, last = text.find("@", start, end), text.rfind("@", start, end)
+    if first < 0:
+        return start, end
+    while first > 0 and text[first - 1] == " ":
+        first -= 1
+    while first > 0 and _LOCAL.match(text[first - 1]):
+        first -= 1
+    return first, _AFTER_AT.match(text, last + 1).end()
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each text."""
     cells = [(i, cell) for i, text in enumerate(texts) for cell in _windows(text)]
@@ -146,8 +159,16 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     open_text, open_kind, start, end = -1, -1, 0, 0
 
     def close() -> None:
-        if open_kind >= 0 and _plausible(open_kind, texts[open_text][start:end]):
-            found[open_text].append((open_kind, start, end))
+        if open_kind < 0:
+            return
+        text, own = texts[open_text], found[open_text]
+        first, last = _whole_address(text, start, end) if KINDS[open_kind] == "email" else (start, end)
+        if not _plausible(open_kind, text[first:last]) or KINDS[open_kind] != "email" and own and own[-1][2] > first:
+            return
+        while own and own[-1][2] > first:  # what was found inside the address is part of it
+            _, before, after = own.pop()
+            first, last = min(first, before), max(last, after)
+        own.append((open_kind, first, last))
 
     for first in range(0, len(cells), 1024):
         part = cells[first:first + 1024]

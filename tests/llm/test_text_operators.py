@@ -213,6 +213,15 @@ def test_tagger_adds_other_forms_and_keeps_patterns(rows):
     assert masked.columns == docs.columns and masked.where(F.col("text").rlike("@|555-")).count() == 0
 
 
+def test_long_rewritten_addresses_are_found_whole(rows):
+    docs = rows([(i, f"{passage(i, 8)} jo{i}.{passage(i, 1)}@mail{i % 9}.example.com {passage(-i, 6)}", "", "", "") for i in range(400)], DOCS)
+    tagger = personal_data.train_tagger(docs)
+    address = "maximiliane-josephine.featherstonehaugh.montgomery @ correspondence-department.example.org"
+    texts = ["w1 " * 12 + "x" * offset + " " + address + " w2 w3 w4 w5" for offset in range(64)]
+    _, found = personal_data.all_spans(texts, tagger)
+    assert all((0, text.index(address), text.index(address) + len(address)) in spans for text, spans in zip(texts, found))
+
+
 def test_tagger_gradients():
     tagger, draw = Tagger(5), np.random.default_rng(0)
     tagger.w = {k: v.astype(np.float64) for k, v in tagger.w.items()}
