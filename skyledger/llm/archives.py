@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.llm.components import stored
 from skyledger.session import fresh_dir
 from skyledger.sources.tables import load_table
 
@@ -46,24 +47,32 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     """Write pages (page_id, url, html) as compressed WARC files below `path`.
 
     Of pages with the same content of `REVISIT_BYTES` or more, the one with the largest page_id is stored and the others refer
-    to it.  NULL html is empty, and a NULL url is left out.
+    to it.  NULL html is empty, and a NULL url is left out.  Each row's record has an id of its own: `<urn:page:page_id>`, with a
+    further number where rows share a page_id or have none.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    repeated = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = rows.join(repeated.select("digest", "stored"), "digest", "left").withColumn("revisit", F.coalesce(F.col("stored") != F.col("page_id"), F.lit(False)))
+    pages = stored(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("row")), "pages")  # fixes the numbers
+    keys = pages.select("page_id", "row", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    shared = keys.where("page_id is not null").groupBy("page_id").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    further = F.when(F.col("page_id").isNull() | (F.col("row") != F.col("first")), F.concat(F.lit(":row:"), F.col("row"))).otherwise("")
+    keys = stored(keys.join(shared.select("page_id", "first"), "page_id", "left").withColumn(
+        "name", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), further)), "page-names")
+    repeated = keys.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(
+        F.max(F.struct("page_id", "name")).alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = keys.join(repeated.select("digest", "stored"), "digest", "left").withColumn("revisit", F.coalesce(F.col("stored.page_id") != F.col("page_id"), F.lit(False)))
+    rows = keys.drop("page_id").join(pages.select("row", "url", payload.alias("payload")), "row")
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n")
     block = F.when(F.col("revisit"), F.concat(http, _line("Content-Length", F.col("size")), F.lit("\r\n"))).otherwise(
         F.concat(http, F.lit("Transfer-Encoding: chunked\r\n\r\n"), _chunked(F.col("payload"))))
     parts = rows.withColumn("block", block.cast("binary")).withColumn("total", F.octet_length("block")).select(
-        "page_id", "url", "digest", "stored", "revisit", "total", F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("part", "content"))
-    name = F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(">"))
+        "name", "url", "digest", F.col("stored.name").alias("stored"), "revisit", "total", F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("part", "content"))
+    name = F.concat(F.lit("<"), F.col("name"), F.lit(">"))
     first, split = F.col("part") == 0, F.col("total") > SEGMENT_BYTES
     record = F.concat(
         F.lit(VERSION), _line("WARC-Type", F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
-        _line("WARC-Record-ID", F.when(first, name).otherwise(F.concat(F.lit("<urn:page:"), F.col("page_id"), F.lit(":"), F.col("part") + 1, F.lit(">")))),
+        _line("WARC-Record-ID", F.when(first, name).otherwise(F.concat(F.lit("<"), F.col("name"), F.lit(":"), F.col("part") + 1, F.lit(">")))),
         _line("WARC-Date", date), _line("WARC-Target-URI", F.col("url")), _line("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),
-        _line("WARC-Refers-To", F.when(F.col("revisit"), F.concat(F.lit("<urn:page:"), F.col("stored"), F.lit(">")))),
+        _line("WARC-Refers-To", F.when(F.col("revisit"), F.concat(F.lit("<"), F.col("stored"), F.lit(">")))),
         _line("WARC-Profile", F.when(F.col("revisit"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _line("WARC-Segment-Number", F.when(split, F.col("part") + 1)), _line("WARC-Segment-Origin-ID", F.when(~first, name)),
         _line("WARC-Segment-Total-Length", F.when((F.col("part") + 1) * SEGMENT_BYTES >= F.col("total"), F.when(split, F.col("total")))),
@@ -171,7 +180,7 @@ def archive_report(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "archives")
     write_archives(load_table(spark, root, "pages"), path)
     found = join_segments(read_records(spark, path)).withColumn("payload", _measure("content"))
-    number = [F.regexp_extract(F.col(name), r"<urn:page:(-?[0-9]+)>", 1).try_cast("long") for name in ("record_id", "refers_to")]
+    number = [F.regexp_extract(F.col(name), r"<urn:page:(-?[0-9]+)(:row:[0-9]+)?>", 1).try_cast("long") for name in ("record_id", "refers_to")]
     return found.select(number[0].alias("page_id"), F.col("payload.bytes").alias("payload_bytes"),
                         F.coalesce(F.col("payload.digest"), F.regexp_replace("digest", "^sha1:", "")).alias("payload_digest"),
                         F.col("type").alias("record_type"), number[1].alias("refers_to"))

@@ -56,6 +56,15 @@ def test_pages_survive_the_archive(spark, rows, scratch):
         assert got[number]["digest"] == "sha1:" + hashlib.sha1(data).hexdigest()
 
 
+def test_long_pages_that_share_an_id_or_have_none_stay_apart(spark, rows, scratch):
+    long = ["".join(f"{k} {i} " for i in range(9_000)) for k in "abcd"]
+    pages = [(1, "u", long[0]), (1, "u", long[0]), (2, "u", long[1]), (2, "u", long[2]), (None, "u", long[1] + "x"), (None, "u", long[3]), (None, "u", long[3])]
+    archives.write_archives(rows(pages, "page_id long, url string, html string"), f"{scratch}/out")
+    found = archives.join_segments(archives.read_records(spark, f"{scratch}/out")).collect()
+    assert len({r["record_id"] for r in found}) == len(found) == len(pages) and all(r["complete"] for r in found)
+    assert sorted(archives.decode_response(r["content"])[0].decode() for r in found) == sorted(html for *_, html in pages)
+
+
 def test_broken_records_are_marked(rows):
     record = "type string, record_id string, uri string, digest string, refers_to string, segment string, origin string, total string, content binary"
     parts = [("response", "<a>", None, None, None, "1", None, None, b"12"), ("continuation", "<a:3>", None, None, None, "3", "<a>", "4", b"34"),
