@@ -13,13 +13,14 @@ trained only on periods earlier than the ones it scores.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalar import quarter_index
-from skyledger.plans.market import quarter_label, stock_quarterly_frame
+from skyledger.plans.market import PUBLISHED_UNTIL, quarter_label, stock_quarterly_frame
 
 
 def forecast_prices(stock: DataFrame, horizon: int = 3, price: str = "End_Price") -> DataFrame:
@@ -64,8 +65,8 @@ def forecast_prices(stock: DataFrame, horizon: int = 3, price: str = "End_Price"
                       quarter.alias("QUARTER"), "forecast_price")
 
 
-def forecast_prices_job(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_prices(stock_quarterly_frame(spark, root))
+def forecast_prices_job(spark: SparkSession, root: str, as_of: dt.date | None = PUBLISHED_UNTIL) -> DataFrame:
+    return forecast_prices(stock_quarterly_frame(spark, root, as_of))
 
 
 FUNDAMENTAL_FEATURES = ("P1_2_OP_REVENUES", "P1_2_NET_INCOME", "B1_LONG_TERM_DEBT", "B1_CASH",

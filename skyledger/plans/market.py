@@ -20,7 +20,8 @@ from skyledger.session import fresh_dir
 from skyledger.sources.sinks import CSV_WRITE_OPTIONS
 from skyledger.sources.tables import load_table
 
-# Last day (exclusive) of the price history used by the published stock metrics.
+# The published stock metrics use the price history up to this day (exclusive).
+PUBLISHED_UNTIL = dt.date(2025, 1, 1)
 # Days of history kept before that day (34 years of 365 days).
 PRICE_HISTORY_DAYS = 365 * 34
 
@@ -64,7 +65,7 @@ def day_after_last_bar(daily: DataFrame) -> dt.date:
     return last + dt.timedelta(days=1) if last else dt.date.today()
 
 
-def stock_quarterly_job(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+def stock_quarterly_job(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = PUBLISHED_UNTIL) -> DataFrame:
     """Compute the stock metrics, publish them as one sorted CSV and return the published rows."""
     daily = load_table(spark, root, "daily_bars")
     tickers = load_table(spark, root, "tickers")
@@ -100,8 +101,8 @@ def collection_summary(stock: DataFrame) -> DataFrame:
                     F.col("last.y").alias("last_year"), F.col("last.q").alias("last_quarter"), "rows")
 
 
-def stock_collection_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return collection_summary(stock_quarterly_frame(spark, root))
+def stock_collection_summary_job(spark: SparkSession, root: str, as_of: dt.date | None = PUBLISHED_UNTIL) -> DataFrame:
+    return collection_summary(stock_quarterly_frame(spark, root, as_of))
 
 
 def price_history(daily: DataFrame, ticker: str, years: Iterable[int], quarters: Iterable[int]) -> DataFrame:
@@ -157,8 +158,8 @@ def industry_trend(stock: DataFrame) -> DataFrame:
     return out.withColumn("excess_return", F.col("Return") - F.col("industry_return"))
 
 
-def industry_trend_job(spark: SparkSession, root: str) -> DataFrame:
-    return industry_trend(stock_quarterly_frame(spark, root))
+def industry_trend_job(spark: SparkSession, root: str, as_of: dt.date | None = PUBLISHED_UNTIL) -> DataFrame:
+    return industry_trend(stock_quarterly_frame(spark, root, as_of))
 
 
 def quarter_label(idx):

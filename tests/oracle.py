@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("sched_b1", "sched_p1_2", "sched_p6", "sched_p7", "sched_p12a", "sched_p1a", "sched_p10", "sched_t1",
-          "sched_t2", "daily_bars", "tickers", "aircraft_types")
+          "sched_t2", "sched_p5_2", "sched_b43", "daily_bars", "tickers", "aircraft_types")
 
 
 def data_dir(scale: str) -> str:
