@@ -1,6 +1,7 @@
 """Readers, writers, input checks and streaming jobs, round-tripped through fresh folders."""
 
 import datetime as dt
+import io
 import os
 import shutil
 import zipfile
@@ -14,7 +15,7 @@ from skyledger.sources.audit import audit_inputs, require_inputs
 from skyledger.sources.csv import read_csv_typed
 from skyledger.sources.sinks import export_tables, write_csv, write_csv_unquoted
 from skyledger.sources.tables import load_table
-from skyledger.sources.zipped import read_zipped_csv
+from skyledger.sources.zipped import open_members, read_zipped_csv
 from skyledger.streaming.arrivals import clean_on_arrival
 from skyledger.streaming.stock_stream import current_result, stock_quarterly_stream
 from tests.oracle import data_dir
@@ -77,6 +78,41 @@ def test_zip_member_is_read_from_every_archive(spark, scratch):
     assert sorted(os.listdir(scratch)) == before
 
 
+class Pipe(io.RawIOBase):
+    """A file that can't be rewound, so that sizes are written after each member."""
+
+    def __init__(self):
+        self.data = b""
+
+    def writable(self):
+        return True
+
+    def write(self, data):
+        self.data += bytes(data)
+        return len(data)
+
+
+@pytest.mark.parametrize("piece", [1, 7, 100_000])
+def test_zip_members_are_read_from_pieces(piece):
+    long = "x,y\n" * 5000
+    packed, piped = io.BytesIO(), Pipe()
+    for target in (packed, piped):
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("readme.txt", "not data PK\x03\x04")
+            archive.writestr("a/data.csv", long)
+            with archive.open("b/data.csv", "w", force_zip64=True) as member:
+                member.write(b"second")
+            archive.writestr("c/data.csv", "")
+            if target is packed:
+                archive.writestr(zipfile.ZipInfo("data.csv"), "stored")
+        data = target.getvalue() if target is packed else target.data
+        pieces = [data[i:i + piece] for i in range(0, len(data), piece)]
+        found = [b"".join(content).decode() for content in open_members(pieces, "data.csv")]
+        assert found == [long, "second", ""] + ["stored"] * (target is packed)
+    with pytest.raises(ValueError, match="ends within"):
+        list(map(list, open_members([data[:len(data) // 3]], "data.csv")))
+
+
 def test_audit_never_matches_by_prefix(spark, scratch):
     for name in ("sched_p1a.parquet", "other.csv"):
         with open(os.path.join(scratch, name), "w") as fh:
