@@ -19,7 +19,11 @@ from skyledger.session import fresh_dir
 from skyledger.sources.tables import load_table
 
 VERSION = "WARC/1.1\r\n"
-SEGMENT_BYTES, CHUNK_BYTES = 32_768, 8_192
+CHUNK_BYTES = 8_192
+#: Records are cut into segments of this size.
+SEGMENT_BYTES = 4_096
+#: Which pages repeat others is sent to every executor only up to so many pages; beyond it, pages are shuffled to meet it.
+BROADCAST_PAGES = 500_000
 #: Shorter pages are always stored in full.
 REVISIT_BYTES = 1_000
 
@@ -43,31 +47,45 @@ def _chunked(data: Column) -> Column:
     return F.concat(F.array_join(chunk, ""), F.lit("0\r\n\r\n"))
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
-    """Write pages (page_id, url, html) as compressed WARC files below `path`.
+def _named(pages: DataFrame) -> DataFrame:
+    """Pages with a `name` for each row.  Only rows that share a page_id, or have none, are numbered, and stored to fix the numbers."""
+    number = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    pages = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"), F.concat(F.lit("urn:page:"), number).alias("name"))
+    shared = stored(pages.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("page_id").isNull()).alias("without")).where("n > 1 OR without").select("name"), "shared-ids")
+    numbered = stored(pages.join(shared, "name", "left_semi").withColumn("row", F.monotonically_increasing_id()), "shared-pages")
+    first = numbered.where("page_id IS NOT NULL").groupBy("name").agg(F.min("row").alias("row"), F.lit(True).alias("first"))
+    further = F.when(F.col("first"), F.lit("")).otherwise(F.concat(F.lit(":row:"), F.col("row")))
+    numbered = numbered.join(first, ["name", "row"], "left").withColumn("name", F.concat("name", further))
+    return pages.join(shared, "name", "left_anti").unionByName(numbered.select(*pages.columns))
+
+
+def _revisits(pages: DataFrame) -> DataFrame:
+    """Pages that repeat another one's content: name, and the name of the page that keeps it (`stored`)."""
+    keys = stored(pages.where(F.octet_length("payload") >= REVISIT_BYTES).select("name", "page_id", F.unhex(F.sha1("payload")).alias("digest")), "page-digests")
+    repeated = keys.groupBy("digest").agg(F.max(F.struct("page_id", "name")).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return stored(keys.join(repeated, "digest").where("kept.page_id != page_id").select("name", F.col("kept.name").alias("stored")), "revisits")
+
+
+def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", segment_bytes: int = SEGMENT_BYTES) -> None:
+    """Write pages (page_id, url, html) as compressed WARC files below `path`, records cut after `segment_bytes`.
 
     Of pages with the same content of `REVISIT_BYTES` or more, the one with the largest page_id is stored and the others refer
     to it.  NULL html is empty, and a NULL url is left out.  Each row's record has an id of its own: `<urn:page:page_id>`, with a
     further number where rows share a page_id or have none.
     """
-    payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = stored(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("row")), "pages")  # fixes the numbers
-    keys = pages.select("page_id", "row", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    shared = keys.where("page_id is not null").groupBy("page_id").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    further = F.when(F.col("page_id").isNull() | (F.col("row") != F.col("first")), F.concat(F.lit(":row:"), F.col("row"))).otherwise("")
-    keys = stored(keys.join(shared.select("page_id", "first"), "page_id", "left").withColumn(
-        "name", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), further)), "page-names")
-    repeated = keys.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(
-        F.max(F.struct("page_id", "name")).alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    keys = keys.join(repeated.select("digest", "stored"), "digest", "left").withColumn("revisit", F.coalesce(F.col("stored.page_id") != F.col("page_id"), F.lit(False)))
-    rows = keys.drop("page_id").join(pages.select("row", "url", payload.alias("payload")), "row")
+    pages = _named(pages)
+    revisits = _revisits(pages)
+    if revisits.count() <= BROADCAST_PAGES:
+        revisits = F.broadcast(revisits)
+    rows = pages.join(revisits, "name", "left").select(
+        "name", "url", "payload", "stored", F.col("stored").isNotNull().alias("revisit"), F.sha1("payload").alias("digest"), F.octet_length("payload").alias("size"))
     http = F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n")
     block = F.when(F.col("revisit"), F.concat(http, _line("Content-Length", F.col("size")), F.lit("\r\n"))).otherwise(
         F.concat(http, F.lit("Transfer-Encoding: chunked\r\n\r\n"), _chunked(F.col("payload"))))
     parts = rows.withColumn("block", block.cast("binary")).withColumn("total", F.octet_length("block")).select(
-        "name", "url", "digest", F.col("stored.name").alias("stored"), "revisit", "total", F.posexplode(_pieces(F.col("block"), SEGMENT_BYTES)).alias("part", "content"))
+        "name", "url", "digest", "stored", "revisit", "total", F.posexplode_outer(_pieces(F.col("block"), segment_bytes)).alias("part", "content"))
     name = F.concat(F.lit("<"), F.col("name"), F.lit(">"))
-    first, split = F.col("part") == 0, F.col("total") > SEGMENT_BYTES
+    first, split = F.col("part") == 0, F.col("total") > segment_bytes
     record = F.concat(
         F.lit(VERSION), _line("WARC-Type", F.when(~first, "continuation").when(F.col("revisit"), "revisit").otherwise("response")),
         _line("WARC-Record-ID", F.when(first, name).otherwise(F.concat(F.lit("<"), F.col("name"), F.lit(":"), F.col("part") + 1, F.lit(">")))),
@@ -75,7 +93,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         _line("WARC-Refers-To", F.when(F.col("revisit"), F.concat(F.lit("<"), F.col("stored"), F.lit(">")))),
         _line("WARC-Profile", F.when(F.col("revisit"), "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         _line("WARC-Segment-Number", F.when(split, F.col("part") + 1)), _line("WARC-Segment-Origin-ID", F.when(~first, name)),
-        _line("WARC-Segment-Total-Length", F.when((F.col("part") + 1) * SEGMENT_BYTES >= F.col("total"), F.when(split, F.col("total")))),
+        _line("WARC-Segment-Total-Length", F.when((F.col("part") + 1) * segment_bytes >= F.col("total"), F.when(split, F.col("total")))),
         _line("Content-Length", F.octet_length("content")), F.lit("\r\n"), F.col("content").cast("string"))
     parts.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
