@@ -22,7 +22,7 @@ from skyledger.sources.tables import load_table
 
 WINDOW_WORDS = 13
 #: Evaluation items are searched for in blocks of so many characters: what each task holds in memory is bounded.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 2_000_000
 _FOUND = "struct<n_words:bigint,hits:array<struct<start:int,end:int>>,items:array<string>>"
 
 

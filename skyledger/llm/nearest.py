@@ -18,8 +18,8 @@ from skyledger.llm.components import stored
 
 NEIGHBOURS = 20
 #: Centroids of each half, fitted on about so many random vectors.
-CENTROIDS, SAMPLE = 64, 20_000
-VISITED_SHARE = 0.55
+CENTROIDS, SAMPLE = 32, 20_000
+VISITED_SHARE = 0.65
 SHARD_VECTORS, BLOCK_QUERIES = 20_000, 20_000
 
 
@@ -67,12 +67,22 @@ def _rank(queries: pa.Table, vectors: pa.Table, neighbours: int) -> pa.Table:
     if len(queries) and len(vectors):
         asked, held = _matrix(queries.column("embedding")), _matrix(vectors.column("embedding"))
         own, ids, cells = queries.column("query_id").to_numpy(), vectors.column("vec_id").to_numpy(), vectors.column("cell").to_numpy()
-        visited = queries.column("cells").to_pylist()
+        # Vectors of a cell lie together, so each cell is multiplied with the queries that visit it, and no other.
+        order = np.argsort(cells, kind="stable")
+        held, ids, cells = held[order], ids[order], cells[order]
+        visited = queries.column("cells").combine_chunks()
+        visits, visitor = visited.flatten().to_numpy(), np.repeat(np.arange(len(asked)), visited.value_lengths().to_numpy())
         for start in range(0, len(asked), 128):
-            scores = asked[start:start + 128] @ held.T
+            scores = np.full((min(128, len(asked) - start), len(held)), -np.inf)
+            now = (visitor >= start) & (visitor < start + 128)
+            by_cell = np.argsort(visits[now], kind="stable")
+            cell, first = np.unique(visits[now][by_cell], return_index=True)
+            for own_cell, rows in zip(cell, np.split(visitor[now][by_cell], first[1:])):
+                a, b = np.searchsorted(cells, [own_cell, own_cell + 1])
+                scores[rows - start, a:b] = asked[rows] @ held[a:b].T
             for row, score in enumerate(scores):
                 query = start + row
-                usable = np.flatnonzero(np.isin(cells, visited[query]) & (ids != own[query]))
+                usable = np.flatnonzero((score > -np.inf) & (ids != own[query]))
                 if len(usable) > neighbours:
                     least = np.partition(score[usable], len(usable) - neighbours)[len(usable) - neighbours]
                     usable = usable[score[usable] >= least - 1e-9 * max(1.0, abs(least))]
@@ -87,13 +97,13 @@ def search_nearest(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, v
     """The nearest rows of each row that meets the condition `is_query`: query_id, rank, vec_id, score.
 
     `vectors` has vec_id and embedding, all of one length.  Vectors that are NULL, all zero or hold a NULL, NaN or
-    infinite component take no part.  Equal scores go to the smaller vec_id.  Of equal vectors only the first
-    `neighbours` + 1 can be among the results, so only these are indexed.
+    infinite component take no part.  Equal scores go to the smaller vec_id, and repeated rows count once.  Of equal vectors
+    only those with the first `neighbours` + 1 ids can be among the results, so only these are indexed.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     known = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    entries = stored(known.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1).drop("copy"), "vectors")
+    entries = stored(known.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= neighbours + 1).dropDuplicates(["embedding", "vec_id"]).drop("copy"), "vectors")
     total = entries.count()
     empty = "query_id long, vec_id long, score double"
     if not total:
@@ -128,7 +138,7 @@ def search_nearest(vectors: DataFrame, is_query, neighbours: int = NEIGHBOURS, v
             out.append([{"shard": shard, "cells": cells} for shard, cells in to.items()])
         return pa.array(out, pa.list_(pa.struct([("shard", pa.int32()), ("cells", pa.list_(pa.int32()))])))
 
-    asked = known.where(is_query)
+    asked = known.where(is_query).distinct()
     blocks = -(-asked.count() // BLOCK_QUERIES) or 1
     queries = asked.select(F.col("vec_id").alias("query_id"), "embedding", F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block"),
                            F.explode(route("embedding")).alias("to")).select("query_id", "embedding", "block", "to.shard", "to.cells")

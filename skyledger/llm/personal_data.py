@@ -25,6 +25,8 @@ from skyledger.sources.tables import load_table
 KINDS = ("email", "ip", "card", "phone")
 #: The tagger is trained on the spans of about so many documents, drawn at random among those with personal data.
 TRAINING_DOCUMENTS = 600
+#: And on so many windows of each text, drawn at random from all of it.
+TRAINING_WINDOWS = 12
 WINDOW, STRIDE = 64, 32
 Span = tuple[int, int, int]
 
@@ -101,8 +103,21 @@ def _rewritten(kind: int, found: str, choice: int) -> str:
     return (f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}", f"00{digits}")[choice % 3]
 
 
-def training_windows(texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """Windows of texts with a tag for each character: 0 outside, 2k + 1 where a span of kind k begins, 2k + 2 within."""
+def _draw(cells: list[int], marks: np.ndarray, size: int, seed: tuple[int, int]) -> list[int]:
+    """At most `size` windows at random from the whole text; up to two thirds of them are windows with spans, if there are any."""
+    if len(cells) <= size:
+        return cells
+    cells = np.random.default_rng(seed).permutation(cells).tolist()
+    spans = [cell for cell in cells if marks[max(cell * STRIDE, 0):cell * STRIDE + WINDOW].any()][:-(-2 * size // 3)]
+    taken = set(spans)
+    return (spans + [cell for cell in cells if cell not in taken])[:size]
+
+
+def training_windows(texts: list[str], windows_per_text: int = TRAINING_WINDOWS) -> tuple[list[str], np.ndarray]:
+    """Windows of texts with a tag for each character: 0 outside, 2k + 1 where a span of kind k begins, 2k + 2 within.
+
+    Each text is used as it is and once more with its spans rewritten, with at most `windows_per_text` windows of either form.
+    """
     windows, tags = [], []
     for number, text in enumerate(texts):
         for form in range(2):
@@ -117,7 +132,7 @@ def training_windows(texts: list[str]) -> tuple[list[str], np.ndarray]:
                 end = stop
             changed = "".join(pieces) + text[end:]
             marks = np.array(marks + [0] * (len(text) - end), np.int64)
-            for cell in _windows(changed)[:12]:
+            for cell in _draw(_windows(changed), marks, windows_per_text, (number, form)):
                 start = cell * STRIDE
                 tag = np.zeros(WINDOW, np.int64)
                 own = marks[max(start, 0):start + WINDOW]

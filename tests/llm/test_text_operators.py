@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import contamination, language, mixing, near_duplicates, perplexity, personal_data, secrets
-from skyledger.llm.tagger import Tagger
+from skyledger.llm.tagger import Tagger, character_codes
 
 DOCS = "doc_id long, text string, lang string, source string, n_words string"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -222,6 +222,25 @@ def test_long_rewritten_addresses_are_found_whole(rows):
     assert all((0, text.index(address), text.index(address) + len(address)) in spans for text, spans in zip(texts, found))
 
 
+def test_tagger_decodes_the_best_of_all_tag_sequences():
+    tagger, draw = Tagger(3), np.random.default_rng(1)
+    tagger.w = {name: draw.normal(0, 1, value.shape) for name, value in tagger.w.items()}
+    windows = ["a@b.1", "99 .x", "     "]
+    scores = tagger._emissions(character_codes(windows))[1]
+    for i, found in enumerate(tagger.decode(windows).tolist()):
+        def total(tags):
+            return sum(scores[t, i, tag] for t, tag in enumerate(tags)) + sum(tagger.w["next"][a, b] for a, b in zip(tags, tags[1:]))
+        assert tuple(found) == max(itertools.product(range(3), repeat=5), key=total)
+
+
+def test_training_windows_come_from_the_whole_text():
+    text = " ".join(f"n{i}" for i in range(5000)) + " a.b@mail.example.org"  # made up
+    windows, tags = personal_data.training_windows([text], windows_per_text=10)
+    assert len(windows) == 20 and tags[:10].any() and tags[10:].any()
+    places = [text.find(w.strip()) for w in windows[:10]]
+    assert min(places) < len(text) / 2 < max(places)
+
+
 def test_tagger_gradients():
     tagger, draw = Tagger(5), np.random.default_rng(0)
     tagger.w = {k: v.astype(np.float64) for k, v in tagger.w.items()}
