@@ -1,7 +1,8 @@
 """Find credentials in text and remove false findings with a random forest.
 
-Every long run of letters, digits and key characters is a finding, and so is every value assigned to a credential's name.  The forest judges it by its length, how often it changes
-between kinds of characters, how much of it is made of common word parts, where the text comes from, and the words beside it.
+Every long run of letters, digits and key characters is a finding, and so is every value assigned to a credential's name.
+The forest judges it by its length, how often it changes between kinds of characters, how much of it is made of words that are
+common in the corpus, where the text comes from, and the words beside it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import stored
+from skyledger.llm.components import discard, stored
 from skyledger.sources.tables import load_table
 
 VALUE = r"[A-Za-z0-9+/_-]{16,}"
@@ -21,9 +22,10 @@ CREDENTIAL = r"(?i)token|secret|passw|api.?key|access.?key|auth|credential"
 ASSIGNED = rf"((?:{CREDENTIAL})[\w.-]*+[\"'\]]*+\s*+(?::=|=>|[:=])\s*+)(\"[^\"\n]++\"|'[^'\n]++'|[^\s\"']\S*+)"
 _MARK = "\x01"
 HARMLESS = r"(?i)sha[0-9]*|md5|commit|checksum|digest|uuid|example|placeholder"
-#: Common parts of English, German, French and Spanish words.
-WORD_PARTS = ("tion", "ment", "ing", "the", "and", "ent", "ther", "ble", "ly", "sch", "ung", "keit", "lich", "der", "die", "und", "ein", "ver", "que",
-              "des", "les", "ier", "eau", "elle", "est", "con", "ado", "los", "las", "ente", "ere", "hat", "was", "for", "with", "pass", "word")
+#: A word is in the dictionary if it stands by itself in this share of all texts, and in two at least.
+DICTIONARY_SHARE = 1e-4
+#: What a value is cut into to look it up.
+PIECE = "[A-Z]?[a-z]{2,}|[A-Z]{3,}"
 FEATURES = ("length", "changes", "digits", "capitals", "known", "test_path", "credential_beside", "harmless_beside", "assigned")
 #: The forest is trained on about so many random findings of each label.
 FINDINGS_PER_LABEL = 2_000
@@ -33,7 +35,7 @@ def find_candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """Every finding: id_column, word (its number in the text), value, before, beside, path.
 
     `before` is what stands before the value in its own word, `beside` the two words before it and the one after.  An assigned
-    value that is one long run is found once.
+    value that is one long run is found once.  NULL and empty texts have no findings; repeated rows are searched one by one.
     """
     return _long_runs(docs, id_column, text, path).union(_assigned_values(docs, id_column, text, path))
 
@@ -72,11 +74,24 @@ def _assigned_values(docs: DataFrame, id_column: str, text: str, path: str) -> D
         F.translate(_beside(F.col("words"), F.col("word"), last), _MARK, "").alias("beside"), "path").where(~F.col("value").rlike(f"^{VALUE}$"))
 
 
+def common_words(docs: DataFrame, text: str = "text", share: float = DICTIONARY_SHARE) -> DataFrame:
+    """The dictionary: words of 3 to 15 plain letters that stand by themselves in many texts, in lower case (column piece)."""
+    own = F.filter(F.split(F.lower(F.col(text)), r"[\s.,;:!?()\"']+"), lambda word: word.rlike("^[a-z]{3,15}$"))
+    counts = docs.select(F.explode(F.array_distinct(own)).alias("piece")).groupBy("piece").count()
+    return counts.where(F.col("count") >= max(2, share * docs.count())).select("piece")
+
+
+def add_coverage(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add `known`, the share of each value that is made of words of the dictionary."""
+    pieces = findings.select("value").distinct().select("value", F.explode(F.regexp_extract_all("value", F.lit(PIECE), F.lit(0))).alias("piece"))
+    letters = pieces.withColumn("piece", F.lower("piece")).join(dictionary, "piece").groupBy("value").agg(F.sum(F.length("piece")).alias("letters"))
+    return findings.join(letters, "value", "left").select(*findings.columns, (F.coalesce("letters", F.lit(0)) / F.length("value")).alias("known"))
+
+
 def add_features(findings: DataFrame) -> DataFrame:
-    """The numbers that the forest sees."""
+    """The numbers that the forest sees.  Findings that were not looked up in a dictionary count as unknown words."""
     size = F.length("value")
     around = F.concat_ws(" ", "before", "beside")
-    left = F.length(F.regexp_replace("value", "(?i)" + "|".join(sorted(WORD_PARTS, key=len, reverse=True)), ""))
 
     def flag(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False)).cast("double")
@@ -85,7 +100,7 @@ def add_features(findings: DataFrame) -> DataFrame:
         "length": size.cast("double"),
         "changes": F.regexp_count("value", F.lit("(?<=[0-9])[^0-9]|(?<=[^0-9])[0-9]|(?<=[a-z])[A-Z]")) / size,
         "digits": F.regexp_count("value", F.lit("[0-9]")) / size, "capitals": F.regexp_count("value", F.lit("[A-Z]")) / size,
-        "known": 1 - left / size, "test_path": flag(F.col("path").rlike("(?i)test|example|sample|doc")),
+        "known": F.col("known") if "known" in findings.columns else F.lit(0.0), "test_path": flag(F.col("path").rlike("(?i)test|example|sample|doc")),
         "credential_beside": flag(around.rlike(CREDENTIAL)), "harmless_beside": flag(around.rlike(HARMLESS)),
         "assigned": flag(F.concat_ws(" ", "beside", "before").rlike("[=:]"))})
 
@@ -117,6 +132,9 @@ def judge_findings(findings: DataFrame, labelled: DataFrame, per_label: int = FI
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:
     """Every finding in every document with the forest's judgement; values are given as digests."""
-    findings = stored(find_candidates(load_table(spark, root, "documents")), "findings")
+    docs = load_table(spark, root, "documents")
+    candidates = stored(find_candidates(docs), "candidates")
+    findings = stored(add_coverage(candidates, common_words(docs)), "findings")
+    discard(candidates)
     judged = judge_findings(findings, findings.withColumn("label", label_by_rule()))
     return judged.select("doc_id", "word", F.length("value").alias("n_chars"), F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")

@@ -387,3 +387,21 @@ def test_assigned_values_of_any_length_are_judged(rows):
                    (81, 1, "b c2", '{"db_password":"a#1","token":"', "see now"), (82, 1, "x$9", "", "auth_token:")]
     judged = secrets.judge_findings(findings, findings.where("doc_id < 80").withColumn("label", secrets.label_by_rule()))
     assert {r["doc_id"] for r in judged.where("is_secret").collect()} >= {*range(40), 80}
+
+
+def test_forest_learns_from_reviews_that_contradict_the_rule(rows):
+    """Made-up findings: names of program parts assigned to a token are harmless, and bare keys are secrets."""
+    draw = random.Random(8)
+    known = ["account", "number", "window", "letter", "market", "winter", "people", "garden"]
+    names = ["".join(w.title() for w in draw.sample(known, 3)) + str(draw.randrange(10)) for _ in range(80)]
+    keys = ["".join(draw.choice("abcdefghijkmnpqrstuvwxyzABCDEFGH") for _ in range(20)) + str(draw.randrange(10)) for _ in range(80)]
+    texts = [f"set token = {name} here" for name in names] + [f"found {key} here" for key in keys] + [" ".join(known)] * 2 + [None, ""]
+    docs = rows([(i, t, "", None, "") for i, t in enumerate(texts)], DOCS)
+    words = secrets.common_words(docs)
+    assert {r["piece"] for r in words.collect()} == {*known, "set", "token", "here", "found"}
+    findings = secrets.add_coverage(secrets.find_candidates(docs), words).withColumn("truth", (F.col("doc_id") >= 80).cast("double"))
+    assert findings.count() == 160 and findings.where("doc_id < 80").agg(F.min("known")).first()[0] > 0.9
+    assert findings.where(secrets.label_by_rule() == F.col("truth")).count() == 0
+    reviewed = findings.where("doc_id % 2 = 0").withColumnRenamed("truth", "label")
+    judged = secrets.judge_findings(findings.where("doc_id % 2 = 1"), reviewed)
+    assert judged.where("is_secret = (truth = 1)").count() >= 76
