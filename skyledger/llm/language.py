@@ -2,12 +2,13 @@
 
 Two texts are as alike as the share of letter n-grams (one to three letters, each counted once) that they have in
 common: the blended-spectrum presence kernel.  A few labelled texts serve as landmarks; the kernel against them gives
-each text a short feature vector (the Nyström approximation), and one ridge regression for each language separates it
-from the rest.  Texts are scored in batches of matrix products.
+each text a short feature vector (the Nyström approximation), and one ridge regression for each language, over all labelled
+texts, separates it from the rest.  Texts are scored in batches of matrix products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +21,12 @@ from pyspark.sql import types as T
 from skyledger.sources.tables import load_table
 
 UNDETERMINED = "und"
-#: The classifier is fitted on about so many texts for each language, drawn at random; of these, some are landmarks.
-TEXTS_PER_LANGUAGE, LANDMARKS_PER_LANGUAGE = 300, 24
+#: So many texts of each language, drawn at random, are landmarks.
+LANDMARKS_PER_LANGUAGE = 24
 RIDGE = 1e-3
-#: Texts that score below this quantile of labelled texts in their language are in no known language; it is taken over about so
-#: many texts for each language, which the classifier was not fitted on.
-LOW_SCORES, SCORED_TEXTS = 0.005, 2_000
+#: Texts that score below this quantile of labelled texts in their language are in no known language; it is taken over texts
+#: that the classifier was not fitted on.
+LOW_SCORES = 0.005
 _GRAMS = 64 + 64 ** 2 + 64 ** 3
 _BATCH = 128
 
@@ -65,26 +66,35 @@ def gram_flags(text: str) -> np.ndarray:
 class LanguageModel:
     """Landmarks and ridge weights; `predict` gives a label and a score from 0 to 1 for each text.
 
-    It learns from the numbers of the n-grams that each labelled text holds.
+    Landmarks are the numbers of the n-grams that some texts of each language hold.  Then `moments` of all labelled texts, added
+    up, give the weights.
     """
 
-    def __init__(self, texts: list[np.ndarray], labels: list[str]):
-        self.languages = sorted(set(labels))
+    def __init__(self, landmarks: dict[str, list[np.ndarray]]):
+        self.languages = sorted(landmarks)
         if not self.languages:
             return
-        chosen = [i for language in self.languages for i in [k for k, x in enumerate(labels) if x == language][:LANDMARKS_PER_LANGUAGE]]
-        held = np.stack([flags_of(texts[i]) for i in chosen])
+        held = np.stack([flags_of(grams) for language in self.languages for grams in landmarks[language]])
         self.grams = np.flatnonzero(held.any(axis=0))
         self.landmarks = held[:, self.grams].T.astype(np.float32)
         self.sizes = np.maximum(held.sum(axis=1), 1).astype(np.float32)
         values, vectors = np.linalg.eigh(self._kernel(list(held)).astype(np.float64))
         usable = values > 1e-6 * values.max()
-        root = vectors[:, usable] / np.sqrt(values[usable])
-        features = np.concatenate([self._kernel([flags_of(x) for x in texts[i:i + _BATCH]]) for i in range(0, len(texts), _BATCH)]) @ root
-        target = np.where(np.array(labels)[:, None] == np.array(self.languages), 1.0, -1.0)
-        weight = 1 / np.sqrt([labels.count(x) for x in labels])[:, None]  # languages count alike, however many texts each has
-        normal = (features * weight).T @ (features * weight) + RIDGE * np.eye(features.shape[1])
-        self.weights = (root @ np.linalg.solve(normal, (features * weight).T @ (target * weight))).astype(np.float32)
+        self.root = vectors[:, usable] / np.sqrt(values[usable])
+
+    def moments(self, texts: list[str], labels: list[str], weights: dict[str, float]) -> np.ndarray:
+        """Weighted sums over texts: products of their features with each other and with the target of each language."""
+        rows = [(flags, label) for text, label in zip(texts, labels) if (flags := gram_flags(text)).any()]
+        if not rows:
+            return np.zeros((self.root.shape[1], self.root.shape[1] + len(self.languages)))
+        features = self._kernel([flags for flags, _ in rows]) @ self.root
+        target = np.where(np.array([label for _, label in rows])[:, None] == np.array(self.languages), 1.0, -1.0)
+        return (features * np.array([weights[label] for _, label in rows])[:, None]).T @ np.hstack([features, target])
+
+    def solve(self, moments: np.ndarray) -> None:
+        """Set the ridge weights."""
+        size = len(moments)
+        self.weights = (self.root @ np.linalg.solve(moments[:, :size] + RIDGE * np.eye(size), moments[:, size:])).astype(np.float32)
 
     def _kernel(self, flags: list[np.ndarray]) -> np.ndarray:
         common = np.stack([x[self.grams] for x in flags]).astype(np.float32) @ self.landmarks
@@ -108,18 +118,46 @@ def _grams_of(texts: pa.Array) -> pa.Array:
     return pa.array([np.flatnonzero(gram_flags(x.as_py())).astype(np.int32) for x in texts], pa.list_(pa.int32()))
 
 
-def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about `per_language` random texts of each label; rows without text or label are left out.
+def _summed_moments(known: DataFrame, model: LanguageModel, weights: dict[str, float]) -> np.ndarray:
+    """`LanguageModel.moments` over all rows of a text and a label column."""
+    shared = known.sparkSession.sparkContext.broadcast((model, weights))
 
-    Only the numbers of their n-grams are gathered, so very long texts are no burden.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (own, weight_of), total = shared.value, None
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH):
+                part = own.moments(*(column.slice(start, _BATCH).to_pylist() for column in batch.columns), weight_of)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array(list(total))], names=["feature", "sums"])
+
+    def merge(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        return pa.table({"feature": pa.array([key[0].as_py()], pa.int32()), "sums": [np.sum(parts.column("sums").to_pylist(), axis=0)]})
+
+    schema = "feature int, sums array<double>"
+    return np.array([row["sums"] for row in known.mapInArrow(add_up, schema).groupBy("feature").applyInArrow(merge, schema).orderBy("feature").collect()])
+
+
+def fit_language_model(labelled: DataFrame, text: str = "text", label: str = "lang", landmarks: int = LANDMARKS_PER_LANGUAGE) -> LanguageModel:
+    """Fit on all texts with a label; about `landmarks` random ones of each label are landmarks.
+
+    Languages count alike, however many texts each has.  Only sums and the n-gram numbers of landmarks are gathered, so many or
+    very long texts are no burden.
     """
-    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull())
-    shares = {row[0]: min(1.0, per_language / row[1]) for row in known.groupBy(label).count().collect()}
-    if not shares:
-        return LanguageModel([], [])
-    sample = known.select(label, text).sampleBy(label, shares, seed=17).select(F.col(label), _grams_of(text).alias("grams")).toArrow()
-    rows = [(name, grams.values.to_numpy()) for name, grams in zip(sample.column(0).to_pylist(), sample.column(1)) if len(grams)]
-    return LanguageModel([grams for _, grams in rows], [name for name, _ in rows])
+    known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(text, label)
+    counts = dict(known.groupBy(label).count().collect())
+    if not counts:
+        return LanguageModel({})
+    shares = {name: min(1.0, 2 * landmarks / n) for name, n in counts.items()}  # twice as many, as some texts may have no letters
+    drawn = known.sampleBy(label, shares, seed=17).select(F.col(label), _grams_of(text).alias("grams")).toArrow()
+    found: dict[str, list[np.ndarray]] = {}
+    for name, grams in zip(drawn.column(0).to_pylist(), drawn.column(1)):
+        if len(grams):
+            found.setdefault(name, []).append(grams.values.to_numpy())
+    model = LanguageModel({name: grams[::max(len(grams) // landmarks, 1)][:landmarks] for name, grams in found.items()})
+    if model.languages:
+        model.solve(_summed_moments(known, model, {name: 1 / n for name, n in counts.items()}))
+    return model
 
 
 def _predictor(shared: Broadcast):
@@ -156,10 +194,7 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
 def lowest_scores(labelled: DataFrame, model: LanguageModel, text: str = "text", label: str = "lang", quantile: float = LOW_SCORES) -> dict[str, float]:
     """For each language, a low quantile of the scores of labelled texts that the model did not learn from."""
     known = labelled.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(text, label)
-    shares = {row[0]: min(1.0, SCORED_TEXTS / row[1]) for row in known.groupBy(label).count().collect()}
-    if not shares:
-        return {}
-    found = identify_language(known.sampleBy(label, shares, seed=19), model, text, "found").where(F.col("found.lang") == F.col(label))
+    found = identify_language(known, model, text, "found").where(F.col("found.lang") == F.col(label))
     return dict(found.groupBy(label).agg(F.percentile_approx("found.score", quantile, 10_000)).collect())
 
 

@@ -161,6 +161,24 @@ def test_texts_in_an_unlearned_language_are_dropped(rows):
     assert not kept & {900, 901, 902, 990} and len(kept) >= 0.95 * len(made)
 
 
+def test_language_model_and_its_thresholds_come_from_all_texts(rows):
+    draw = random.Random(10)
+    made = [(i, " ".join(draw.choices(SAMPLES[lang].split(), k=6)), lang, "s", "") for i, lang in enumerate(["en", "de", "fr"] * 2500)]
+    docs = rows(made, DOCS)
+    model = language.fit_language_model(docs)
+    labels, scores = model.predict([text for _, text, *_ in made])
+    right = collections.defaultdict(list)
+    for (_, _, lang, *_), found, score in zip(made, labels, scores):
+        if found == lang:
+            right[lang].append(score)
+    want = {lang: np.quantile(of, 0.3, method="inverted_cdf") for lang, of in right.items()}
+    assert language.lowest_scores(docs, model, quantile=0.3) == pytest.approx(want, abs=1e-6)
+    moments = model.moments([text for _, text, *_ in made], [lang for _, _, lang, *_ in made], dict.fromkeys(SAMPLES, 1 / 2500))
+    learned = model.weights.copy()
+    model.solve(moments)
+    assert np.allclose(model.weights, learned, rtol=1e-3, atol=1e-3)
+
+
 def test_language_without_labels(rows):
     docs = rows([(1, "some text", None, "", "")], DOCS)
     assert language.identify_language(docs, language.fit_language_model(docs)).first()["language"]["lang"] == "und"
