live_scorecard: read arriving files and the touched quarters once

Symptom: Each batch kept every arriving row in memory, began to read its files twice, and read the keys of new filings from the store again for each join.
Evidence: 3,230,053 rows read for two deliveries of 970,237 rows in all; the plans scanned the filings just stored up to six times.
Fix: Filter to listed carriers with complete keys while the files are read, fill the kept batch in one pass, keep the touched carrier-quarters, and name their years so that other years' files are skipped.
Effect: at 1 GB of input CPU 556 -> 435 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 17.57 -> 0.33 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 948 -> 765 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 88.93 -> 1.50 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 615 -> 427 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 0.36 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -79,28 +79,35 @@ def follow_scorecard(spark: SparkSession, sources: Mapping[str, str], schemas: M
     published = Published(spark, result)
 
     def arriving(name: str) -> DataFrame:
-        rows = (spark.readStream.schema(schemas[name]).option("maxFilesPerTrigger", max_files_per_trigger)
-                .option("recursiveFileLookup", True).parquet(sources[name]))
-        # One column for each schedule, of which one is filled.
-        return rows.select(*[(F.struct(*[ident(c) for c in rows.columns]) if other == name
+        rows = nan_to_null(spark.readStream.schema(schemas[name]).option("maxFilesPerTrigger", max_files_per_trigger)
+                           .option("recursiveFileLookup", True).parquet(sources[name]))
+        keys = ("UNIQUE_CARRIER", "YEAR", "MONTH" if name in ("t1", "p1a") else "QUARTER")
+        rows = filter_carrier_codes(rows, codes).where(all_present(keys))
+        # One column for each schedule, of which the named one is filled.
+        return rows.select(F.lit(name).alias("schedule"),
+                           *[(F.struct(*[ident(c) for c in rows.columns]) if other == name
                               else F.lit(None).cast(schemas[other])).alias(other) for other in SCHEDULES])
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        kept = [batch.persist()]
         try:
-            touched = []
-            for name in SCHEDULES:
-                keys = ("UNIQUE_CARRIER", "YEAR", "MONTH" if name in ("t1", "p1a") else "QUARTER")
-                rows = nan_to_null(batch.where(F.col(name).isNotNull()).select(f"{name}.*"))
-                touched.append(stores[name].add(filter_carrier_codes(rows, codes).where(all_present(keys)), batch_id))
-            quarters = reduce(DataFrame.union, touched).distinct()
+            # Reads the files once; the plans below use the batch in several places at a time, and each would begin to read them.
+            batch.count()
+            touched = [stores[name].add(batch.where(F.col("schedule") == name).select(f"{name}.*"), batch_id) for name in SCHEDULES]
+            # The joins below all need these keys, at most one for each carrier and quarter; kept, they are read from the store once.
+            quarters = reduce(DataFrame.union, touched).distinct().coalesce(1).persist()
+            kept.append(quarters)
+            years = [row["YEAR"] for row in quarters.select("YEAR").distinct().collect()]
             previous = published.read()
-            if previous is not None and quarters.isEmpty():
+            if previous is not None and not years:
                 return
-            fresh = carrier_scorecard(*[copy_free(stores[name].rows_of(quarters, batch_id + 1)) for name in SCHEDULES], carriers=codes)
+            # With the years named, Spark skips the files of all others.
+            filings = [stores[name].rows_of(quarters, batch_id + 1).where(F.col("YEAR").isin(years)) for name in SCHEDULES]
+            fresh = carrier_scorecard(*map(copy_free, filings), carriers=codes)
             published.publish(fresh if previous is None else fresh.unionByName(previous.join(quarters, list(K3), "left_anti")))
         finally:
-            batch.unpersist()
+            for table in kept:
+                table.unpersist()
 
     stream = reduce(DataFrame.union, [arriving(name) for name in SCHEDULES])
     stream.writeStream.foreachBatch(take_in).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

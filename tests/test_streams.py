@@ -3,14 +3,16 @@
 import datetime as dt
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from skyledger.catalog import LISTED_CARRIERS
 from skyledger.plans import forecast, market
 from skyledger.plans.kpis import carrier_scorecard
 from skyledger.plans.market import day_after_last_bar, stock_quarterly
-from skyledger.sources.tables import load_table
-from skyledger.streaming.live_scorecard import SCHEDULES, current_scorecard, follow_scorecard
+from skyledger.sources.tables import load_table, nan_to_null
+from skyledger.streaming.live_scorecard import SCHEDULES, FilingStore, current_scorecard, follow_scorecard
 from skyledger.streaming.published import Published
 from skyledger.streaming.stock_stream import current_result, stock_quarterly_stream
 from tests.oracle import data_dir
@@ -53,6 +55,46 @@ def test_any_order_restart_and_second_delivery(spark, scratch):
     assert Published(spark, f"{scratch}/result")._pointer() == version, "nothing new, so nothing is published"
 
 
+def test_odd_filings_and_what_a_batch_reads(spark, scratch, monkeypatch):
+    """A batch holds only filings that can count, and reads each store once, there only the files of the years it touches."""
+    tables, sources = {}, {name: f"{scratch}/landing/{name}" for name in SCHEDULES}
+    for name in SCHEDULES:
+        df = load_table(spark, data_dir("0.001"), f"sched_{name}").where("YEAR IN (2012, 2013)")
+        period = "MONTH" if name in ("t1", "p1a") else "QUARTER"
+        measure = next(c for c, kind in reversed(df.dtypes) if kind == "double")
+        # Made up for the test: filings without carrier, year or period, of an unknown carrier, without a measure, and copies.
+        odd = [df.withColumn(c, F.lit(None).cast(df.schema[c].dataType)) for c in ("UNIQUE_CARRIER", "YEAR", period, measure)]
+        odd += [df.withColumn("UNIQUE_CARRIER", F.lit("")), df.withColumn(measure, F.lit(float("nan"))), df]
+        for rows in odd:
+            df = df.union(rows.limit(20))
+        tables[name] = df.withColumn("usable", F.col("UNIQUE_CARRIER").isin(*LISTED_CARRIERS) & F.col("YEAR").isNotNull() & F.col(period).isNotNull()).localCheckpoint()
+    held, plans, add, publish = [], [], FilingStore.add, Published.publish
+
+    def watched(self, rows, batch):
+        out = add(self, rows, batch)
+        held.append(rows._jdf.queryExecution().withCachedData().collectLeaves().apply(0).cacheBuilder().rowCountStats().value())
+        return out
+
+    def watched_publish(self, table, **notes):
+        plans.append(table._jdf.queryExecution().optimizedPlan())
+        publish(self, table, **notes)
+
+    monkeypatch.setattr(FilingStore, "add", watched)
+    monkeypatch.setattr(Published, "publish", watched_publish)
+    schemas = {name: df.drop("usable").schema for name, df in tables.items()}
+    for i, part in enumerate(("YEAR IS DISTINCT FROM 2012", "YEAR = 2012")):
+        for name, df in tables.items():
+            df.where(part).drop("usable").coalesce(1).write.parquet(f"{sources[name]}/{i}")
+        follow_scorecard(spark, sources, schemas, f"{scratch}/store", f"{scratch}/result", f"{scratch}/checkpoint")
+        assert {*held[-len(SCHEDULES):]} == {sum(df.where(part).where("usable").count() for df in tables.values())}
+    want = carrier_scorecard(*[nan_to_null(tables[name].drop("usable")) for name in SCHEDULES])
+    assert rows_of(current_scorecard(spark, f"{scratch}/result")) == rows_of(want) and not want.isEmpty()
+    leaves = plans[-1].collectLeaves()
+    files = [node for node in (leaves.apply(i).nodeName() for i in range(leaves.size())) if node.startswith("LogicalRelation")]
+    assert len(files) == len(SCHEDULES) + 1, "four stores and the scorecard before"
+    assert len(re.findall(r"YEAR#\d+ = 2012", plans[-1].toString())) >= len(SCHEDULES)
+
+
 def test_published_versions(spark, scratch):
     table = Published(spark, f"{scratch}/table")
     assert table.read() is None and table.note("end", 7) == 7
